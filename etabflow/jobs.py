@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from etabflow import functions as fx
 from etabflow import tables
+from etabflow.operators.columns import require_columns
 from etabflow.operators.relational import filter_equals, filter_prefix, label_or_code, smallest_per_key
+from etabflow.plans import changes as chg
 from etabflow.plans import export as ex
+from etabflow.plans import quality as qa
 from etabflow.plans import register as reg
+from etabflow.plans import reports as rep
 from etabflow.session import new_work_path
 from etabflow.sources import labels as lab
 from etabflow.sources.files import read_excel_csv, write_excel_csv, write_parquet
@@ -323,3 +327,184 @@ def zone_labels_from_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_path(spark, "zone-labels") + "/qpv_codelib.csv"
     lab.write_label_csv(labels, path)
     return lab.read_label_csv(spark, path)
+
+
+# --- reports ----------------------------------------------------------------
+
+def _etab(spark, base_dir):
+    return _t(spark, base_dir, tables.ESTABLISHMENTS)
+
+
+def _geo(spark, base_dir):
+    return _t(spark, base_dir, tables.GEOLOCATIONS)
+
+
+def _names(spark, base_dir):
+    return reg.legal_unit_names(_t(spark, base_dir, tables.LEGAL_UNITS))
+
+
+def department_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.department_overview(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
+def zone_establishment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.zone_establishment_counts(
+        _etab(spark, base_dir), _geo(spark, base_dir), zone_label_table(spark, base_dir)
+    )
+
+
+def zone_sector_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.zone_sector_mix(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
+def department_zone_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.department_zone_ranking(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
+def creations_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.creations_by_year(_etab(spark, base_dir))
+
+
+def closures_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.closures_by_month(_etab(spark, base_dir))
+
+
+def survival_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.survival_cohorts(_etab(spark, base_dir))
+
+
+def age_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.age_band_distribution(_etab(spark, base_dir), REFERENCE_DATE)
+
+
+def geocoding_quality_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.geocoding_quality_mix(enriched_register(spark, base_dir))
+
+
+def register_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.register_quality_scorecard(
+        build_published_register(spark, base_dir, department=None)
+    )
+
+
+def active_zone_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.active_zone_establishments(build_published_register(spark, base_dir))
+
+
+def legal_unit_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.legal_unit_site_counts(
+        _etab(spark, base_dir), _names(spark, base_dir), _geo(spark, base_dir)
+    )
+
+
+def largest_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.largest_networks(_etab(spark, base_dir), _names(spark, base_dir))
+
+
+def multi_department_legal_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.multi_department_legal_units(_etab(spark, base_dir))
+
+
+def domiciliation_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.domiciliation_hubs(_etab(spark, base_dir))
+
+
+# --- quality ----------------------------------------------------------------
+
+
+def orphan_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.orphan_establishments(_etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS))
+
+
+def orphan_geolocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.orphan_geolocations(_geo(spark, base_dir), _etab(spark, base_dir))
+
+
+def missing_geolocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.missing_geolocations(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
+def duplicate_geolocation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.duplicate_geolocation_report(_geo(spark, base_dir))
+
+
+def conflicting_legal_unit_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.conflicting_legal_unit_duplicates(_t(spark, base_dir, tables.LEGAL_UNITS))
+
+
+def postcode_commune_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.postcode_commune_mismatch(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
+def unmapped_zone_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.unmapped_zone_codes(_geo(spark, base_dir), _t(spark, base_dir, tables.ZONE_LABELS))
+
+
+def conflicting_zone_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.conflicting_zone_labels(_t(spark, base_dir, tables.ZONE_LABELS))
+
+
+def invalid_date_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid date values, written as a quarantine table and read back."""
+    path = new_work_path(spark, "date-quarantine")
+    write_parquet(qa.invalid_date_quarantine(_etab(spark, base_dir)), path)
+    return spark.read.parquet(path)
+
+
+def head_office_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.head_office_consistency(_etab(spark, base_dir))
+
+
+def register_input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate establishments on ingest: failing rows go to a quarantine
+    table with their reasons, passing rows to the accepted table unchanged.
+    Returns the quarantine table read back."""
+    etab = _etab(spark, base_dir)
+    require_columns(etab, qa.REQUIRED_FOR_VALIDATION, "establishments")
+    base = new_work_path(spark, "validation")
+    write_parquet(qa.validation_failures(etab), f"{base}/quarantine")
+    write_parquet(qa.validation_passes(etab), f"{base}/accepted")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+# --- change feed ------------------------------------------------------------
+
+# Instant at which the state-as-of job reads the register.
+STATE_AS_OF_INSTANT = _dt.datetime(2026, 12, 15, 0, 0, 0)
+
+
+def _changes(spark, base_dir):
+    return _t(spark, base_dir, tables.ESTABLISHMENT_CHANGES)
+
+
+def change_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.dedupe_feed(_changes(spark, base_dir))
+
+
+def daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.daily_change_counts(_changes(spark, base_dir))
+
+
+def monthly_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.monthly_change_summary(_changes(spark, base_dir))
+
+
+def establishment_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.history_intervals(_changes(spark, base_dir))
+
+
+def establishment_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.state_as_of(_etab(spark, base_dir), _changes(spark, base_dir), STATE_AS_OF_INSTANT)
+
+
+def merged_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishments merged with the change feed (lazy plan)."""
+    return chg.upsert_establishments(_etab(spark, base_dir), _changes(spark, base_dir))
+
+
+def establishment_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the change feed into the stock, write the merged table and
+    return it read back."""
+    path = new_work_path(spark, "establishments-merged")
+    write_parquet(merged_establishments(spark, base_dir), path)
+    return spark.read.parquet(path)

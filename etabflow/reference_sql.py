@@ -253,3 +253,331 @@ ZONE_LABELS_FROM_GEOJSON = """
 SELECT properties.code_qp AS qpv_code, min(properties.lib_qp) AS nom_qpv
 FROM zone_features WHERE properties.code_qp IS NOT NULL GROUP BY 1
 """
+
+_DEPT = _department("codePostalEtablissement")
+_ACTIVE = "coalesce(etatAdministratifEtablissement = 'A', false)"
+
+_ZONE_MEMBERS = f"""
+  SELECT DISTINCT siret, plg_qp24 AS qpv_code FROM geolocations
+  WHERE epsg = '2154' AND {_IS_ZONE.format(x="plg_qp24")}
+"""
+
+DEPARTMENT_OVERVIEW = f"""
+WITH z AS (SELECT DISTINCT siret FROM ({_ZONE_MEMBERS}))
+SELECT {_DEPT} AS departement, count(*) AS sites,
+       count(*) FILTER (WHERE etatAdministratifEtablissement = 'A') AS active,
+       count(*) FILTER (WHERE etatAdministratifEtablissement = 'F') AS closed,
+       count(*) FILTER (WHERE etablissementSiege) AS head_offices,
+       count(*) FILTER (WHERE z.siret IS NOT NULL) AS in_zone
+FROM establishments e LEFT JOIN z ON z.siret = e.siret
+GROUP BY 1
+"""
+
+ZONE_ESTABLISHMENT_COUNTS = f"""
+WITH m AS ({_ZONE_MEMBERS}), lbl AS ({_ZONE_LABELS})
+SELECT m.qpv_code, coalesce(lbl.nom_qpv, m.qpv_code) AS nom_qpv,
+       count(DISTINCT e.siret) AS sites,
+       count(DISTINCT e.siret) FILTER (WHERE e.etatAdministratifEtablissement = 'A') AS active_sites,
+       count(DISTINCT e.siret) FILTER (WHERE e.etablissementSiege) AS head_offices
+FROM m JOIN establishments e ON e.siret = m.siret
+LEFT JOIN lbl ON lbl.qpv_code = m.qpv_code
+GROUP BY m.qpv_code, lbl.nom_qpv
+"""
+
+ZONE_SECTOR_MIX = f"""
+WITH m AS ({_ZONE_MEMBERS})
+SELECT m.qpv_code, substr(e.activitePrincipaleEtablissement, 1, 2) AS division,
+       count(DISTINCT e.siret) AS active_sites
+FROM m JOIN establishments e ON e.siret = m.siret
+WHERE e.etatAdministratifEtablissement = 'A'
+GROUP BY 1, 2
+"""
+
+DEPARTMENT_ZONE_RANKING = f"""
+WITH m AS ({_ZONE_MEMBERS}),
+c AS (
+  SELECT {_DEPT} AS departement, m.qpv_code, count(DISTINCT e.siret) AS active_sites
+  FROM m JOIN establishments e ON e.siret = m.siret
+  WHERE e.etatAdministratifEtablissement = 'A'
+  GROUP BY 1, 2
+),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY departement ORDER BY active_sites DESC) AS INTEGER) AS zone_rank
+      FROM c WHERE departement IS NOT NULL)
+SELECT departement, qpv_code, active_sites, zone_rank FROM r WHERE zone_rank <= 10 AND active_sites >= 1
+"""
+
+CREATIONS_BY_YEAR = f"""
+SELECT {_DEPT} AS departement,
+       CAST(year({_lenient_date("dateCreationEtablissement")}) AS INTEGER) AS creation_year,
+       count(*) AS sites
+FROM establishments GROUP BY 1, 2
+"""
+
+CLOSURES_BY_MONTH = f"""
+WITH c AS (
+  SELECT {_DEPT} AS departement,
+         CASE WHEN etatAdministratifEtablissement = 'F' THEN {_lenient_date("dateDebut")} END AS closed_on
+  FROM establishments
+)
+SELECT departement, CAST(date_trunc('month', closed_on) AS DATE) AS month, count(*) AS closures
+FROM c WHERE closed_on IS NOT NULL GROUP BY 1, 2
+"""
+
+SURVIVAL_COHORTS = f"""
+WITH c AS (
+  SELECT CAST(year({_lenient_date("dateCreationEtablissement")}) AS INTEGER) AS creation_year,
+         etatAdministratifEtablissement = 'A' AS active
+  FROM establishments
+)
+SELECT creation_year, count(*) AS created, count(*) FILTER (WHERE active) AS still_active,
+       (count(*) FILTER (WHERE active)) / count(*) AS active_share
+FROM c WHERE creation_year IS NOT NULL GROUP BY 1
+"""
+
+_AGE = f"""round(datediff('day', {_lenient_date("dateCreationEtablissement")},
+             coalesce(CASE WHEN etatAdministratifEtablissement = 'F'
+                           THEN {_lenient_date("dateDebut")} END, {AS_OF_LITERAL})) / 365.25, 1) + 0.0"""
+
+AGE_BAND_DISTRIBUTION = f"""
+WITH a AS (SELECT {_DEPT} AS departement, {_AGE} AS age FROM establishments)
+SELECT departement,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 0 THEN 'negative' WHEN age < 1 THEN '0-1'
+            WHEN age < 3 THEN '1-3' WHEN age < 5 THEN '3-5' WHEN age < 10 THEN '5-10'
+            WHEN age < 20 THEN '10-20' ELSE '20+' END AS age_band,
+       count(*) AS sites
+FROM a GROUP BY 1, 2
+"""
+
+GEOCODING_QUALITY_MIX = f"""
+SELECT {_department("code_postal")} AS departement, geocodage_qualite, count(*) AS row_count
+FROM ({ENRICHED_REGISTER}) GROUP BY 1, 2
+"""
+
+REGISTER_QUALITY_SCORECARD = f"""
+SELECT {_department("code_postal")} AS departement, count(*) AS row_count,
+       count(*) FILTER (WHERE raison_sociale IS NULL) AS null_name,
+       count(*) FILTER (WHERE age_entreprise IS NULL) AS null_age,
+       count(*) FILTER (WHERE age_entreprise < 0) AS negative_age,
+       count(*) FILTER (WHERE adresse = '') AS empty_address,
+       count(*) FILTER (WHERE dateFermetureEtablissement IS NOT NULL) AS with_closure,
+       count(*) FILTER (WHERE is_qpv) AS in_zone
+FROM ({NATIONAL_PUBLISHED_REGISTER}) GROUP BY 1
+"""
+
+ACTIVE_ZONE_ESTABLISHMENTS = f"""
+SELECT DISTINCT siret, raison_sociale, adresse, qpv_code, nom_qpv
+FROM ({PUBLISHED_REGISTER}) WHERE is_qpv AND etatAdministratifEtablissement = 'A'
+"""
+
+LEGAL_UNIT_SITE_COUNTS = f"""
+WITH z AS (SELECT DISTINCT siret FROM ({_ZONE_MEMBERS})), ul AS ({_LEGAL_UNIT_NAMES}),
+c AS (
+  SELECT e.siren, count(*) AS sites,
+         count(*) FILTER (WHERE e.etatAdministratifEtablissement = 'A') AS active_sites,
+         count(DISTINCT {_department("e.codePostalEtablissement")}) AS departments,
+         count(*) FILTER (WHERE z.siret IS NOT NULL) AS zone_sites
+  FROM establishments e LEFT JOIN z ON z.siret = e.siret GROUP BY 1
+)
+SELECT c.siren, ul.raison_sociale, sites, active_sites, departments, zone_sites
+FROM c LEFT JOIN ul ON ul.siren = c.siren
+"""
+
+LARGEST_NETWORKS = f"""
+WITH ul AS ({_LEGAL_UNIT_NAMES}),
+c AS (SELECT siren, count(*) AS active_sites FROM establishments
+      WHERE etatAdministratifEtablissement = 'A' GROUP BY 1),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY active_sites DESC) AS INTEGER) AS network_rank FROM c)
+SELECT r.siren, ul.raison_sociale, active_sites, network_rank
+FROM r LEFT JOIN ul ON ul.siren = r.siren WHERE network_rank <= 100 AND active_sites >= 1
+"""
+
+MULTI_DEPARTMENT_LEGAL_UNITS = f"""
+WITH p AS (SELECT DISTINCT siren, {_DEPT} AS d FROM establishments
+           WHERE etatAdministratifEtablissement = 'A' AND {_DEPT} IS NOT NULL)
+SELECT siren, count(*) AS department_count, list_sort(list(d)) AS departements
+FROM p GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ORPHAN_ESTABLISHMENTS = """
+SELECT siret, siren FROM establishments e
+WHERE NOT EXISTS (SELECT 1 FROM legal_units u WHERE u.siren = e.siren)
+"""
+
+ORPHAN_GEOLOCATIONS = """
+SELECT siret, count(*) AS geo_rows FROM geolocations g
+WHERE NOT EXISTS (SELECT 1 FROM establishments e WHERE e.siret = g.siret) GROUP BY 1
+"""
+
+MISSING_GEOLOCATIONS = """
+SELECT siret, codePostalEtablissement, etatAdministratifEtablissement FROM establishments e
+WHERE NOT EXISTS (SELECT 1 FROM geolocations g WHERE g.siret = e.siret)
+"""
+
+DUPLICATE_GEOLOCATION_REPORT = """
+WITH d AS (SELECT DISTINCT * FROM geolocations)
+SELECT g.siret, g.geo_rows, d2.zone_codes, d2.distinct_rows = 1 AS identical
+FROM (SELECT siret, count(*) AS geo_rows FROM geolocations GROUP BY 1 HAVING count(*) >= 2) g
+JOIN (SELECT siret, count(*) AS distinct_rows, count(DISTINCT plg_qp24) AS zone_codes FROM d GROUP BY 1) d2
+  ON d2.siret = g.siret
+"""
+
+CONFLICTING_LEGAL_UNIT_DUPLICATES = f"""
+SELECT siren, count(*) AS unit_rows, count(DISTINCT {_DISPLAY_NAME}) AS distinct_names,
+       min({_DISPLAY_NAME}) AS kept_name
+FROM legal_units GROUP BY 1 HAVING count(*) >= 2
+"""
+
+POSTCODE_COMMUNE_MISMATCH = """
+SELECT DISTINCT e.siret, e.codePostalEtablissement, g.plg_code_commune
+FROM establishments e JOIN geolocations g ON g.siret = e.siret
+WHERE e.codePostalEtablissement IS NOT NULL AND g.plg_code_commune IS NOT NULL
+  AND substr(g.plg_code_commune, 1, 2) <> substr(e.codePostalEtablissement, 1, 2)
+"""
+
+UNMAPPED_ZONE_CODES = f"""
+SELECT plg_qp24 AS qpv_code, count(*) AS geo_rows, count(DISTINCT siret) AS sites
+FROM geolocations g
+WHERE {_IS_ZONE.format(x="plg_qp24")}
+  AND NOT EXISTS (SELECT 1 FROM zone_labels l WHERE l.code_qp = g.plg_qp24)
+GROUP BY 1
+"""
+
+CONFLICTING_ZONE_LABELS = """
+SELECT code_qp AS qpv_code, list_sort(list(DISTINCT lib_qp)) AS labels
+FROM zone_labels WHERE code_qp IS NOT NULL AND lib_qp IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT lib_qp) >= 2
+"""
+
+INVALID_DATE_QUARANTINE = f"""
+SELECT siret, 'dateCreationEtablissement' AS column_name, dateCreationEtablissement AS raw_value
+FROM establishments
+WHERE dateCreationEtablissement IS NOT NULL AND {_lenient_date("dateCreationEtablissement")} IS NULL
+UNION ALL
+SELECT siret, 'dateDebut', dateDebut FROM establishments
+WHERE dateDebut IS NOT NULL AND {_lenient_date("dateDebut")} IS NULL
+"""
+
+HEAD_OFFICE_CONSISTENCY = """
+SELECT siren, count(*) AS sites, count(*) FILTER (WHERE etablissementSiege) AS head_offices,
+       count(*) FILTER (WHERE etablissementSiege IS NULL) AS null_flags
+FROM establishments GROUP BY 1 HAVING count(*) FILTER (WHERE etablissementSiege) <> 1
+"""
+
+_LUHN_OK = """(list_sum(list_transform(range(14), lambda i:
+    CASE WHEN i % 2 = 1 THEN (CASE WHEN CAST(substr(reverse(siret), i + 1, 1) AS INTEGER) * 2 > 9
+                              THEN CAST(substr(reverse(siret), i + 1, 1) AS INTEGER) * 2 - 9
+                              ELSE CAST(substr(reverse(siret), i + 1, 1) AS INTEGER) * 2 END)
+         ELSE CAST(substr(reverse(siret), i + 1, 1) AS INTEGER) END)) % 10 = 0)"""
+
+REGISTER_INPUT_VALIDATION = f"""
+SELECT siret, 'siren_format' AS reason, siren AS value FROM establishments
+WHERE NOT coalesce(regexp_full_match(siren, '[0-9]{{9}}'), false)
+UNION ALL
+SELECT siret, 'siret_format', siret FROM establishments
+WHERE NOT coalesce(regexp_full_match(siret, '[0-9]{{14}}'), false)
+UNION ALL
+SELECT siret, 'siret_prefix', siret FROM establishments
+WHERE NOT coalesce(substr(siret, 1, 9) = siren, false)
+UNION ALL
+SELECT siret, 'siret_check_digit', siret FROM establishments
+WHERE coalesce(regexp_full_match(siret, '[0-9]{{14}}'), false) AND NOT {_LUHN_OK}
+UNION ALL
+SELECT siret, 'state', etatAdministratifEtablissement FROM establishments
+WHERE NOT coalesce(etatAdministratifEtablissement IN ('A', 'F'), false)
+UNION ALL
+SELECT siret, 'postcode', codePostalEtablissement FROM establishments
+WHERE NOT coalesce(regexp_full_match(codePostalEtablissement, '[0-9]{{5}}'), false)
+"""
+
+_FEED = "(SELECT DISTINCT * FROM establishment_changes)"
+
+CHANGE_FEED_DEDUP = f"""
+SELECT change_id, siret, siren, changed_at, received_at, change_kind, etablissementSiege,
+       codePostalEtablissement, libelleCommuneEtablissement, codeCommuneEtablissement,
+       numeroVoieEtablissement, libelleVoieEtablissement, dateCreationEtablissement, dateDebut,
+       etatAdministratifEtablissement, activitePrincipaleEtablissement
+FROM {_FEED}
+"""
+
+DAILY_CHANGE_COUNTS = f"""
+SELECT CAST(changed_at AS DATE) AS day, change_kind, count(DISTINCT change_id) AS messages,
+       count(DISTINCT siret) AS sites
+FROM {_FEED} GROUP BY 1, 2
+"""
+
+MONTHLY_CHANGE_SUMMARY = f"""
+SELECT {_DEPT} AS departement, change_kind, count(DISTINCT change_id) AS messages,
+       count(DISTINCT siret) AS sites
+FROM {_FEED} GROUP BY 1, 2
+"""
+
+ESTABLISHMENT_HISTORY_INTERVALS = f"""
+SELECT siret, change_id, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to,
+       lead(change_id) OVER w IS NULL AS is_current,
+       etatAdministratifEtablissement, codePostalEtablissement
+FROM {_FEED}
+WINDOW w AS (PARTITION BY siret ORDER BY changed_at, change_id)
+"""
+
+ESTABLISHMENT_STATE_AS_OF = f"""
+WITH f AS (
+  SELECT * FROM {_FEED} WHERE changed_at <= TIMESTAMPTZ '2026-12-15 00:00:00+00'
+),
+w AS (
+  SELECT siret, arg_max(change_id, (changed_at, change_id)) AS change_id,
+         arg_max(etatAdministratifEtablissement, (changed_at, change_id)) AS st,
+         arg_max(codePostalEtablissement, (changed_at, change_id)) AS pc
+  FROM f GROUP BY 1
+)
+SELECT coalesce(w.siret, e.siret) AS siret,
+       CASE WHEN w.siret IS NOT NULL THEN 'feed' ELSE 'stock' END AS source,
+       w.change_id,
+       CASE WHEN w.siret IS NOT NULL THEN w.st ELSE e.etatAdministratifEtablissement END
+           AS etatAdministratifEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.pc ELSE e.codePostalEtablissement END
+           AS codePostalEtablissement
+FROM establishments e FULL OUTER JOIN w ON w.siret = e.siret
+"""
+
+_WINNERS = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY siret ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM {_FEED}
+  ) WHERE rn = 1
+"""
+
+ESTABLISHMENT_UPSERT = f"""
+WITH w AS ({_WINNERS})
+SELECT CASE WHEN w.siret IS NOT NULL THEN w.siren ELSE e.siren END AS siren,
+       CASE WHEN w.siret IS NOT NULL THEN right(w.siret, 5) ELSE e.nic END AS nic,
+       coalesce(e.siret, w.siret) AS siret,
+       e.statutDiffusionEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.dateCreationEtablissement ELSE e.dateCreationEtablissement END
+           AS dateCreationEtablissement,
+       e.trancheEffectifsEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.changed_at ELSE e.dateDernierTraitementEtablissement END
+           AS dateDernierTraitementEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.etablissementSiege ELSE e.etablissementSiege END
+           AS etablissementSiege,
+       e.complementAdresseEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.numeroVoieEtablissement ELSE e.numeroVoieEtablissement END
+           AS numeroVoieEtablissement,
+       e.indiceRepetitionEtablissement,
+       e.typeVoieEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.libelleVoieEtablissement ELSE e.libelleVoieEtablissement END
+           AS libelleVoieEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.codePostalEtablissement ELSE e.codePostalEtablissement END
+           AS codePostalEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.libelleCommuneEtablissement ELSE e.libelleCommuneEtablissement END
+           AS libelleCommuneEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.codeCommuneEtablissement ELSE e.codeCommuneEtablissement END
+           AS codeCommuneEtablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.dateDebut ELSE e.dateDebut END AS dateDebut,
+       CASE WHEN w.siret IS NOT NULL THEN w.etatAdministratifEtablissement
+            ELSE e.etatAdministratifEtablissement END AS etatAdministratifEtablissement,
+       e.enseigne1Etablissement,
+       CASE WHEN w.siret IS NOT NULL THEN w.activitePrincipaleEtablissement
+            ELSE e.activitePrincipaleEtablissement END AS activitePrincipaleEtablissement
+FROM establishments e FULL OUTER JOIN w ON w.siret = e.siret
+"""
