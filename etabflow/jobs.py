@@ -19,13 +19,19 @@ from etabflow import tables
 from etabflow.operators.columns import require_columns
 from etabflow.operators.relational import filter_equals, filter_prefix, label_or_code, smallest_per_key
 from etabflow.plans import changes as chg
+from etabflow.functions.text import normalized_legal_name
+from etabflow.operators.graph import connected_components
 from etabflow.plans import export as ex
+from etabflow.plans import models as ml
 from etabflow.plans import quality as qa
 from etabflow.plans import register as reg
 from etabflow.plans import reports as rep
+from etabflow.plans import sketches as sk
+from etabflow.plans import zones as zn
 from etabflow.session import new_work_path
 from etabflow.sources import labels as lab
 from etabflow.sources.files import read_excel_csv, write_excel_csv, write_parquet
+from etabflow.streaming import changes as st
 
 # Default department of the published register.
 DEFAULT_DEPARTMENT = "78"
@@ -508,3 +514,161 @@ def establishment_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_path(spark, "establishments-merged")
     write_parquet(merged_establishments(spark, base_dir), path)
     return spark.read.parquet(path)
+
+
+# --- sketches, samples, names, networks --------------------------------------
+
+# Seed and fraction of the audit sample.
+SAMPLE_SEED = 20260101
+SAMPLE_FRACTION = 0.01
+
+
+def approx_distinct_legal_units_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sk.approx_distinct_legal_units(_etab(spark, base_dir))
+
+
+def approx_age_quantiles_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sk.approx_age_quantiles(_etab(spark, base_dir), REFERENCE_DATE)
+
+
+def approx_top_communes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sk.top_communes(_etab(spark, base_dir))
+
+
+def stratified_register_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeatable one-percent sample of the national register per department."""
+    published = build_published_register(spark, base_dir, department=None)
+    rows = published.select(fx.department_of_postcode("code_postal").alias("departement"), *published.columns)
+    return sk.stratified_sample(rows, SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def name_collision_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legal units whose normalised names coincide."""
+    names = _names(spark, base_dir).select(
+        "siren", normalized_legal_name("raison_sociale").alias("normalized_name")
+    ).where(F.col("normalized_name").isNotNull())
+    sizes = names.groupBy("normalized_name").agg(F.count(F.lit(1)).alias("group_size"))
+    return names.join(sizes.where(F.col("group_size") >= 2), "normalized_name").select(
+        "siren", "normalized_name", "group_size"
+    )
+
+
+def shared_address_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legal units connected through active sites at the same address."""
+    edges = rep.active_address_keys(_etab(spark, base_dir))
+    comp = connected_components(edges, "siren", "address_key")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes.where(F.col("component_size") >= 2), "component").select(
+        "siren", F.col("component").alias("component_id"), "component_size"
+    )
+
+
+# --- zone geometry ------------------------------------------------------------
+
+
+def zone_extent(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zn.zone_extent(_t(spark, base_dir, tables.ZONE_FEATURES))
+
+
+def polygon_zone_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zn.polygon_zone_audit(_geo(spark, base_dir), _t(spark, base_dir, tables.ZONE_FEATURES))
+
+
+def nearest_zone_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    sites = zn.sites_outside_zones(_geo(spark, base_dir))
+    return zn.nearest_zone(sites, _t(spark, base_dir, tables.ZONE_FEATURES))
+
+
+# --- models -------------------------------------------------------------------
+
+
+def closure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-fold closure-risk scores of labelled sites."""
+    feats = ml.closure_features(
+        _etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS), _geo(spark, base_dir),
+        REFERENCE_DATE,
+    )
+    return ml.closure_scores(feats)
+
+
+def activity_code_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted activity codes for establishments lacking one."""
+    return ml.activity_code_imputation(_etab(spark, base_dir))
+
+
+# --- change feed read as a stream ---------------------------------------------
+
+
+def _feed_stream(spark, base_dir):
+    return st.read_feed(spark, tables.table_path(base_dir, tables.ESTABLISHMENT_CHANGES))
+
+
+def stream_establishment_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of every site in the feed, maintained by a stream."""
+    work = new_work_path(spark, "stream-state")
+    st.run_site_state(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    return st.read_site_state(spark, f"{work}/sink")
+
+
+def stream_change_counts_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = new_work_path(spark, "stream-counts")
+    st.run_windowed_counts(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    return st.read_windowed_counts(spark, f"{work}/sink")
+
+
+def stream_late_change_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = new_work_path(spark, "stream-late")
+    st.run_late_quarantine(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    return st.read_quarantine(spark, f"{work}/sink")
+
+
+def zone_sites_with_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Static ``(siret, qpv_code, nom_qpv)`` of sites located in a zone."""
+    members = rep.zone_memberships(_geo(spark, base_dir))
+    return label_or_code(members, zone_label_table(spark, base_dir))
+
+
+def stream_zone_closure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = new_work_path(spark, "stream-alerts")
+    st.run_closure_alerts(
+        _feed_stream(spark, base_dir), zone_sites_with_labels(spark, base_dir),
+        f"{work}/checkpoint", f"{work}/sink",
+    )
+    return st.read_alerts(spark, f"{work}/sink")
+
+
+def stream_active_sites_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = new_work_path(spark, "stream-active")
+    stock = _etab(spark, base_dir)
+    st.run_active_counts(_feed_stream(spark, base_dir), stock, f"{work}/checkpoint", f"{work}/sink")
+    return st.read_active_counts(spark, stock, f"{work}/sink")
+
+
+# --- incremental refresh ------------------------------------------------------
+
+
+def refresh_written_register(
+    spark: SparkSession,
+    base_dir: str,
+    published_path: str,
+    output_path: str,
+    department: str = DEFAULT_DEPARTMENT,
+) -> DataFrame:
+    """Bring a written published register up to date with the change feed.
+
+    Rows of sirets named in the feed are recomputed on the merged stock
+    (only those sites are read through the joins); all other rows are kept
+    as written. The result is written to ``output_path`` and read back.
+    """
+    changes = _changes(spark, base_dir)
+    affected = changes.select("siret").distinct()
+    merged = chg.upsert_establishments(_etab(spark, base_dir), changes).join(
+        affected, "siret", "left_semi"
+    )
+    _, ul, geo, labels = register_inputs(spark, base_dir)
+    fresh = reg.published_register(
+        merged, ul, geo, labels, department=department, as_of=REFERENCE_DATE
+    )
+    refreshed = chg.refresh_published(spark.read.parquet(published_path), fresh, changes)
+    write_parquet(refreshed, output_path)
+    return spark.read.parquet(output_path)

@@ -199,6 +199,6 @@ def refresh_published(
     affected sirets). Rows of other sirets are kept as written.
     """
     affected = changes.select("siret").distinct()
-    kept = published.join(affected, "siret", "left_anti")
-    fresh = refreshed_sites.join(affected, "siret", "left_semi")
-    return kept.unionByName(fresh.select(*published.columns))
+    kept = published.join(affected, "siret", "left_anti").select(*published.columns)
+    fresh = refreshed_sites.join(affected, "siret", "left_semi").select(*published.columns)
+    return kept.unionByName(fresh)

@@ -581,3 +581,91 @@ SELECT CASE WHEN w.siret IS NOT NULL THEN w.siren ELSE e.siren END AS siren,
             ELSE e.activitePrincipaleEtablissement END AS activitePrincipaleEtablissement
 FROM establishments e FULL OUTER JOIN w ON w.siret = e.siret
 """
+
+STREAM_ESTABLISHMENT_STATE = f"""
+WITH w AS ({_WINNERS})
+SELECT siret, change_id, changed_at, change_kind, etatAdministratifEtablissement,
+       codePostalEtablissement, dateDebut
+FROM w
+"""
+
+# Upper bound allowed for the streamed daily counts: every distinct message.
+STREAM_CHANGE_COUNTS_WINDOWED = f"""
+SELECT CAST(CAST(changed_at AS DATE) AS TIMESTAMPTZ) AS window_start,
+       CAST(CAST(changed_at AS DATE) AS TIMESTAMPTZ) + INTERVAL 1 DAY AS window_end,
+       change_kind, count(DISTINCT change_id) AS messages
+FROM {_FEED} GROUP BY 1, 2, 3
+"""
+
+STREAM_LATE_CHANGE_QUARANTINE = f"""
+SELECT change_id, siret, changed_at, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM {_FEED}
+WHERE epoch_us(received_at) - epoch_us(changed_at) > CAST(86400000000 AS BIGINT)
+"""
+
+STREAM_ZONE_CLOSURE_ALERTS = f"""
+WITH m AS ({_ZONE_MEMBERS}), lbl AS ({_ZONE_LABELS})
+SELECT DISTINCT f.change_id, f.siret, f.changed_at, m.qpv_code, coalesce(lbl.nom_qpv, m.qpv_code) AS nom_qpv
+FROM {_FEED} f JOIN m ON m.siret = f.siret LEFT JOIN lbl ON lbl.qpv_code = m.qpv_code
+WHERE f.etatAdministratifEtablissement = 'F'
+"""
+
+STREAM_ACTIVE_SITES_BY_DEPARTMENT = f"""
+SELECT {_DEPT} AS departement, count(*) AS active_sites
+FROM ({ESTABLISHMENT_UPSERT}) WHERE etatAdministratifEtablissement = 'A'
+GROUP BY 1
+"""
+
+INCREMENTAL_REGISTER_REFRESH = _register(
+    f"starts_with(code_postal, {DEPARTMENT_LITERAL})",
+    f"epsg = '2154' AND starts_with(plg_code_commune, {DEPARTMENT_LITERAL})",
+    with_extra=False,
+).replace("FROM establishments\n", f"FROM ({ESTABLISHMENT_UPSERT})\n", 1)
+
+ZONE_EXTENT = """
+WITH r AS (
+  SELECT feature_id, properties.code_qp AS code_qp, geometry.coordinates[1] AS ring
+  FROM zone_features WHERE geometry IS NOT NULL AND properties.code_qp IS NOT NULL
+)
+SELECT feature_id, code_qp,
+       CAST(len(ring) - CASE WHEN len(ring) > 1 AND ring[1] = ring[len(ring)] THEN 1 ELSE 0 END AS INTEGER)
+           AS vertex_count,
+       list_min(list_transform(ring, lambda p: p[1])) AS min_lon,
+       list_max(list_transform(ring, lambda p: p[1])) AS max_lon,
+       list_min(list_transform(ring, lambda p: p[2])) AS min_lat,
+       list_max(list_transform(ring, lambda p: p[2])) AS max_lat
+FROM r WHERE ring IS NOT NULL AND len(ring) > 0
+"""
+
+NEAREST_ZONE_DISTANCE = """
+WITH r AS (
+  SELECT properties.code_qp AS code_qp, geometry.coordinates[1] AS ring
+  FROM zone_features WHERE geometry IS NOT NULL AND properties.code_qp IS NOT NULL
+),
+p AS (
+  SELECT code_qp, CASE WHEN len(ring) > 1 AND ring[1] = ring[len(ring)] THEN ring[1:len(ring) - 1]
+                       ELSE ring END AS pts
+  FROM r WHERE ring IS NOT NULL AND len(ring) > 0
+),
+c AS (
+  SELECT code_qp, list_avg(list_transform(pts, lambda q: q[1])) AS lon,
+         list_avg(list_transform(pts, lambda q: q[2])) AS lat
+  FROM p
+),
+s AS (
+  SELECT DISTINCT siret, x_longitude, y_latitude FROM geolocations
+  WHERE epsg = '2154' AND plg_qp24 = 'HZ' AND x_longitude IS NOT NULL AND y_latitude IS NOT NULL
+),
+d AS (
+  SELECT s.siret, s.x_longitude, s.y_latitude, c.code_qp,
+         2 * 6371008.8 * asin(sqrt(
+           pow(sin(radians(c.lat - s.y_latitude) / 2), 2)
+           + cos(radians(s.y_latitude)) * cos(radians(c.lat))
+             * pow(sin(radians(c.lon - s.x_longitude) / 2), 2))) AS distance_m
+  FROM s, c
+)
+SELECT siret, x_longitude, y_latitude,
+       arg_min(code_qp, (distance_m, code_qp)) AS nearest_code, min(distance_m) AS distance_m
+FROM d GROUP BY 1, 2, 3
+"""

@@ -97,6 +97,10 @@ class HadoopFS:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._p(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
