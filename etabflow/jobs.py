@@ -672,3 +672,8 @@ def refresh_written_register(
     refreshed = chg.refresh_published(spark.read.parquet(published_path), fresh, changes)
     write_parquet(refreshed, output_path)
     return spark.read.parquet(output_path)
+
+
+def activity_code_imputation_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of the activity-code imputation, per method."""
+    return ml.imputation_accuracy(_etab(spark, base_dir))

@@ -118,6 +118,9 @@ class HadoopFS:
             out.close()
 
     def list_names(self, path: str) -> list[str]:
+        """Names in a folder, without hidden and metadata entries (those
+        starting with '.' or '_', such as checksum files)."""
         if not self.exists(path):
             return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._p(path))]
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._p(path))]
+        return [n for n in names if not n.startswith((".", "_"))]
