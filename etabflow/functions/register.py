@@ -162,21 +162,20 @@ def ascii_digits(c: Column | str, length: int) -> Column:
     return F.coalesce(_col(c).rlike(f"^[0-9]{{{length}}}$"), F.lit(False))
 
 
-def luhn_valid(digits: Column | str) -> Column:
-    """Luhn check on a text of ASCII digits: from the right, every second digit
-    is doubled (minus 9 above 9) and the sum must divide by 10."""
+def luhn_valid(digits: Column | str, length: int = 14) -> Column:
+    """Luhn check on a text of exactly ``length`` ASCII digits: from the
+    right, every second digit is doubled (minus 9 above 9) and the sum must
+    divide by 10. Unrolled over the fixed positions so it stays in generated
+    code; texts of another shape give false."""
     d = _col(digits)
-    rev = F.reverse(d)
-    n = F.length(d)
-    positions = F.sequence(F.lit(0), n - 1)
-
-    def weight(acc, i):
-        digit = F.substring(rev, i + 1, 1).cast("int")
-        doubled = F.when(i % 2 == 1, digit * 2).otherwise(digit)
-        return acc + F.when(doubled > 9, doubled - 9).otherwise(doubled)
-
-    total = F.aggregate(positions, F.lit(0), weight)
-    return total % 10 == 0
+    total = None
+    for k in range(length):
+        # k counts from the right: position length - k from the left.
+        digit = F.substring(d, length - k, 1).cast("int")
+        term = digit if k % 2 == 0 else F.when(digit * 2 > 9, digit * 2 - 9).otherwise(digit * 2)
+        total = term if total is None else total + term
+    # The digit sum is only evaluated for well-formed texts (casts are strict).
+    return F.when(ascii_digits(d, length), total % 10 == 0).otherwise(F.lit(False))
 
 
 def address_key(

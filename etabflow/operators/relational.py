@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast to every task. Above it the lookup falls back
-# to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup table broadcast to every task, by the optimizer's size
+# estimate. Above it the lookup keeps a shuffled join.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def filter_prefix(df: DataFrame, column: str, prefix: str | None) -> DataFrame:
@@ -43,14 +43,16 @@ def smallest_per_key(
     return df.groupBy(*keys).agg(F.min(value).alias(value))
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint a lookup side when its row count is under ``limit``.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column
+    statistics, never below the real size for file scans); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count runs as a small job on the already-reduced lookup; a larger
-    table keeps a shuffled join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+
+def bounded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast-hint a lookup side when its estimated size is under the
+    limit; a larger table keeps a shuffled join."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
 
 
 def label_or_code(

@@ -142,7 +142,7 @@ def _validation_rules():
         ("siren_format", ~fx.ascii_digits(siren, 9), siren),
         ("siret_format", ~siret_is_14, siret),
         ("siret_prefix", ~F.coalesce(F.substring(siret, 1, 9) == siren, F.lit(False)), siret),
-        ("siret_check_digit", siret_is_14 & ~fx.luhn_valid(siret), siret),
+        ("siret_check_digit", siret_is_14 & ~fx.luhn_valid(siret, 14), siret),
         ("state", ~F.coalesce(state.isin("A", "F"), F.lit(False)), state),
         ("postcode", ~fx.ascii_digits(postcode, 5), postcode),
     ]
@@ -156,19 +156,18 @@ REQUIRED_FOR_VALIDATION = [
 def validation_failures(establishments: DataFrame) -> DataFrame:
     """One row per establishment row and failed rule: ``(siret, reason, value)``.
 
-    All rules are evaluated in one pass: each row yields an array of its
-    failures, exploded afterwards.
+    All rules are evaluated in one pass: each row yields one entry per rule,
+    exploded and filtered on the failure flag (all in generated code).
     """
-    failures = F.filter(
-        F.array(*[
-            F.struct(F.lit(reason).alias("reason"), value.cast("string").alias("value"),
-                     failed.alias("failed"))
-            for reason, failed, value in _validation_rules()
-        ]),
-        lambda s: s["failed"],
-    )
-    return establishments.select("siret", F.explode(failures).alias("f")).select(
-        "siret", F.col("f.reason").alias("reason"), F.col("f.value").alias("value")
+    checks = F.array(*[
+        F.struct(F.lit(reason).alias("reason"), value.cast("string").alias("value"),
+                 failed.alias("failed"))
+        for reason, failed, value in _validation_rules()
+    ])
+    return (
+        establishments.select("siret", F.inline(checks))
+        .where(F.col("failed"))
+        .select("siret", "reason", "value")
     )
 
 

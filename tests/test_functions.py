@@ -93,9 +93,10 @@ def test_luhn_matches_brute_force(spark):
 
     rng = random.Random(7)
     values = ["".join(rng.choice("0123456789") for _ in range(14)) for _ in range(300)]
-    values += ["00000000000000", "0", "18"]
+    values += ["00000000000000", "0", "18", "7328293200007", "7328293200007a", None]
     got = one_col(spark, values, fx.luhn_valid("v"))
-    assert got == [_luhn(v) for v in values]
+    want = [v is not None and len(v) == 14 and v.isdigit() and _luhn(v) for v in values]
+    assert got == want
     assert any(got) and not all(got)
 
 
