@@ -111,6 +111,26 @@ def drop_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[quoted(c) for c in keep])
 
 
+def tidy(
+    df: DataFrame,
+    renames: Mapping[str, str],
+    drop: Iterable[str],
+    order: Iterable[str],
+) -> DataFrame:
+    """Rename, drop and reorder in one projection (exact names throughout):
+    renames apply to present names, dropped names are removed when present,
+    listed names come first and the rest keep their order."""
+    check_no_case_clash(df)
+    current = [(c, renames.get(c, c)) for c in df.columns]
+    dropped = set(drop)
+    kept = [(src, dst) for src, dst in current if dst not in dropped]
+    wanted = [n for n in order if n in {dst for _, dst in kept}]
+    by_dst = {dst: src for src, dst in kept}
+    head = [(by_dst[n], n) for n in wanted]
+    tail = [(src, dst) for src, dst in kept if dst not in set(wanted)]
+    return df.select(*[quoted(src).alias(dst) for src, dst in head + tail])
+
+
 def reorder_safely(df: DataFrame, desired: Iterable[str]) -> DataFrame:
     """Listed columns first (absent ones skipped), the rest after in order."""
     check_no_case_clash(df)

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
+from etabflow.operators.sequence import next_in_order
 
 # Site-state columns carried by each message, in establishment-table order.
 STATE_COLUMNS = [
@@ -142,16 +143,22 @@ def monthly_change_summary(changes: DataFrame) -> DataFrame:
 def history_intervals(changes: DataFrame) -> DataFrame:
     """One validity interval per message: from its ``changed_at`` to the next
     message's (same siret, ordered by ``changed_at`` then ``change_id``);
-    the last one is open and current."""
-    msgs = dedupe_feed(changes)
-    w = Window.partitionBy("siret").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
-    return msgs.select(
+    the last one is open and current.
+
+    Successors come from :func:`next_in_order`, which splits a site with a
+    very large number of messages over several tasks.
+    """
+    msgs = dedupe_feed(changes).select(
+        "siret", "change_id", "changed_at", "etatAdministratifEtablissement",
+        "codePostalEtablissement",
+    )
+    nxt = next_in_order(msgs, "siret", ["changed_at", "change_id"], ["changed_at", "change_id"])
+    return nxt.select(
         "siret",
         "change_id",
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead("change_id").over(w).isNull().alias("is_current"),
+        F.col("next_changed_at").alias("valid_to"),
+        F.col("next_change_id").isNull().alias("is_current"),
         "etatAdministratifEtablissement",
         "codePostalEtablissement",
     )

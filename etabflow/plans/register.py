@@ -25,13 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
-from etabflow.operators.columns import (
-    conform,
-    drop_if_present,
-    rename_if_present,
-    reorder_safely,
-    require_columns,
-)
+from etabflow.operators.columns import conform, require_columns, tidy
 from etabflow.operators.relational import (
     filter_equals,
     filter_prefix,
@@ -249,9 +243,7 @@ def enrich(
 
 def tidy_for_export(df: DataFrame) -> DataFrame:
     """Rename legacy columns, drop technical ones, published columns first."""
-    out = rename_if_present(df, LEGACY_RENAMES)
-    out = drop_if_present(out, EXPORT_DROPPED_COLUMNS)
-    return reorder_safely(out, PUBLISHED_COLUMNS)
+    return tidy(df, LEGACY_RENAMES, EXPORT_DROPPED_COLUMNS, PUBLISHED_COLUMNS)
 
 
 def publish(enriched: DataFrame) -> DataFrame:
