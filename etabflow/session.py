@@ -14,8 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, and no web UI. The runtime Bloom-filter thresholds let a
+# department run filter the national legal-unit and geolocation scans by the
+# department's own keys before their shuffles.
 RECOMMENDED_CONF = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1GB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
