@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from etabflow import functions as fx
 from etabflow import tables
-from etabflow.operators.columns import require_columns
+from etabflow.operators.columns import project, require_columns
 from etabflow.operators.relational import filter_equals, filter_prefix, label_or_code, smallest_per_key
 from etabflow.plans import changes as chg
 from etabflow.functions.text import normalized_legal_name
@@ -160,12 +160,13 @@ def parquet_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def parquet_scan_project(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identifying and location columns of establishments, as text."""
     etab = _t(spark, base_dir, tables.ESTABLISHMENTS)
-    return etab.select(
-        fx.as_text("siren").alias("siren"),
-        fx.as_text("siret").alias("siret"),
-        fx.as_text("codePostalEtablissement").alias("code_postal"),
-        fx.as_text("libelleCommuneEtablissement").alias("ville"),
-    )
+    mapping = {
+        "siren": "siren",
+        "siret": "siret",
+        "code_postal": "codePostalEtablissement",
+        "ville": "libelleCommuneEtablissement",
+    }
+    return project(etab, mapping, as_text=True)
 
 
 def geoloc_schema_conform(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,6 +87,17 @@ def conform(
     return df.select(*cols), resolved
 
 
+def project(df: DataFrame, mapping: Mapping[str, str], as_text: bool = False) -> DataFrame:
+    """Keep the mapped columns under new names (``{new: old}``), optionally
+    cast to text; one projection."""
+    require_columns(df, mapping.values())
+    cols = []
+    for new, old in mapping.items():
+        c = quoted(old).cast("string") if as_text else quoted(old)
+        cols.append(c.alias(new))
+    return df.select(*cols)
+
+
 def pad_missing(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
     """Add each absent column as a typed null (name -> Spark type string)."""
     extra = {n: F.lit(None).cast(t) for n, t in spec.items() if n not in df.columns}

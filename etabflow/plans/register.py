@@ -186,6 +186,19 @@ def counted_geolocations(
     return geo, resolved
 
 
+def attach_legal_units(sites: DataFrame, names: DataFrame) -> DataFrame:
+    """Left join of sites to one name per legal unit; a site whose legal unit
+    is missing keeps a null name. The name table is keyed by ``siren`` after
+    its aggregation, so the join reuses that partitioning."""
+    return sites.join(names, "siren", "left")
+
+
+def attach_geolocation(sites: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """Left join of sites to their counted geolocation rows; duplicates
+    multiply rows, a site without a row keeps null geolocation fields."""
+    return sites.join(geolocations, "siret", "left")
+
+
 def add_zone_columns(
     df: DataFrame, labels: DataFrame | None, has_zone_code: bool
 ) -> DataFrame:
@@ -232,7 +245,7 @@ def enrich(
     names = legal_unit_names(legal_units)
     geo, resolved = counted_geolocations(geolocations, department, metropolitan_only)
 
-    joined = etab.join(names, "siren", "left").join(geo, "siret", "left")
+    joined = attach_geolocation(attach_legal_units(etab, names), geo)
     zoned = add_zone_columns(joined, labels, resolved["PLG_QP24"] is not None)
     aged = zoned.withColumn(
         "age_entreprise",
@@ -304,7 +317,7 @@ def department_register(
     cond = F.col("siret") == F.col("_geo_siret")
     if resolved["PLG_CODE_COMMUNE"]:
         cond = cond & F.col("PLG_CODE_COMMUNE").startswith(F.col("departement"))
-    joined = etab.join(names, "siren", "left").join(geo, cond, "left").drop("_geo_siret")
+    joined = attach_legal_units(etab, names).join(geo, cond, "left").drop("_geo_siret")
     zoned = add_zone_columns(joined, labels, resolved["PLG_QP24"] is not None)
     aged = zoned.withColumn(
         "age_entreprise",
