@@ -56,6 +56,7 @@ def zone_label_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_inputs(spark: SparkSession, base_dir: str):
+    """Establishments, legal units, geolocations and one label per zone code."""
     return (
         _t(spark, base_dir, tables.ESTABLISHMENTS),
         _t(spark, base_dir, tables.LEGAL_UNITS),
@@ -209,11 +210,13 @@ def display_name(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def site_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each establishment labelled head office ('Siège') or site ('Établissement')."""
     etab = _t(spark, base_dir, tables.ESTABLISHMENTS)
     return etab.select("siret", fx.site_type("etablissementSiege").alias("type_etablissement"))
 
 
 def establishment_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each establishment's one-line address (number and street, outer white space removed)."""
     etab = _t(spark, base_dir, tables.ESTABLISHMENTS)
     return etab.select(
         "siret",
@@ -222,6 +225,7 @@ def establishment_address(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lenient_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creation and period-start dates parsed leniently; anything not a real date is null."""
     etab = _t(spark, base_dir, tables.ESTABLISHMENTS)
     return etab.select(
         "siret",
@@ -231,6 +235,7 @@ def lenient_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def closure_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closure date: the parsed period start of sites whose state is exactly 'F'."""
     etab = _t(spark, base_dir, tables.ESTABLISHMENTS)
     return etab.select(
         "siret",
@@ -241,6 +246,7 @@ def closure_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def establishment_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age in years (one decimal) at closure, or at the reference date."""
     etab = _t(spark, base_dir, tables.ESTABLISHMENTS)
     return etab.select(
         "siret",
@@ -253,6 +259,7 @@ def establishment_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each geolocation row lies in a priority zone, with its raw zone code."""
     geo = _t(spark, base_dir, tables.GEOLOCATIONS)
     return geo.select(
         "siret", fx.has_zone_code("plg_qp24").alias("is_qpv"), F.col("plg_qp24").alias("qpv_code")
@@ -260,6 +267,7 @@ def zone_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone-assignment and geocoding quality codes decoded into labels."""
     geo = _t(spark, base_dir, tables.GEOLOCATIONS)
     return geo.select(
         "siret",
@@ -269,10 +277,12 @@ def quality_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_legal_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One display name per legal unit: the smallest non-null one."""
     return reg.legal_unit_names(_t(spark, base_dir, tables.LEGAL_UNITS))
 
 
 def dedupe_zone_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One label per zone code: the smallest non-null one."""
     return zone_label_table(spark, base_dir)
 
 
@@ -351,68 +361,83 @@ def _names(spark, base_dir):
 
 
 def department_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department: sites, active, closed, head offices and sites in a zone."""
     return rep.department_overview(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
 def zone_establishment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per priority zone: its sites, active sites and head offices, with its label."""
     return rep.zone_establishment_counts(
         _etab(spark, base_dir), _geo(spark, base_dir), zone_label_table(spark, base_dir)
     )
 
 
 def zone_sector_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per priority zone and activity division: active sites located there."""
     return rep.zone_sector_mix(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
 def department_zone_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department, the ten zones with most active sites (ties kept)."""
     return rep.department_zone_ranking(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
 def creations_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishment creations per department and creation year."""
     return rep.creations_by_year(_etab(spark, base_dir))
 
 
 def closures_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishment closures per department and closure month."""
     return rep.closures_by_month(_etab(spark, base_dir))
 
 
 def survival_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creation-year cohort: sites created and the share still active."""
     return rep.survival_cohorts(_etab(spark, base_dir))
 
 
 def age_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites per department and age band."""
     return rep.age_band_distribution(_etab(spark, base_dir), REFERENCE_DATE)
 
 
 def geocoding_quality_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the national enriched register per department and geocoding quality."""
     return rep.geocoding_quality_mix(enriched_register(spark, base_dir))
 
 
 def register_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department, control totals of the national published register."""
     return rep.register_quality_scorecard(
         build_published_register(spark, base_dir, department=None)
     )
 
 
 def active_zone_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sourcing list: department 78's active sites in a priority zone."""
     return rep.active_zone_establishments(build_published_register(spark, base_dir))
 
 
 def legal_unit_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per legal unit: sites, active sites, departments covered, sites in a zone."""
     return rep.legal_unit_site_counts(
         _etab(spark, base_dir), _names(spark, base_dir), _geo(spark, base_dir)
     )
 
 
 def largest_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred legal units with most active sites (ties kept)."""
     return rep.largest_networks(_etab(spark, base_dir), _names(spark, base_dir))
 
 
 def multi_department_legal_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legal units with active sites in two or more departments."""
     return rep.multi_department_legal_units(_etab(spark, base_dir))
 
 
 def domiciliation_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty addresses hosting most legal units through active sites (ties kept)."""
     return rep.domiciliation_hubs(_etab(spark, base_dir))
 
 
@@ -420,34 +445,42 @@ def domiciliation_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishments whose legal unit is missing from the legal-unit table."""
     return qa.orphan_establishments(_etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS))
 
 
 def orphan_geolocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geolocated sirets matching no establishment, with their row counts."""
     return qa.orphan_geolocations(_geo(spark, base_dir), _etab(spark, base_dir))
 
 
 def missing_geolocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishments without any geolocation row."""
     return qa.missing_geolocations(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
 def duplicate_geolocation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sirets with several geolocation rows, their zone codes and whether the rows agree."""
     return qa.duplicate_geolocation_report(_geo(spark, base_dir))
 
 
 def conflicting_legal_unit_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated sirens, how many names they carry and the one kept."""
     return qa.conflicting_legal_unit_duplicates(_t(spark, base_dir, tables.LEGAL_UNITS))
 
 
 def postcode_commune_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites whose geolocated commune lies outside their postcode's department."""
     return qa.postcode_commune_mismatch(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
 def unmapped_zone_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone codes used by geolocations but unknown to the label table."""
     return qa.unmapped_zone_codes(_geo(spark, base_dir), _t(spark, base_dir, tables.ZONE_LABELS))
 
 
 def conflicting_zone_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone codes given several different labels."""
     return qa.conflicting_zone_labels(_t(spark, base_dir, tables.ZONE_LABELS))
 
 
@@ -459,6 +492,7 @@ def invalid_date_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def head_office_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legal units without exactly one head office."""
     return qa.head_office_consistency(_etab(spark, base_dir))
 
 
@@ -485,22 +519,27 @@ def _changes(spark, base_dir):
 
 
 def change_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change feed with messages delivered twice kept once."""
     return chg.dedupe_feed(_changes(spark, base_dir))
 
 
 def daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct messages and sites per day of change and kind."""
     return chg.daily_change_counts(_changes(spark, base_dir))
 
 
 def monthly_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct messages and sites per department and kind of change."""
     return chg.monthly_change_summary(_changes(spark, base_dir))
 
 
 def establishment_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of each site's states, one per message."""
     return chg.history_intervals(_changes(spark, base_dir))
 
 
 def establishment_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every site's state as valid at a past instant, from stock and feed."""
     return chg.state_as_of(_etab(spark, base_dir), _changes(spark, base_dir), STATE_AS_OF_INSTANT)
 
 
@@ -525,14 +564,17 @@ SAMPLE_FRACTION = 0.01
 
 
 def approx_distinct_legal_units_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct legal units with active sites per department (HyperLogLog)."""
     return sk.approx_distinct_legal_units(_etab(spark, base_dir))
 
 
 def approx_age_quantiles_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of site age per department."""
     return sk.approx_age_quantiles(_etab(spark, base_dir), REFERENCE_DATE)
 
 
 def approx_top_communes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty communes holding most active sites."""
     return sk.top_communes(_etab(spark, base_dir))
 
 
@@ -568,14 +610,17 @@ def shared_address_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_extent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone feature: number of outline points and bounding box."""
     return zn.zone_extent(_t(spark, base_dir, tables.ZONE_FEATURES))
 
 
 def polygon_zone_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each geolocated site's zone code checked against the zone polygons containing it."""
     return zn.polygon_zone_audit(_geo(spark, base_dir), _t(spark, base_dir, tables.ZONE_FEATURES))
 
 
 def nearest_zone_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For sites outside any zone, the nearest zone centre and its distance."""
     sites = zn.sites_outside_zones(_geo(spark, base_dir))
     return zn.nearest_zone(sites, _t(spark, base_dir, tables.ZONE_FEATURES))
 
@@ -612,12 +657,14 @@ def stream_establishment_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_change_counts_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily change counts by kind from the feed read as a stream (late messages tolerated two days)."""
     work = new_work_path(spark, "stream-counts")
     st.run_windowed_counts(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
     return st.read_windowed_counts(spark, f"{work}/sink")
 
 
 def stream_late_change_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages arriving over a day after the change, diverted by a stream to quarantine."""
     work = new_work_path(spark, "stream-late")
     st.run_late_quarantine(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
     return st.read_quarantine(spark, f"{work}/sink")
@@ -630,6 +677,7 @@ def zone_sites_with_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_zone_closure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closures of sites in priority zones, alerted by a stream."""
     work = new_work_path(spark, "stream-alerts")
     st.run_closure_alerts(
         _feed_stream(spark, base_dir), zone_sites_with_labels(spark, base_dir),
@@ -639,6 +687,7 @@ def stream_zone_closure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_active_sites_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active sites per department, from the stock updated by the feed read as a stream."""
     work = new_work_path(spark, "stream-active")
     stock = _etab(spark, base_dir)
     st.run_active_counts(_feed_stream(spark, base_dir), stock, f"{work}/checkpoint", f"{work}/sink")
