@@ -59,7 +59,7 @@ def _lines(spark, files):
 
 
 FILES = {
-    "bom.csv": ["﻿code_qp,lib_qp", 'Q1,"Les Prés, nord"', "Q1,Autre", "Q2,", 'Q3,""', ",orphan", "Q1,Autre"],
+    "bom.csv": ["\ufeffcode_qp,lib_qp", 'Q1,"Les Prés, nord"', "Q1,Autre", "Q2,", 'Q3,""', ",orphan", "Q1,Autre"],
     "upper.csv": ["COD_VAR,LIB_VAR", 'Q9,"dit ""X"""'],
     "semi.csv": ["code_qp;lib_qp", "Q1;A"],
     "extra.csv": ["insee,lib_qp,x,code_qp", "78,Nom,1,Q5"],
@@ -93,7 +93,7 @@ def test_labels_from_lines(spark):
 
 def test_read_label_csv_file(spark, tmp_path):
     p = tmp_path / "labels.csv"
-    p.write_text('﻿COD_VAR,LIB_VAR\nQ1,"a,b"\nQ1,z\nQ2,""\nQ3,\n', encoding="utf-8")
+    p.write_text('\ufeffCOD_VAR,LIB_VAR\nQ1,"a,b"\nQ1,z\nQ2,""\nQ3,\n', encoding="utf-8")
     out = lab.read_label_csv(spark, str(p))
     got = {r["qpv_code"]: r["nom_qpv"] for r in out.collect()}
     assert got == {"Q1": "a,b", "Q2": "", "Q3": None}
