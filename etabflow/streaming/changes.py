@@ -177,11 +177,12 @@ def late_message_router(sink: str) -> Callable[[DataFrame, int], None]:
     to ``sink/main``."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("lateness_seconds", lateness_seconds())
-        late = tagged.where(F.col("lateness_seconds") > LATE_AFTER_SECONDS)
-        on_time = tagged.where(~(F.col("lateness_seconds") > LATE_AFTER_SECONDS)).drop(
-            "lateness_seconds"
-        )
+        # Lateness is compared exactly (microseconds), then reported floored.
+        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+        is_late = F.coalesce(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000), F.lit(False))
+        tagged = batch.withColumn("_late", is_late).withColumn("lateness_seconds", lateness_seconds())
+        late = tagged.where("_late")
+        on_time = tagged.where(~F.col("_late")).drop("lateness_seconds", "_late")
         late.select("change_id", "siret", "changed_at", "received_at", "lateness_seconds").write.mode(
             "overwrite"
         ).parquet(f"{sink}/quarantine/batch={batch_id}")

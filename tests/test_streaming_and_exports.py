@@ -157,3 +157,29 @@ def test_dual_export_outputs_agree(spark, data_root, tmp_path):
     assert pq.columns == reg.PUBLISHED_COLUMNS
     codecs = {f.rsplit(".", 2)[-2] for f in os.listdir(paths.parquet) if f.endswith(".parquet")}
     assert codecs == {"snappy"}
+
+
+def test_lateness_boundary(spark, tmp_path):
+    # Made-up messages around the 24-hour boundary.
+    import datetime as dt
+
+    base = dt.datetime(2026, 12, 1, 0, 0, 0)
+    rows = [
+        (1, "s1", base, base + dt.timedelta(hours=24)),
+        (2, "s2", base, base + dt.timedelta(hours=24, microseconds=500_000)),
+        (3, "s3", base, base + dt.timedelta(days=3, seconds=7)),
+        (3, "s3", base, base + dt.timedelta(days=3, seconds=7)),
+    ]
+    feed = spark.createDataFrame(rows, "change_id bigint, siret string, changed_at timestamp, received_at timestamp")
+    for c in ["siren", "change_kind", "codePostalEtablissement", "libelleCommuneEtablissement",
+              "codeCommuneEtablissement", "numeroVoieEtablissement", "libelleVoieEtablissement",
+              "dateCreationEtablissement", "dateDebut", "etatAdministratifEtablissement",
+              "activitePrincipaleEtablissement"]:
+        feed = feed.withColumn(c, F.lit(None).cast("string"))
+    feed = feed.withColumn("etablissementSiege", F.lit(None).cast("boolean"))
+    src = str(tmp_path / "src")
+    feed.select(*[f.split()[0] for f in st.FEED_SCHEMA.split(", ")]).write.parquet(src)
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    st.run_late_quarantine(st.read_feed(spark, src), ck, sink)
+    got = sorted(tuple(r) for r in st.read_quarantine(spark, sink).select("change_id", "lateness_seconds").collect())
+    assert got == [(2, 86400), (3, 3 * 86400 + 7)]
