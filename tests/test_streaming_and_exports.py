@@ -183,3 +183,14 @@ def test_lateness_boundary(spark, tmp_path):
     st.run_late_quarantine(st.read_feed(spark, src), ck, sink)
     got = sorted(tuple(r) for r in st.read_quarantine(spark, sink).select("change_id", "lateness_seconds").collect())
     assert got == [(2, 86400), (3, 3 * 86400 + 7)]
+
+
+def test_upsert_is_idempotent(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    stock = tables.read(spark, base, tables.ESTABLISHMENTS)
+    feed = tables.read(spark, base, tables.ESTABLISHMENT_CHANGES)
+    once = chg.upsert_establishments(stock, feed)
+    twice = chg.upsert_establishments(once, feed)
+    assert once.columns == stock.columns
+    assert spark_rows(once) == spark_rows(twice)
+    assert once.count() == once.select("siret").distinct().count()
