@@ -75,7 +75,7 @@ def write_by_department(df: DataFrame, path: str, column: str = "departement") -
     """
     (
         df.hint("rebalance", column)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(column)
         .parquet(path)

@@ -22,8 +22,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Snappy-compressed Parquet."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Snappy-compressed Parquet. An existing ``path`` is an error unless the
+    caller asks for another save mode."""
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
@@ -41,7 +42,7 @@ def _csv_writer(df: DataFrame, sep: str):
 
 
 def write_excel_csv(
-    df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite"
+    df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists"
 ) -> None:
     """Write ``df`` as spreadsheet CSV under the folder ``path``.
 
@@ -79,7 +80,7 @@ def read_excel_csv(spark: SparkSession, path: str, schema: T.StructType | str) -
     )
 
 
-def write_plain_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_plain_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Comma-separated CSV with a header, quoting as above, no byte-order mark."""
     _csv_writer(df, ",").mode(mode).csv(path)
 

@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the establishment change feed.
 
-Every job writes through ``foreachBatch`` into a folder per micro-batch
-(``batch=<id>``), overwritten when a batch is replayed after a failure, and
-records its progress in a checkpoint folder. Together this makes each job
-exactly-once across stops and restarts: a replayed batch reads the same
-offsets and rewrites the same folder.
+Every job writes through ``foreachBatch``: each attempt at a micro-batch
+writes a fresh folder (``batch=<id>/attempt=<uuid>``) and then a commit
+marker, and the query records its progress in a checkpoint folder. Readers
+take exactly one committed attempt per batch id, so a batch replayed after a
+stop is counted once, and nothing is ever overwritten or deleted.
 
 Readers of a job's output combine the batch folders. Stateful jobs emit
 monotone updates (a site's winning message only gets newer, a window's count
@@ -13,6 +13,7 @@ only grows), so the final value is the maximum over all batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,38 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(stream_source_path(spark, path))
 
 
+COMMITS_DIR = "_commits"
+
+
+def _attempt(sink: str, batch_id: int) -> str:
+    return f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, sink: str, attempt: str) -> None:
+    batch_part, attempt_part = attempt.split("/")
+    marker = f"{batch_part.split('=')[1]}-{attempt_part.split('=')[1]}"
+    HadoopFS(spark, sink).touch(f"{sink}/{COMMITS_DIR}/{marker}")
+
+
+def committed_attempts(spark: SparkSession, sink: str, before: int | None = None) -> list[str]:
+    """One committed attempt folder per batch id (``batch=<id>/attempt=<a>``),
+    optionally only for batch ids below ``before``."""
+    chosen: dict[int, str] = {}
+    for name in HadoopFS(spark, sink).list_names(f"{sink}/{COMMITS_DIR}"):
+        batch, attempt = name.split("-", 1)
+        b = int(batch)
+        if before is not None and b >= before:
+            continue
+        if b not in chosen or attempt < chosen[b]:
+            chosen[b] = attempt
+    return [f"batch={b}/attempt={a}" for b, a in sorted(chosen.items())]
+
+
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        attempt = _attempt(sink, batch_id)
+        batch.write.parquet(f"{sink}/{attempt}")
+        _commit(batch.sparkSession, sink, attempt)
 
     return write
 
@@ -87,8 +117,15 @@ def run_to_end(
     return q
 
 
-def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(sink)
+def _read_batches(
+    spark: SparkSession, sink: str, schema: str, part: str = "", before: int | None = None
+) -> DataFrame:
+    """Rows of the committed attempts (one per batch); ``part`` selects a
+    sub-folder written by the same attempts."""
+    folders = [f"{sink}/{a}{part}" for a in committed_attempts(spark, sink, before)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 # --- current state of each site ---------------------------------------------
@@ -183,10 +220,12 @@ def late_message_router(sink: str) -> Callable[[DataFrame, int], None]:
         tagged = batch.withColumn("_late", is_late).withColumn("lateness_seconds", lateness_seconds())
         late = tagged.where("_late")
         on_time = tagged.where(~F.col("_late")).drop("lateness_seconds", "_late")
-        late.select("change_id", "siret", "changed_at", "received_at", "lateness_seconds").write.mode(
-            "overwrite"
-        ).parquet(f"{sink}/quarantine/batch={batch_id}")
-        on_time.write.mode("overwrite").parquet(f"{sink}/main/batch={batch_id}")
+        attempt = _attempt(sink, batch_id)
+        late.select("change_id", "siret", "changed_at", "received_at", "lateness_seconds").write.parquet(
+            f"{sink}/{attempt}/quarantine"
+        )
+        on_time.write.parquet(f"{sink}/{attempt}/main")
+        _commit(batch.sparkSession, sink, attempt)
 
     return route
 
@@ -196,12 +235,18 @@ def run_late_quarantine(feed: DataFrame, checkpoint: str, sink: str) -> Streamin
     return run_to_end(dedup, checkpoint, late_message_router(sink), output_mode="append")
 
 
+def read_on_time(spark: SparkSession, sink: str) -> DataFrame:
+    """Messages that continued to the main output."""
+    return _read_batches(spark, sink, FEED_SCHEMA, part="/main")
+
+
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     rows = _read_batches(
         spark,
-        f"{sink}/quarantine",
+        sink,
         "change_id bigint, siret string, changed_at timestamp, received_at timestamp, "
         "lateness_seconds bigint",
+        part="/quarantine",
     )
     cols = ["change_id", "siret", "changed_at", "received_at", "lateness_seconds"]
     return rows.select(*cols).dropDuplicates(["change_id"])
@@ -270,13 +315,10 @@ def active_count_updater(stock: DataFrame, sink: str) -> Callable[[DataFrame, in
             "w",
         )
         keys = new.select("siret")
-        winners_dir = f"{sink}/winners"
         earlier = None
-        if HadoopFS(spark, winners_dir).exists(winners_dir):
+        if committed_attempts(spark, sink, before=batch_id):
             earlier = (
-                spark.read.schema(_STATE_SCHEMA + ", batch bigint")
-                .parquet(winners_dir)
-                .where(F.col("batch") < batch_id)
+                _read_batches(spark, sink, _STATE_SCHEMA, part="/winners", before=batch_id)
                 .join(keys, "siret", "left_semi")
                 .groupBy("siret")
                 .agg(F.max("w").alias("w"))
@@ -299,8 +341,10 @@ def active_count_updater(stock: DataFrame, sink: str) -> Callable[[DataFrame, in
             .groupBy("departement")
             .agg(F.sum("active").cast("bigint").alias("delta"))
         )
-        new.select("siret", "w").write.mode("overwrite").parquet(f"{winners_dir}/batch={batch_id}")
-        delta.write.mode("overwrite").parquet(f"{sink}/deltas/batch={batch_id}")
+        attempt = _attempt(sink, batch_id)
+        new.select("siret", "w").write.parquet(f"{sink}/{attempt}/winners")
+        delta.write.parquet(f"{sink}/{attempt}/deltas")
+        _commit(spark, sink, attempt)
 
     return update
 
@@ -319,11 +363,7 @@ def read_active_counts(spark: SparkSession, stock: DataFrame, sink: str) -> Data
         .groupBy("departement")
         .agg(F.sum("active").cast("bigint").alias("n"))
     )
-    deltas_dir = f"{sink}/deltas"
-    if HadoopFS(spark, deltas_dir).exists(deltas_dir):
-        deltas = spark.read.schema("departement string, delta bigint").parquet(deltas_dir)
-    else:
-        deltas = spark.createDataFrame([], "departement string, delta bigint")
+    deltas = _read_batches(spark, sink, "departement string, delta bigint", part="/deltas")
     moved = deltas.groupBy("departement").agg(F.sum("delta").alias("d"))
     out = base.join(moved, base["departement"].eqNullSafe(moved["departement"]), "full_outer").select(
         F.coalesce(base["departement"], moved["departement"]).alias("departement"),

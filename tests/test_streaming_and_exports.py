@@ -109,7 +109,7 @@ def test_late_quarantine_and_alerts_once_across_restart(spark, feed_parts, tmp_p
         F.unix_micros("received_at") - F.unix_micros("changed_at") > 86_400_000_000
     )
     assert Counter(r[0] for r in got.collect()) == Counter(r["change_id"] for r in late.collect())
-    on_time = spark.read.parquet(f"{sink}/main")
+    on_time = st.read_on_time(spark, sink)
     assert on_time.select("change_id").distinct().count() + late.count() == chg.dedupe_feed(feed).count()
 
 
@@ -194,3 +194,15 @@ def test_upsert_is_idempotent(spark, data_root):
     assert once.columns == stock.columns
     assert spark_rows(once) == spark_rows(twice)
     assert once.count() == once.select("siret").distinct().count()
+
+
+def test_replayed_batch_is_read_once(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    writer = st._batch_writer(sink)
+    batch = spark.createDataFrame([("s1", 1)], "siret string, n int")
+    writer(batch, 0)
+    writer(batch, 0)  # the same batch again, as after a stop before the offset commit
+    writer(spark.createDataFrame([("s2", 2)], "siret string, n int"), 1)
+    rows = sorted(tuple(r) for r in st._read_batches(spark, sink, "siret string, n int").collect())
+    assert rows == [("s1", 1), ("s2", 2)]
+    assert len(st.committed_attempts(spark, sink)) == 2
