@@ -22,3 +22,39 @@ def test_published_plan(spark, small_dir):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     geo_schema = [line for line in schemas if "plg_qp24" in line]
     assert geo_schema and "x_longitude" not in geo_schema[0] and "distance_precision" not in geo_schema[0]
+
+
+PYTHON_FREE = [
+    "enriched_register",
+    "department_overview",
+    "zone_establishment_counts",
+    "legal_unit_site_counts",
+    "largest_networks",
+    "domiciliation_hubs",
+    "duplicate_geolocation_report",
+    "establishment_upsert",
+    "register_input_validation",
+    "polygon_zone_audit",
+    "postcode_commune_mismatch",
+    "daily_change_counts",
+]
+
+
+def test_jobs_stay_in_the_jvm_and_aggregate_partially(spark, small_dir):
+    for name in PYTHON_FREE:
+        df = getattr(jobs, name)(spark, small_dir)
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert "MapInPandas" not in plan, name
+        lines = [line.strip() for line in plan.splitlines()]
+        finals = [ln for ln in lines if ln.startswith("Functions") and "partial_" in ln]
+        aggregates = [ln for ln in lines if "Aggregate (" in ln and ln[0].isalpha()]
+        if aggregates:
+            assert finals, name
+
+
+def test_department_filter_reaches_scans(spark, small_dir):
+    plan = _plan(jobs.join_legal_units(spark, small_dir))
+    assert "StringStartsWith(codePostalEtablissement,78)" in plan
+    plan = _plan(jobs.commune_filter(spark, small_dir))
+    assert "StringStartsWith(plg_code_commune,78)" in plan
