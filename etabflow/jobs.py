@@ -382,6 +382,11 @@ def department_zone_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.department_zone_ranking(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
+def zone_creations_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites created per priority zone and month of creation."""
+    return rep.zone_creations_by_month(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
 def creations_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Establishment creations per department and creation year."""
     return rep.creations_by_year(_etab(spark, base_dir))

@@ -267,3 +267,14 @@ def domiciliation_hubs(establishments: DataFrame, top: int = 20) -> DataFrame:
     counts = pairs.groupBy("address_key").agg(F.count(F.lit(1)).alias("legal_units"))
     ranked = rank_with_ties(counts, "legal_units", "hub_rank", top)
     return ranked.select("address_key", "legal_units", "hub_rank")
+
+
+def zone_creations_by_month(establishments: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """Per priority zone and month of creation, the sites created there
+    (creation dates parsed leniently; sites without one are left out)."""
+    created = establishments.select(
+        "siret",
+        F.trunc(fx.lenient_date("dateCreationEtablissement"), "month").alias("month"),
+    ).where(F.col("month").isNotNull())
+    members = zone_memberships(geolocations).join(created, "siret", "inner")
+    return members.groupBy("qpv_code", "month").agg(F.count(F.lit(1)).alias("created_sites"))

@@ -669,3 +669,12 @@ SELECT siret, x_longitude, y_latitude,
        arg_min(code_qp, (distance_m, code_qp)) AS nearest_code, min(distance_m) AS distance_m
 FROM d GROUP BY 1, 2, 3
 """
+
+ZONE_CREATIONS_BY_MONTH = f"""
+WITH m AS ({_ZONE_MEMBERS})
+SELECT m.qpv_code, CAST(date_trunc('month', {_lenient_date("e.dateCreationEtablissement")}) AS DATE) AS month,
+       count(DISTINCT e.siret) AS created_sites
+FROM m JOIN establishments e ON e.siret = m.siret
+WHERE {_lenient_date("e.dateCreationEtablissement")} IS NOT NULL
+GROUP BY 1, 2
+"""
