@@ -68,17 +68,17 @@ def edge_inputs(spark):
     return etab, ul, geo, lbl
 
 
-S1, S2 = "Voie sûre, numéro trouvé", "Voie sûre, position aléatoire dans la voie"
-P1, P2 = "Voie probable, numéro trouvé", "Voie probable, position aléatoire dans la voie"
-U3 = "Voie inconnue, position aléatoire dans la commune"
+SURE_FOUND, SURE_RANDOM = "Voie sûre, numéro trouvé", "Voie sûre, position aléatoire dans la voie"
+LIKELY_FOUND, LIKELY_RANDOM = "Voie probable, numéro trouvé", "Voie probable, position aléatoire dans la voie"
+UNKNOWN_STREET = "Voie inconnue, position aléatoire dans la commune"
 EXPECTED = [
-    ("001", "00101", "Siège", "ACME", "78000", "VERSAILLES", "12 DES LILAS", D(2016, 1, 1), "A", None, 10.0, True, "QN07801M", "Les Prés", "Sûr", S1),
-    ("001", "00102", "Établissement", "ACME", "78200", "MANTES", "DU PORT", D(2010, 1, 1), "F", D(2015, 7, 2), 5.5, False, "HZ", "HZ", "Probable", S2),
-    ("002", "00201", "Établissement", "DURAND Zoé", "78190", "TRAPPES", "3", None, "A", None, None, False, "CSZ", "CSZ", None, P1),
-    ("003", "00301", "Siège", None, "78300", "POISSY", "", D(2000, 1, 1), "F", None, 26.0, False, "", "", "Aléatoire ou indéterminé", P2),
-    ("004", "00401", "Siège", "", "78500", "SARTROUVILLE", "1 HAUTE", D(2020, 1, 1), "F", D(2019, 1, 1), -1.0, True, "QN07899M", "QN07899M", None, U3),
+    ("001", "00101", "Siège", "ACME", "78000", "VERSAILLES", "12 DES LILAS", D(2016, 1, 1), "A", None, 10.0, True, "QN07801M", "Les Prés", "Sûr", SURE_FOUND),
+    ("001", "00102", "Établissement", "ACME", "78200", "MANTES", "DU PORT", D(2010, 1, 1), "F", D(2015, 7, 2), 5.5, False, "HZ", "HZ", "Probable", SURE_RANDOM),
+    ("002", "00201", "Établissement", "DURAND Zoé", "78190", "TRAPPES", "3", None, "A", None, None, False, "CSZ", "CSZ", None, LIKELY_FOUND),
+    ("003", "00301", "Siège", None, "78300", "POISSY", "", D(2000, 1, 1), "F", None, 26.0, False, "", "", "Aléatoire ou indéterminé", LIKELY_RANDOM),
+    ("004", "00401", "Siège", "", "78500", "SARTROUVILLE", "1 HAUTE", D(2020, 1, 1), "F", D(2019, 1, 1), -1.0, True, "QN07899M", "QN07899M", None, UNKNOWN_STREET),
     ("005", "00501", "Siège", 'A;B "C"', "78130", "LES MUREAUX", "8 BASSE", D(2025, 7, 1), None, None, 0.5, True, "QN07802M", "QN07802M", "Sûr", None),
-    ("005", "00501", "Siège", 'A;B "C"', "78130", "LES MUREAUX", "8 BASSE", D(2025, 7, 1), None, None, 0.5, False, None, None, "Sûr", S1),
+    ("005", "00501", "Siège", 'A;B "C"', "78130", "LES MUREAUX", "8 BASSE", D(2025, 7, 1), None, None, 0.5, False, None, None, "Sûr", SURE_FOUND),
     ("009", "00901", "Siège", None, "78140", "VELIZY", "2 NEUVE", D(2024, 1, 1), "A", None, 2.0, False, None, None, None, None),
     ("001", "00103", "Établissement", "ACME", "78000", "VERSAILLES", "4 DU PARC", D(2023, 1, 1), "A", None, 3.0, False, None, None, None, None),
     ("001", "00104", "Établissement", "ACME", "78000", "VERSAILLES", "6 DU PARC", None, "A", None, None, False, None, None, None, None),
