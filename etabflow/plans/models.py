@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
-from etabflow.plans.reports import zone_memberships
+from etabflow.plans.reports import age_band, zone_memberships
+from etabflow.session import shared_dir
 
 CATEGORICAL_FEATURES = [
+    "age_band",
     "departement",
     "division",
     "tranche",
@@ -34,7 +36,7 @@ CATEGORICAL_FEATURES = [
     "unit_category",
     "legal_form",
 ]
-NUMERIC_FEATURES = ["age_years", "creation_year", "in_zone", "unit_age_years"]
+NUMERIC_FEATURES = ["age_years", "creation_year", "in_zone", "unit_age_years", "unit_sites_log"]
 
 
 def closure_features(
@@ -81,18 +83,28 @@ def closure_features(
         ),
     )
     zoned = zone_memberships(geolocations).select("siret").distinct().withColumn("in_zone", F.lit(1.0))
-    out = sites.join(units, "siren", "left").join(zoned, "siret", "left")
-    out = out.fillna({"in_zone": 0.0, "unit_age_years": 0.0})
+    # Size of the legal unit's network, counted over all its sites.
+    network = establishments.groupBy("siren").agg(
+        F.log1p(F.count(F.lit(1)).cast("double")).alias("unit_sites_log")
+    )
+    out = (
+        sites.join(units, "siren", "left")
+        .join(network, "siren", "left")
+        .join(zoned, "siret", "left")
+        .withColumn("age_band", age_band(F.floor(F.col("age_years"))))
+    )
+    out = out.fillna({"in_zone": 0.0, "unit_age_years": 0.0, "unit_sites_log": 0.0})
     for c in CATEGORICAL_FEATURES:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit("?")))
     return out
 
 
 def _pipeline() -> Pipeline:
-    idx = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-        for c in CATEGORICAL_FEATURES
-    ]
+    idx = StringIndexer(
+        inputCols=CATEGORICAL_FEATURES,
+        outputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     ohe = OneHotEncoder(
         inputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES],
@@ -102,14 +114,19 @@ def _pipeline() -> Pipeline:
         inputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES] + NUMERIC_FEATURES,
         outputCol="features",
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def closure_scores(features: DataFrame, folds: int = 5) -> DataFrame:
     """Out-of-fold closure scores: ``(siret, closed, closure_score)``."""
-    data = features.withColumn("label", F.col("closed").cast("double")).withColumn(
-        "_fold", F.pmod(F.xxhash64("siret"), F.lit(folds))
+    shared_dir(features.sparkSession)
+    # The features are read once per fold for training and scoring; a
+    # checkpoint in the shared folder computes their joins once.
+    data = (
+        features.withColumn("label", F.col("closed").cast("double"))
+        .withColumn("_fold", F.pmod(F.xxhash64("siret"), F.lit(folds)))
+        .checkpoint(eager=True)
     )
     scored = None
     for k in range(folds):
