@@ -24,6 +24,7 @@ from etabflow.functions.register import (
     raw_department_of_postcode,
     site_type,
     strip_white_space,
+    utc_day,
     zone_quality,
 )
 
@@ -51,5 +52,6 @@ __all__ = [
     "raw_department_of_postcode",
     "site_type",
     "strip_white_space",
+    "utc_day",
     "zone_quality",
 ]

@@ -152,6 +152,11 @@ def raw_department_of_postcode(postcode: Column | str) -> Column:
     )
 
 
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def is_active(state: Column | str) -> Column:
     """State exactly 'A'."""
     return F.coalesce(_col(state) == F.lit("A"), F.lit(False))

@@ -516,7 +516,7 @@ def register_input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- change feed ------------------------------------------------------------
 
 # Instant at which the state-as-of job reads the register.
-STATE_AS_OF_INSTANT = _dt.datetime(2026, 12, 15, 0, 0, 0)
+STATE_AS_OF_INSTANT = _dt.datetime(2026, 12, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
 def _changes(spark, base_dir):

@@ -116,7 +116,7 @@ def upsert_establishments(establishments: DataFrame, changes: DataFrame) -> Data
 def daily_change_counts(changes: DataFrame) -> DataFrame:
     """Distinct messages and sites per UTC day of ``changed_at`` and kind."""
     msgs = dedupe_feed(changes).select(
-        F.to_date("changed_at").alias("day"), "change_kind", "siret"
+        fx.utc_day("changed_at").alias("day"), "change_kind", "siret"
     )
     per_site = msgs.groupBy("day", "change_kind", "siret").agg(F.count(F.lit(1)).alias("_n"))
     return per_site.groupBy("day", "change_kind").agg(
@@ -168,7 +168,8 @@ def state_as_of(
     establishments: DataFrame, changes: DataFrame, instant: _dt.datetime
 ) -> DataFrame:
     """State of every site valid at ``instant``: the winning message among
-    those made at or before it, else the stock row."""
+    those made at or before it, else the stock row. Give ``instant`` a time
+    zone; a naive one is read in the session's zone."""
     counted = changes.where(F.col("changed_at") <= F.lit(instant))
     win = latest_per_site(
         counted, ["etatAdministratifEtablissement", "codePostalEtablissement"]

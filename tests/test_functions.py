@@ -113,3 +113,13 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("2020-1-1", "F", "x")], "d string, s string, a string")
     plan = df.select(fx.closure_date("s", "d"), fx.one_line_address("a", "a"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_utc_day_ignores_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 12, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert df.select(fx.utc_day("t")).first()[0] == dt.date(2026, 12, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
