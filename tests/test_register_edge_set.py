@@ -174,3 +174,30 @@ def test_enriched_register_has_22_columns(edge_inputs):
     etab, ul, geo, lbl = edge_inputs
     out = reg.enrich(etab, ul, geo, lbl, department="78", as_of=D(2026, 1, 1))
     assert out.columns == reg.PUBLISHED_COLUMNS + reg.ENRICHED_EXTRA_COLUMNS
+
+
+def test_dates_stored_as_dates(edge_inputs):
+    from pyspark.sql import functions as F
+
+    etab, ul, geo, lbl = edge_inputs
+    typed = etab.withColumn("dateCreationEtablissement", F.try_to_date("dateCreationEtablissement")).withColumn(
+        "dateDebut", F.try_to_date("dateDebut")
+    )
+    assert spark_rows(publish((typed, ul, geo, lbl))) == rows(*EXPECTED)
+
+
+def test_integer_keys_become_text_without_padding(spark):
+    etab = spark.createDataFrame(
+        [(1, 101, True, 78000, "V", "1", "RUE", "2020-01-01", None, "A")],
+        "siren bigint, siret bigint, etablissementSiege boolean, codePostalEtablissement int, "
+        "libelleCommuneEtablissement string, numeroVoieEtablissement string, libelleVoieEtablissement string, "
+        "dateCreationEtablissement string, dateDebut string, etatAdministratifEtablissement string",
+    )
+    ul = spark.createDataFrame([(1, "ACME", None, None)],
+                               "siren bigint, denominationUniteLegale string, nomUniteLegale string, prenomUsuelUniteLegale string")
+    geo = spark.createDataFrame([(101, "2154", "QN1", "1", "11", "78646")],
+                                "siret bigint, epsg string, plg_qp24 string, qualite_qp24 string, qualite_xy string, plg_code_commune string")
+    out = reg.published_register(etab, ul, geo, None, department="78", as_of=D(2026, 1, 1)).collect()
+    assert [(r["siren"], r["siret"], r["code_postal"], r["raison_sociale"], r["qpv_code"]) for r in out] == [
+        ("1", "101", "78000", "ACME", "QN1")
+    ]
