@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from etabflow import functions as fx
 from etabflow import tables
+from etabflow.functions.text import normalized_legal_name
 from etabflow.operators.columns import project, require_columns
+from etabflow.operators.graph import connected_components
 from etabflow.operators.relational import filter_equals, filter_prefix, label_or_code, smallest_per_key
 from etabflow.plans import changes as chg
-from etabflow.functions.text import normalized_legal_name
-from etabflow.operators.graph import connected_components
 from etabflow.plans import export as ex
 from etabflow.plans import models as ml
 from etabflow.plans import quality as qa
@@ -45,6 +45,22 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return tables.read(spark, base_dir, name)
 
 
+def _etab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, tables.ESTABLISHMENTS)
+
+
+def _geo(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, tables.GEOLOCATIONS)
+
+
+def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, tables.ESTABLISHMENT_CHANGES)
+
+
+def _names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reg.legal_unit_names(_t(spark, base_dir, tables.LEGAL_UNITS))
+
+
 def zone_label_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One label per zone code from the prepared zone-label table."""
     labels = _t(spark, base_dir, tables.ZONE_LABELS)
@@ -348,18 +364,6 @@ def zone_labels_from_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reports ----------------------------------------------------------------
 
-def _etab(spark, base_dir):
-    return _t(spark, base_dir, tables.ESTABLISHMENTS)
-
-
-def _geo(spark, base_dir):
-    return _t(spark, base_dir, tables.GEOLOCATIONS)
-
-
-def _names(spark, base_dir):
-    return reg.legal_unit_names(_t(spark, base_dir, tables.LEGAL_UNITS))
-
-
 def department_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per department: sites, active, closed, head offices and sites in a zone."""
     return rep.department_overview(_etab(spark, base_dir), _geo(spark, base_dir))
@@ -519,10 +523,6 @@ def register_input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 STATE_AS_OF_INSTANT = _dt.datetime(2026, 12, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
-def _changes(spark, base_dir):
-    return _t(spark, base_dir, tables.ESTABLISHMENT_CHANGES)
-
-
 def change_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change feed with messages delivered twice kept once."""
     return chg.dedupe_feed(_changes(spark, base_dir))
