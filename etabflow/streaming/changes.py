@@ -66,14 +66,15 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 COMMITS_DIR = "_commits"
 
 
-def _attempt(sink: str, batch_id: int) -> str:
-    return f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+def _new_attempt(batch_id: int) -> tuple[str, str]:
+    """A fresh attempt id and its folder for one micro-batch."""
+    attempt_id = uuid.uuid4().hex
+    return attempt_id, f"batch={batch_id}/attempt={attempt_id}"
 
 
-def _commit(spark: SparkSession, sink: str, attempt: str) -> None:
-    batch_part, attempt_part = attempt.split("/")
-    marker = f"{batch_part.split('=')[1]}-{attempt_part.split('=')[1]}"
-    HadoopFS(spark, sink).touch(f"{sink}/{COMMITS_DIR}/{marker}")
+def _commit(spark: SparkSession, sink: str, batch_id: int, attempt_id: str) -> None:
+    """Mark an attempt complete; written only after all its files."""
+    HadoopFS(spark, sink).touch(f"{sink}/{COMMITS_DIR}/{batch_id}-{attempt_id}")
 
 
 def committed_attempts(spark: SparkSession, sink: str, before: int | None = None) -> list[str]:
@@ -92,9 +93,9 @@ def committed_attempts(spark: SparkSession, sink: str, before: int | None = None
 
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = _attempt(sink, batch_id)
-        batch.write.parquet(f"{sink}/{attempt}")
-        _commit(batch.sparkSession, sink, attempt)
+        attempt_id, folder = _new_attempt(batch_id)
+        batch.write.parquet(f"{sink}/{folder}")
+        _commit(batch.sparkSession, sink, batch_id, attempt_id)
 
     return write
 
@@ -220,12 +221,12 @@ def late_message_router(sink: str) -> Callable[[DataFrame, int], None]:
         tagged = batch.withColumn("_late", is_late).withColumn("lateness_seconds", lateness_seconds())
         late = tagged.where("_late")
         on_time = tagged.where(~F.col("_late")).drop("lateness_seconds", "_late")
-        attempt = _attempt(sink, batch_id)
+        attempt_id, folder = _new_attempt(batch_id)
         late.select("change_id", "siret", "changed_at", "received_at", "lateness_seconds").write.parquet(
-            f"{sink}/{attempt}/quarantine"
+            f"{sink}/{folder}/quarantine"
         )
-        on_time.write.parquet(f"{sink}/{attempt}/main")
-        _commit(batch.sparkSession, sink, attempt)
+        on_time.write.parquet(f"{sink}/{folder}/main")
+        _commit(batch.sparkSession, sink, batch_id, attempt_id)
 
     return route
 
@@ -341,10 +342,10 @@ def active_count_updater(stock: DataFrame, sink: str) -> Callable[[DataFrame, in
             .groupBy("departement")
             .agg(F.sum("active").cast("bigint").alias("delta"))
         )
-        attempt = _attempt(sink, batch_id)
-        new.select("siret", "w").write.parquet(f"{sink}/{attempt}/winners")
-        delta.write.parquet(f"{sink}/{attempt}/deltas")
-        _commit(spark, sink, attempt)
+        attempt_id, folder = _new_attempt(batch_id)
+        new.select("siret", "w").write.parquet(f"{sink}/{folder}/winners")
+        delta.write.parquet(f"{sink}/{folder}/deltas")
+        _commit(spark, sink, batch_id, attempt_id)
 
     return update
 
