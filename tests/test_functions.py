@@ -37,10 +37,11 @@ def test_address_strips_unicode_white_space(spark):
 def test_lenient_date(spark):
     values = ["2007-3-14", "2020-02-30", "2019-02-29", "2020-02-29", "inconnue",
               "2020-01-05 00:00:00", " 2020-01-05", "1900-01-01", "2020-001-05",
-              "2026-03-27T00:00:00", None, "12020-01-01"]
+              "2026-03-27T00:00:00", None, "12020-01-01", "0001-01-01", "1500-02-29", "1582-10-10"]
     got = one_col(spark, values, fx.lenient_date("v"))
     assert got == [dt.date(2007, 3, 14), None, None, dt.date(2020, 2, 29), None, None, None,
-                   dt.date(1900, 1, 1), None, None, None, None]
+                   dt.date(1900, 1, 1), None, None, None, None, dt.date(1, 1, 1), None,
+                   dt.date(1582, 10, 10)]
 
 
 def test_closure_date_needs_exact_state(spark):
