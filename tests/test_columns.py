@@ -1,3 +1,5 @@
+"""Schema operators on small frames made up for the test."""
+
 import pytest
 
 from etabflow.operators import columns as cols

@@ -1,3 +1,5 @@
+"""Column expressions on small rows; all names, codes and dates are made up for the test."""
+
 import datetime as dt
 
 
