@@ -538,6 +538,12 @@ def monthly_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return chg.monthly_change_summary(_changes(spark, base_dir))
 
 
+def zone_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct messages and sites of the change feed per priority zone and kind."""
+    zone_sites = rep.zone_memberships(_geo(spark, base_dir))
+    return chg.zone_change_summary(_changes(spark, base_dir), zone_sites)
+
+
 def establishment_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of each site's states, one per message."""
     return chg.history_intervals(_changes(spark, base_dir))

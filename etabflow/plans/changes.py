@@ -140,6 +140,23 @@ def monthly_change_summary(changes: DataFrame) -> DataFrame:
     )
 
 
+def zone_change_summary(changes: DataFrame, zone_sites: DataFrame) -> DataFrame:
+    """Distinct messages and sites per priority zone and kind of change.
+
+    ``zone_sites`` holds distinct ``(siret, qpv_code)`` of sites located in a
+    zone; a site in two zones counts in both.
+    """
+    msgs = dedupe_feed(changes).select("change_id", "siret", "change_kind")
+    per_site = (
+        msgs.join(zone_sites, "siret", "inner")
+        .groupBy("qpv_code", "change_kind", "siret")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_site.groupBy("qpv_code", "change_kind").agg(
+        F.sum("_n").cast("bigint").alias("messages"), F.count(F.lit(1)).alias("sites")
+    )
+
+
 def history_intervals(changes: DataFrame) -> DataFrame:
     """One validity interval per message: from its ``changed_at`` to the next
     message's (same siret, ordered by ``changed_at`` then ``change_id``);

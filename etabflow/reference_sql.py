@@ -678,3 +678,11 @@ FROM m JOIN establishments e ON e.siret = m.siret
 WHERE {_lenient_date("e.dateCreationEtablissement")} IS NOT NULL
 GROUP BY 1, 2
 """
+
+ZONE_CHANGE_SUMMARY = f"""
+WITH m AS ({_ZONE_MEMBERS})
+SELECT m.qpv_code, f.change_kind, count(DISTINCT f.change_id) AS messages,
+       count(DISTINCT f.siret) AS sites
+FROM {_FEED} f JOIN m ON m.siret = f.siret
+GROUP BY 1, 2
+"""

@@ -65,6 +65,7 @@ CASES = {
     "change_feed_dedup": (jobs.change_feed_dedup, sql.CHANGE_FEED_DEDUP),
     "daily_change_counts": (jobs.daily_change_counts, sql.DAILY_CHANGE_COUNTS),
     "monthly_change_summary": (jobs.monthly_change_summary, sql.MONTHLY_CHANGE_SUMMARY),
+    "zone_change_summary": (jobs.zone_change_summary, sql.ZONE_CHANGE_SUMMARY),
     "establishment_history_intervals": (jobs.establishment_history_intervals, sql.ESTABLISHMENT_HISTORY_INTERVALS),
     "establishment_state_as_of": (jobs.establishment_state_as_of, sql.ESTABLISHMENT_STATE_AS_OF),
     "establishment_upsert": (jobs.establishment_upsert, sql.ESTABLISHMENT_UPSERT),
