@@ -58,3 +58,22 @@ def test_department_filter_reaches_scans(spark, small_dir):
     assert "StringStartsWith(codePostalEtablissement,78)" in plan
     plan = _plan(jobs.commune_filter(spark, small_dir))
     assert "StringStartsWith(plg_code_commune,78)" in plan
+
+
+def test_register_shuffle_count_without_automatic_broadcast(spark, small_dir):
+    """As on large inputs: legal units (partial then final aggregate) and
+    sites by siren, then sites and geolocations by siret, plus the small label
+    aggregate that is broadcast. Five hash exchanges, no more."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for department in ("78", None):
+            df = jobs.build_published_register(spark, small_dir, department=department)
+            jvm = spark.sparkContext._jvm
+            plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+                df._jdf.queryExecution(), "simple"
+            )
+            assert plan.count("Exchange hashpartitioning") == 5
+            assert plan.count("BroadcastExchange") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
