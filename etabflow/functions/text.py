@@ -7,13 +7,19 @@ batch). The per-value work is a few string operations.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python tasks; shipping them by value
+# lets tasks run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Legal-form words removed once from the end of a normalised name.
 LEGAL_FORM_WORDS = ("SAS", "SARL", "SA", "SCI", "EURL", "SASU", "SNC", "SCOP")
 
