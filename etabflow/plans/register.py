@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
-from etabflow.operators.columns import conform, require_columns, tidy
+from etabflow.operators.columns import conform, pad_missing, require_columns, tidy
 from etabflow.operators.relational import (
     filter_equals,
     filter_prefix,
@@ -199,6 +199,16 @@ def attach_geolocation(sites: DataFrame, geolocations: DataFrame) -> DataFrame:
     return sites.join(geolocations, "siret", "left")
 
 
+# Zone columns of the published register and their types.
+ZONE_COLUMN_TYPES = {
+    "is_qpv": "boolean",
+    "qpv_code": "string",
+    "nom_qpv": "string",
+    "qpv_qualite": "string",
+    "geocodage_qualite": "string",
+}
+
+
 def add_zone_columns(
     df: DataFrame, labels: DataFrame | None, has_zone_code: bool
 ) -> DataFrame:
@@ -207,13 +217,7 @@ def add_zone_columns(
     Without a zone-code column all five are typed nulls, keeping the schema.
     """
     if not has_zone_code:
-        return df.withColumns({
-            "is_qpv": F.lit(None).cast("boolean"),
-            "qpv_code": F.lit(None).cast("string"),
-            "nom_qpv": F.lit(None).cast("string"),
-            "qpv_qualite": F.lit(None).cast("string"),
-            "geocodage_qualite": F.lit(None).cast("string"),
-        })
+        return pad_missing(df, ZONE_COLUMN_TYPES)
     zoned = df.withColumns({
         "is_qpv": fx.has_zone_code("PLG_QP24"),
         "qpv_code": F.col("PLG_QP24"),
