@@ -196,3 +196,15 @@ def test_activity_imputation_rules(spark):
     )
     got = {r["siret"]: (r["predicted_code"], r["method"]) for r in ml.activity_code_imputation(etab).collect()}
     assert got == {"4": ("10.1", "legal_unit"), "5": ("20.2", "commune"), "6": ("10.1", "register")}
+
+
+def test_nearest_zone_matches_reference_within_tolerance(spark, small_dir):
+    from etabflow import reference_sql as sql
+    from tests.conftest import duck_for
+
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.nearest_zone_distance(spark, small_dir).collect()}
+    want = {(r[0], r[1], r[2]): (r[3], r[4]) for r in duck_for(small_dir).execute(sql.NEAREST_ZONE_DISTANCE).fetchall()}
+    assert set(got) == set(want)
+    for k, (code, dist) in want.items():
+        assert got[k][0] == code
+        assert math.isclose(got[k][1], dist, rel_tol=1e-9, abs_tol=1e-6)
