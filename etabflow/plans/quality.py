@@ -14,8 +14,10 @@ from etabflow import functions as fx
 
 
 def orphan_establishments(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
+    # Distinct keys first: repeated legal units collapse before the shuffle,
+    # and the anti join reuses that partitioning.
     return establishments.select("siret", "siren").join(
-        legal_units.select("siren"), "siren", "left_anti"
+        legal_units.select("siren").distinct(), "siren", "left_anti"
     ).select("siret", "siren")
 
 
@@ -27,9 +29,11 @@ def orphan_geolocations(geolocations: DataFrame, establishments: DataFrame) -> D
 
 
 def missing_geolocations(establishments: DataFrame, geolocations: DataFrame) -> DataFrame:
+    # Distinct sirets first, so copies of a geolocation row never reach the
+    # anti join's (unsplittable) right side.
     return establishments.select(
         "siret", "codePostalEtablissement", "etatAdministratifEtablissement"
-    ).join(geolocations.select("siret"), "siret", "left_anti")
+    ).join(geolocations.select("siret").distinct(), "siret", "left_anti")
 
 
 def duplicate_geolocation_report(geolocations: DataFrame) -> DataFrame:
