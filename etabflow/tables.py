@@ -2,11 +2,18 @@
 
 A data set is a folder holding one Parquet file (or folder) per table, named
 ``<table>.parquet``. Callers pass the folder; nothing here names a location.
+
+Reading Parquet without a schema runs a small Spark job to read a footer.
+Jobs read the same tables again and again, so the inferred schema is kept per
+path for the life of the Spark application, together with a fingerprint of
+the path's contents (total bytes, file and folder counts, modification time):
+a change to the files leads to a fresh inference.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LEGAL_UNITS = "legal_units"
 ESTABLISHMENTS = "establishments"
@@ -16,11 +23,40 @@ ZONE_FEATURES = "zone_features"
 ZONE_LABEL_FILES = "zone_label_files"
 ESTABLISHMENT_CHANGES = "establishment_changes"
 
+_SCHEMAS: dict[tuple[str, str], tuple[tuple, StructType]] = {}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return ()
+    summary = fs.getContentSummary(hpath)
+    return (
+        summary.getLength(),
+        summary.getFileCount(),
+        summary.getDirectoryCount(),
+        fs.getFileStatus(hpath).getModificationTime(),
+    )
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Lazy Parquet scan; the schema is inferred once per unchanged path."""
+    key = (spark.sparkContext.applicationId, path)
+    mark = _fingerprint(spark, path)
+    known = _SCHEMAS.get(key)
+    if known is not None and known[0] == mark and mark:
+        return spark.read.schema(known[1]).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[key] = (mark, df.schema)
+    return df
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lazy Parquet scan of one table of the data set."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return read_parquet(spark, table_path(base_dir, name))
