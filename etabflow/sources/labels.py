@@ -104,13 +104,14 @@ def _header_width(lines: DataFrame) -> int:
     return int(row["w"] or 1)
 
 
-def label_header_resolution(lines: DataFrame) -> DataFrame:
+def label_header_resolution(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Per file: the headers serving as code and label, and whether usable.
 
     ``lines`` holds raw lines ``(file_name, line_no, line)``; line 1 is the
-    header, a leading byte-order mark not part of it.
+    header, a leading byte-order mark not part of it. ``width`` bounds the
+    number of header fields (computed when not given).
     """
-    width = _header_width(lines)
+    width = width or _header_width(lines)
     headers = (
         lines.where(F.col("line_no") == 1)
         .select("file_name", F.regexp_replace("line", "^" + _BOM, "").alias("header"))
@@ -146,7 +147,7 @@ def labels_from_lines(lines: DataFrame) -> DataFrame:
     """One ``(file_name, qpv_code, nom_qpv)`` per file and distinct non-null
     code, with the smallest non-null label; unusable files give no rows."""
     width = _header_width(lines)
-    resolution = label_header_resolution(lines).where("usable").select(
+    resolution = label_header_resolution(lines, width).where("usable").select(
         "file_name", "code_pos", "label_pos"
     )
     data = lines.where(F.col("line_no") > 1).join(
