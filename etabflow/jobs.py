@@ -391,6 +391,12 @@ def zone_creations_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.zone_creations_by_month(_etab(spark, base_dir), _geo(spark, base_dir))
 
 
+def zone_closure_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per priority zone and closure month: closures, sites active at the
+    start of the month, and the closure rate."""
+    return rep.zone_closure_rate_by_month(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
 def creations_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Establishment creations per department and creation year."""
     return rep.creations_by_year(_etab(spark, base_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
@@ -278,3 +278,58 @@ def zone_creations_by_month(establishments: DataFrame, geolocations: DataFrame)
     ).where(F.col("month").isNotNull())
     members = zone_memberships(geolocations).join(created, "siret", "inner")
     return members.groupBy("qpv_code", "month").agg(F.count(F.lit(1)).alias("created_sites"))
+
+
+def zone_closure_rate_by_month(establishments: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """Per priority zone and month with at least one closure: closures, sites
+    active at the start of that month, and their ratio.
+
+    Closures follow the closure-date rule (state exactly 'F', parsable period
+    start). A site is active at the start of month m when it was created
+    before m (parsable creation date) and not closed before m. That count is
+    ``created before m`` minus ``created and closed before m``, both running
+    sums over monthly buckets per zone, so no site is compared with months.
+    """
+    created = fx.lenient_date("dateCreationEtablissement")
+    closed = fx.closure_date("etatAdministratifEtablissement", "dateDebut")
+    sites = establishments.select(
+        "siret",
+        F.trunc(created, "month").alias("created_month"),
+        F.trunc(closed, "month").alias("closed_month"),
+        # Month from which a created and closed site no longer counts as open
+        # (both dates needed: greatest() would skip a null closure).
+        F.when(
+            created.isNotNull() & closed.isNotNull(),
+            F.trunc(F.greatest(created, closed), "month"),
+        ).alias("gone_month"),
+    )
+    members = zone_memberships(geolocations).join(sites, "siret", "inner")
+    opened = members.where(F.col("created_month").isNotNull()).groupBy(
+        "qpv_code", F.col("created_month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("opened"))
+    gone = members.where(F.col("gone_month").isNotNull()).groupBy(
+        "qpv_code", F.col("gone_month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("gone"))
+    closures = members.where(F.col("closed_month").isNotNull()).groupBy(
+        "qpv_code", F.col("closed_month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("closures"))
+    # Running sums over the (few) monthly buckets of each zone.
+    events = (
+        opened.join(gone, ["qpv_code", "month"], "full_outer")
+        .join(closures, ["qpv_code", "month"], "full_outer")
+        .fillna({"opened": 0, "gone": 0, "closures": 0})
+    )
+    before = Window.partitionBy("qpv_code").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    active = F.coalesce(F.sum(F.col("opened") - F.col("gone")).over(before), F.lit(0))
+    out = events.withColumn("active_at_start", active.cast("bigint")).where(F.col("closures") > 0)
+    return out.select(
+        "qpv_code",
+        "month",
+        F.col("closures").cast("bigint").alias("closures"),
+        "active_at_start",
+        F.when(F.col("active_at_start") > 0, F.col("closures") / F.col("active_at_start")).alias(
+            "closure_rate"
+        ),
+    )

@@ -686,3 +686,27 @@ SELECT m.qpv_code, f.change_kind, count(DISTINCT f.change_id) AS messages,
 FROM {_FEED} f JOIN m ON m.siret = f.siret
 GROUP BY 1, 2
 """
+
+ZONE_CLOSURE_RATE_BY_MONTH = f"""
+WITH m AS ({_ZONE_MEMBERS}),
+s AS (
+  SELECT siret, {_lenient_date("dateCreationEtablissement")} AS c,
+         CASE WHEN etatAdministratifEtablissement = 'F' THEN {_lenient_date("dateDebut")} END AS f
+  FROM establishments
+),
+j AS (SELECT m.qpv_code, s.c, s.f FROM m JOIN s ON s.siret = m.siret),
+cl AS (
+  SELECT qpv_code, CAST(date_trunc('month', f) AS DATE) AS month, count(*) AS closures
+  FROM j WHERE f IS NOT NULL GROUP BY 1, 2
+),
+a AS (
+  SELECT cl.qpv_code, cl.month, cl.closures,
+         (SELECT count(*) FROM j
+          WHERE j.qpv_code = cl.qpv_code AND j.c < cl.month
+            AND NOT (j.f IS NOT NULL AND j.f < cl.month)) AS active_at_start
+  FROM cl
+)
+SELECT qpv_code, month, closures, active_at_start,
+       CASE WHEN active_at_start > 0 THEN closures / active_at_start END AS closure_rate
+FROM a
+"""

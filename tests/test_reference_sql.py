@@ -42,6 +42,7 @@ CASES = {
     "department_zone_ranking": (jobs.department_zone_ranking, sql.DEPARTMENT_ZONE_RANKING),
     "creations_by_year": (jobs.creations_by_year, sql.CREATIONS_BY_YEAR),
     "zone_creations_by_month": (jobs.zone_creations_by_month, sql.ZONE_CREATIONS_BY_MONTH),
+    "zone_closure_rate_by_month": (jobs.zone_closure_rate_by_month, sql.ZONE_CLOSURE_RATE_BY_MONTH),
     "closures_by_month": (jobs.closures_by_month, sql.CLOSURES_BY_MONTH),
     "survival_cohorts": (jobs.survival_cohorts, sql.SURVIVAL_COHORTS),
     "age_band_distribution": (jobs.age_band_distribution, sql.AGE_BAND_DISTRIBUTION),
