@@ -206,3 +206,21 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     rows = sorted(tuple(r) for r in st._read_batches(spark, sink, "siret string, n int").collect())
     assert rows == [("s1", 1), ("s2", 2)]
     assert len(st.committed_attempts(spark, sink)) == 2
+
+
+def test_resumable_export_after_stop_between_rename_and_marker(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    etab, ul, geo, labels = jobs.register_inputs(spark, base)
+    df = reg.department_register(etab, ul, geo, labels, as_of=jobs.REFERENCE_DATE)
+    path = str(tmp_path / "export")
+    ex.resumable_department_export(df, path)
+    # Remove one marker (a file of this test) as if the run had stopped
+    # right after publishing that department.
+    marker = os.path.join(path, ex.DONE_DIR, "78")
+    os.remove(marker)
+    crc = os.path.join(path, ex.DONE_DIR, ".78.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    assert ex.resumable_department_export(df, path) == ["78"]
+    schema = "departement string, " + reg.PUBLISHED_SCHEMA
+    assert spark_rows(ex.read_department_export(spark, path, schema)) == spark_rows(df)
