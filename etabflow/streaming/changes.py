@@ -105,15 +105,23 @@ def run_to_end(
     checkpoint: str,
     writer: Callable[[DataFrame, int], None],
     output_mode: str = "update",
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Process everything available now, then stop (restartable)."""
-    q = (
+    """Run a streaming query with its checkpoint.
+
+    By default everything available now is processed and the call returns
+    when done (restartable: a rerun continues from the checkpoint). With
+    ``every`` (such as ``"1 minute"``) the query keeps running on that
+    processing-time trigger and is returned at once.
+    """
+    writer_stream = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(writer)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every:
+        return writer_stream.trigger(processingTime=every).start()
+    q = writer_stream.trigger(availableNow=True).start()
     q.awaitTermination()
     return q
 
@@ -144,8 +152,10 @@ _STATE_SCHEMA = (
 )
 
 
-def run_site_state(feed: DataFrame, checkpoint: str, sink: str) -> StreamingQuery:
-    return run_to_end(site_state_updates(feed), checkpoint, _batch_writer(sink))
+def run_site_state(
+    feed: DataFrame, checkpoint: str, sink: str, every: str | None = None
+) -> StreamingQuery:
+    return run_to_end(site_state_updates(feed), checkpoint, _batch_writer(sink), every=every)
 
 
 def read_site_state(spark: SparkSession, sink: str) -> DataFrame:
@@ -186,8 +196,10 @@ _COUNTS_SCHEMA = (
 )
 
 
-def run_windowed_counts(feed: DataFrame, checkpoint: str, sink: str) -> StreamingQuery:
-    return run_to_end(windowed_counts(feed), checkpoint, _batch_writer(sink))
+def run_windowed_counts(
+    feed: DataFrame, checkpoint: str, sink: str, every: str | None = None
+) -> StreamingQuery:
+    return run_to_end(windowed_counts(feed), checkpoint, _batch_writer(sink), every=every)
 
 
 def read_windowed_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -231,9 +243,11 @@ def late_message_router(sink: str) -> Callable[[DataFrame, int], None]:
     return route
 
 
-def run_late_quarantine(feed: DataFrame, checkpoint: str, sink: str) -> StreamingQuery:
+def run_late_quarantine(
+    feed: DataFrame, checkpoint: str, sink: str, every: str | None = None
+) -> StreamingQuery:
     dedup = feed.withWatermark("received_at", "1 day").dropDuplicates(["change_id", "received_at"])
-    return run_to_end(dedup, checkpoint, late_message_router(sink), output_mode="append")
+    return run_to_end(dedup, checkpoint, late_message_router(sink), output_mode="append", every=every)
 
 
 def read_on_time(spark: SparkSession, sink: str) -> DataFrame:
@@ -272,8 +286,12 @@ def closure_alerts(feed: DataFrame, zone_sites: DataFrame) -> DataFrame:
     )
 
 
-def run_closure_alerts(feed: DataFrame, zone_sites: DataFrame, checkpoint: str, sink: str):
-    return run_to_end(closure_alerts(feed, zone_sites), checkpoint, _batch_writer(sink), "append")
+def run_closure_alerts(
+    feed: DataFrame, zone_sites: DataFrame, checkpoint: str, sink: str, every: str | None = None
+) -> StreamingQuery:
+    return run_to_end(
+        closure_alerts(feed, zone_sites), checkpoint, _batch_writer(sink), "append", every=every
+    )
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
@@ -351,9 +369,11 @@ def active_count_updater(stock: DataFrame, sink: str) -> Callable[[DataFrame, in
 
 
 def run_active_counts(
-    feed: DataFrame, stock: DataFrame, checkpoint: str, sink: str
+    feed: DataFrame, stock: DataFrame, checkpoint: str, sink: str, every: str | None = None
 ) -> StreamingQuery:
-    return run_to_end(site_state_updates(feed), checkpoint, active_count_updater(stock, sink))
+    return run_to_end(
+        site_state_updates(feed), checkpoint, active_count_updater(stock, sink), every=every
+    )
 
 
 def read_active_counts(spark: SparkSession, stock: DataFrame, sink: str) -> DataFrame:

@@ -224,3 +224,19 @@ def test_resumable_export_after_stop_between_rename_and_marker(spark, data_root,
     assert ex.resumable_department_export(df, path) == ["78"]
     schema = "departement string, " + reg.PUBLISHED_SCHEMA
     assert spark_rows(ex.read_department_export(spark, path, schema)) == spark_rows(df)
+
+
+def test_continuous_trigger_then_stop(spark, feed_parts, tmp_path):
+    base, feed, paths = feed_parts
+    src, ck, sink = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "sink")
+    _stage(paths, 6, src)
+    q = st.run_site_state(st.read_feed(spark, src), ck, sink, every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = st.read_site_state(spark, sink)
+    want = chg.latest_per_site(
+        feed, ["change_kind", "etatAdministratifEtablissement", "codePostalEtablissement", "dateDebut"]
+    ).select(*got.columns)
+    assert spark_rows(got) == spark_rows(want)
