@@ -555,6 +555,31 @@ def establishment_history_intervals(spark: SparkSession, base_dir: str) -> DataF
     return chg.history_intervals(_changes(spark, base_dir))
 
 
+HISTORY_EXPORT_SCHEMA = (
+    "valid_month string, siret string, change_id bigint, valid_from timestamp, "
+    "valid_to timestamp, is_current boolean, etatAdministratifEtablissement string, "
+    "codePostalEtablissement string"
+)
+
+
+def establishment_history_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals written as a history table partitioned by the UTC
+    month ('yyyy-MM') of their start; returns the table read back."""
+    intervals = chg.history_intervals(_changes(spark, base_dir))
+    table = intervals.withColumn(
+        "valid_month", F.date_format(fx.utc_day("valid_from"), "yyyy-MM")
+    )
+    path = new_work_path(spark, "history")
+    (
+        table.hint("rebalance", "valid_month")
+        .write.option("compression", "snappy")
+        .partitionBy("valid_month")
+        .parquet(path)
+    )
+    back = spark.read.schema(HISTORY_EXPORT_SCHEMA).option("basePath", path).parquet(path)
+    return back.select(*[c.split()[0] for c in HISTORY_EXPORT_SCHEMA.split(", ")])
+
+
 def establishment_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every site's state as valid at a past instant, from stock and feed."""
     return chg.state_as_of(_etab(spark, base_dir), _changes(spark, base_dir), STATE_AS_OF_INSTANT)

@@ -710,3 +710,8 @@ SELECT qpv_code, month, closures, active_at_start,
        CASE WHEN active_at_start > 0 THEN closures / active_at_start END AS closure_rate
 FROM a
 """
+
+ESTABLISHMENT_HISTORY_EXPORT = f"""
+SELECT strftime(CAST(valid_from AS DATE), '%Y-%m') AS valid_month, *
+FROM ({ESTABLISHMENT_HISTORY_INTERVALS})
+"""

@@ -68,6 +68,7 @@ CASES = {
     "monthly_change_summary": (jobs.monthly_change_summary, sql.MONTHLY_CHANGE_SUMMARY),
     "zone_change_summary": (jobs.zone_change_summary, sql.ZONE_CHANGE_SUMMARY),
     "establishment_history_intervals": (jobs.establishment_history_intervals, sql.ESTABLISHMENT_HISTORY_INTERVALS),
+    "establishment_history_export": (jobs.establishment_history_export, sql.ESTABLISHMENT_HISTORY_EXPORT),
     "establishment_state_as_of": (jobs.establishment_state_as_of, sql.ESTABLISHMENT_STATE_AS_OF),
     "establishment_upsert": (jobs.establishment_upsert, sql.ESTABLISHMENT_UPSERT),
 }
