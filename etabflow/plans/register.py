@@ -30,7 +30,6 @@ from etabflow.operators.relational import (
     filter_equals,
     filter_prefix,
     label_or_code,
-    smallest_per_key,
 )
 
 # The published columns, in order.
@@ -140,7 +139,15 @@ def legal_unit_names(legal_units: DataFrame) -> DataFrame:
             "denominationUniteLegale", "nomUniteLegale", "prenomUsuelUniteLegale"
         ).alias("raison_sociale"),
     )
-    return smallest_per_key(named, "siren", "raison_sociale")
+    # Grouping also by the key's length (which changes nothing, the length
+    # follows from the key) keeps the aggregate from being hash-partitioned on
+    # siren alone. The join then shuffles the small deduplicated table by
+    # siren itself, and only with that exchange right under the join can
+    # adaptive execution split a legal unit owning a large share of all sites.
+    deduped = named.groupBy("siren", F.length("siren").alias("_siren_length")).agg(
+        F.min("raison_sociale").alias("raison_sociale")
+    )
+    return deduped.select("siren", "raison_sociale")
 
 
 def establishment_fields(establishments: DataFrame, department: str | None) -> DataFrame:
@@ -188,8 +195,13 @@ def counted_geolocations(
 
 def attach_legal_units(sites: DataFrame, names: DataFrame) -> DataFrame:
     """Left join of sites to one name per legal unit; a site whose legal unit
-    is missing keeps a null name. The name table is keyed by ``siren`` after
-    its aggregation, so the join reuses that partitioning."""
+    is missing keeps a null name.
+
+    The name table (one small row per legal unit, see
+    :func:`legal_unit_names`) reaches the join through its own exchange on
+    ``siren``, so adaptive execution can split a legal unit owning a large
+    share of all sites.
+    """
     return sites.join(names, "siren", "left")
 
 

@@ -61,9 +61,11 @@ def test_department_filter_reaches_scans(spark, small_dir):
 
 
 def test_register_shuffle_count_without_automatic_broadcast(spark, small_dir):
-    """As on large inputs: legal units (partial then final aggregate) and
-    sites by siren, then sites and geolocations by siret, plus the small label
-    aggregate that is broadcast. Five hash exchanges, no more."""
+    """As on large inputs: legal units aggregated (partial then final), the
+    deduplicated names and the sites by siren (the names get their own
+    exchange so a hot legal unit can be split), then sites and geolocations
+    by siret, plus the small label aggregate that is broadcast. Six hash
+    exchanges, no more."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -73,7 +75,7 @@ def test_register_shuffle_count_without_automatic_broadcast(spark, small_dir):
             plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
                 df._jdf.queryExecution(), "simple"
             )
-            assert plan.count("Exchange hashpartitioning") == 5
+            assert plan.count("Exchange hashpartitioning") == 6
             assert plan.count("BroadcastExchange") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
