@@ -7,8 +7,9 @@ published columns. Both build one lazy Catalyst plan:
 * the department filter on ``codePostalEtablissement`` and the projection
   and commune filters on geolocations reach the Parquet scans;
 * legal units are reduced to one name per ``siren`` with a partial ``min``
-  aggregate before the shuffle, and joined on the same key, so the join
-  reuses the aggregate's partitioning;
+  aggregate before the shuffle; the small deduplicated table is shuffled
+  again for the join, which lets adaptive execution split a legal unit that
+  owns a large share of all sites;
 * the zone-label table (one row per zone, a fixed-size reference) is
   broadcast after its size is checked.
 
