@@ -28,3 +28,16 @@ def test_publish_with_label_file(spark, small_dir, tmp_path, capsys):
     assert "sourcing_FRANCE_" in parquet
     rows = spark.read.parquet(parquet).where("qpv_code = 'HZ'").select("nom_qpv").distinct().collect()
     assert [r[0] for r in rows] == ["Hors zone"]
+
+
+def test_all_projections_counts_overseas_geolocations(spark, small_dir, tmp_path, capsys):
+    out = str(tmp_path / "out3")
+    assert main(["publish", "--input", small_dir, "--output", out, "--as-of", "2026-01-01",
+                 "--all-projections"]) == 0
+    everywhere = spark.read.parquet(capsys.readouterr().out.split()[-2])
+    out = str(tmp_path / "out4")
+    assert main(["publish", "--input", small_dir, "--output", out, "--as-of", "2026-01-01"]) == 0
+    mainland = spark.read.parquet(capsys.readouterr().out.split()[-2])
+    with_zone = lambda df: df.where("qpv_code IS NOT NULL").count()
+    assert everywhere.count() >= mainland.count()
+    assert with_zone(everywhere) > with_zone(mainland)
