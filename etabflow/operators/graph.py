@@ -1,12 +1,11 @@
-"""Connected components of a bipartite graph, by iterated minimum labels.
-
-Nodes (for example legal units) are linked through shared values (for
-example addresses). Each round gives every shared value the smallest label
-of its nodes, then every node the smallest label of its values; labels only
-decrease, and the loop stops when no label changes, so the result is exact.
-Every round is a pair of partial aggregates; the label table is
-checkpointed to the session's shared checkpoint folder each round, which
-cuts the lineage so a lost executor recomputes at most one round.
+"""Connected components, in a number of rounds that grows with the logarithm
+of the longest chain.
+
+Each round makes two passes over the links. The first moves every node's
+larger neighbours to the smallest node around it, the second does the same
+with its smaller ones; the links turn into stars around the smallest node of
+each component. Links are checkpointed to the session's shared folder every
+round, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -14,35 +13,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from etabflow.operators.relational import aggregate_for_join
 from etabflow.session import shared_dir
 
-# Safety stop: the loop raises rather than return unfinished components.
-MAX_ROUNDS = 200
+
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """One round over ``links`` (``a`` > ``b``)."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = aggregate_for_join(both, ["a"], F.min("b").alias("m"))
+    moved = (
+        both.join(nearest, "a")
+        .where(F.col("b") > F.col("a"))
+        .select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
+        .distinct()
+    )
+    nearest = aggregate_for_join(moved, ["a"], F.min("b").alias("m"))
+    rest = moved.join(nearest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return rest.unionByName(nearest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the links, whose two columns
+    hold nodes; the component is named by its smallest node.
+
+    Links with a null end and links of a node to itself count for nothing.
+    """
+    shared_dir(links.sparkSession)
+    a, b = (links[f"`{c}`"] for c in links.columns)
+    links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        # The same links as a round before: every node points to its smallest.
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state or not now[0]:
+            break
+        state, links = now, _towards_smallest(links).checkpoint()
+    centres = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
 
 
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
-    """``(node, component)`` for every node of ``edges``; the component is
-    the smallest node of its connected component."""
-    shared_dir(edges.sparkSession)
-    links = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.groupBy(node).agg(F.min(node).alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel"))
-        new = (
-            links.join(via_label, via)
-            .groupBy(node)
-            .agg(F.min("vlabel").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), node)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels.select(node, F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    """Components of nodes (for example legal units) that share values (for
+    example addresses): ``(node, component)`` for every node of ``edges``, the
+    component being its smallest node.
+
+    Linking each node to the smallest one with the same value connects all of
+    them, with one link per row however many nodes share a value.
+    """
+    rows = edges.select(F.col(node).alias("node"), F.col(via).alias("via")).where("node is not null and via is not null")
+    rows = rows.distinct().checkpoint()
+    first = aggregate_for_join(rows, ["via"], F.min("node").alias("first"))
+    linked = link_components(rows.join(first, "via").select("node", "first"))
+    return (
+        rows.select("node")
+        .distinct()
+        .join(linked, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
+    )

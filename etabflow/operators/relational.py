@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup table broadcast to every task, by the optimizer's size
@@ -43,6 +43,19 @@ def smallest_per_key(
     return df.groupBy(*keys).agg(F.min(value).alias(value))
 
 
+def aggregate_for_join(df: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """``df.groupBy(keys).agg(values)``, for a join back on ``keys``.
+
+    A join reuses the partitioning of an aggregate on its own keys, and then
+    adaptive execution can't split a key that holds a large share of the other
+    side. Grouping by the keys and their hash gives the same groups but makes
+    the join shuffle the (small) result itself, which leaves both sides free to
+    be split.
+    """
+    grouped = df.groupBy(*keys, F.hash(*keys).alias("_key_hash"))
+    return grouped.agg(*values).drop("_key_hash")
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (from file sizes and column
     statistics, never below the real size for file scans); no job runs."""
