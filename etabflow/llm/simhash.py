@@ -22,8 +22,10 @@ from etabflow.llm.rows import row_hash, settled
 from etabflow.llm.words import blocks
 from etabflow.operators.graph import link_components
 
-#: Fingerprints that a shard holds on average, at most.
-SHARD_FINGERPRINTS = 32
+#: Blocks into which a fingerprint is cut. With 6 blocks and 4 differing bits it
+#: belongs to 15 shards of 21 bits, which stay small up to some hundred million
+#: fingerprints; each block more makes shards smaller and their number larger.
+BLOCKS = 6
 _HASH_SEED = 42
 
 
@@ -106,26 +108,18 @@ def _links(shard: list[int], radius: int) -> Iterator[tuple[int, int]]:
         tree.add(value)
 
 
-def _shard_keys(value: Column, blocks_: int, radius: int) -> Column:
+def _shard_keys(value: Column, cut_into: int, radius: int) -> Column:
     """The fingerprint's shards: it is cut into blocks, of which ``radius`` may
     differ, so two near fingerprints agree on some choice of the others."""
-    edges = [64 * i // blocks_ for i in range(blocks_ + 1)]
+    edges = [64 * i // cut_into for i in range(cut_into + 1)]
     keys = []
-    for choice in combinations(range(blocks_), blocks_ - radius):
+    for choice in combinations(range(cut_into), cut_into - radius):
         mask = sum(((1 << (edges[b + 1] - edges[b])) - 1) << edges[b] for b in choice)
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.struct(F.lit(len(keys)).alias("choice"), value.bitwiseAND(F.lit(signed)).alias("bits")))
     return F.array(*keys)
 
 
-def _blocks_for(count: int, radius: int) -> int:
-    """Blocks to cut fingerprints into so that shards stay small on average."""
-    number = radius + 1
-    while count >> (64 * (number - radius) // number) > SHARD_FINGERPRINTS and number < radius + 5:
-        number += 1
-    return number
-
-
 def near_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints within
     ``radius`` bits of one another, directly or through others."""
@@ -146,7 +140,7 @@ def near_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             yield pa.record_batch({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
             found = []
 
-    keys = _shard_keys(F.col("fingerprint"), _blocks_for(prints.count(), radius), radius)
+    keys = _shard_keys(F.col("fingerprint"), max(BLOCKS, radius + 1), radius)
     sharded = prints.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.choice", "key.bits")
     return sharded.repartition("choice", "bits").sortWithinPartitions("choice", "bits", "fingerprint").mapInArrow(run, "a long, b long")
 
