@@ -1,6 +1,6 @@
 """Classify text quality without labels.
 
-Simple labellers look at one measure each and vote good, bad or nothing. They
+Simple labellers look for one fault or merit each and vote or keep silent. They
 overlap, and none is always right. Expectation-maximisation estimates how often
 each one is, from how they agree over all documents; this gives every document
 a probability of being good. Those probabilities train a linear scorer on
@@ -18,45 +18,52 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from etabflow.llm import quality_rules
 from etabflow.llm.ngrams import bag, ngrams
-from etabflow.llm.quality_rules import MEASURES, text_counts
 from etabflow.llm.rows import settled
 from etabflow.llm.words import blocks
 
-#: Each labeller votes bad where the first condition holds, else good where the
-#: second does, else not at all.
-LABELLERS = {
-    "symbols": ("n_symbols > 0.03 * word_chars", "n_symbols < 0.005 * word_chars"),
-    "repeats": ("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.05 * n_words"),
-    "lines": ("n_dup_lines >= 3", "n_dup_lines = 0"),
-    "length": ("n_words < 10", "n_words >= 30"),
-    "long_words": ("word_chars > 12 * n_words", "word_chars between 2 * n_words and 9 * n_words"),
+#: What each labeller calls bad; it is silent otherwise.
+FAULTS = {
+    "symbols": "n_symbols > 0.03 * word_chars",
+    "repeats": "n_repeat_words > 0.3 * n_words",
+    "lines": "n_dup_lines >= 5 and n_dup_lines > 0.02 * n_words",
+    "capitals": "n_capitals > 0.3 * word_chars",
+    "long_words": "word_chars > 12 * n_words",
 }
+#: What two more labellers call good: one looks at words, one at layout.
+MERITS = {
+    "plain_words": "n_symbols < 0.01 * word_chars and n_capitals < 0.25 * word_chars",
+    "fresh_lines": "n_repeat_words <= 0.2 * n_words and n_dup_lines < 3",
+}
+#: What the scorer sees beside the n-grams.
+MEASURES = [measure for measure, _ in quality_rules.MEASURES.values()] + ["n_capitals / greatest(word_chars, 1)"]
 LENGTHS, BITS = (1, 2, 3), 14
 #: Documents that the scorer learns from, at most.
 TRAINING_ROWS = 6_000
-EPOCHS, RATE = 300, 0.3
+EPOCHS, RATE = 300, 3.0
 
 
 def _votes() -> Column:
-    return F.array(*[F.when(F.expr(bad), 0).when(F.expr(good), 1).otherwise(-1) for bad, good in LABELLERS.values()])
+    """Each labeller's vote: 1 good, 0 bad, -1 none."""
+    faults = [F.when(F.expr(bad), 0).otherwise(-1) for bad in FAULTS.values()]
+    return F.array(*faults, *[F.when(F.expr(good), 1).otherwise(-1) for good in MERITS.values()])
 
 
-def posterior_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The probability that documents with each vote pattern are good.
 
-    ``votes`` has a row per pattern (1 good, 0 bad, -1 none), ``counts`` its
-    documents. Starts from the belief that labellers are mostly right."""
-    kinds = np.stack([votes == 0, votes == 1, votes == -1], axis=2).astype(float)
-    good = np.clip((kinds[:, :, 1].sum(axis=1) + 1) / (kinds[:, :, :2].sum(axis=(1, 2)) + 2), 0.05, 0.95)
-    good[kinds[:, :, 0].any(axis=1)] *= 0.5
+    ``votes`` has a row per pattern and ``counts`` its documents. Each labeller
+    speaks up at one rate on good and at another on bad documents; how far the
+    rates differ is its accuracy. Starts from the belief that a document with a
+    fault is bad."""
+    speaks = votes >= 0
+    good = np.where((votes == 0).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
-        belief = np.stack([1 - good, good], axis=1) * counts[:, None]
-        # How each labeller votes on bad and on good documents.
-        rates = np.einsum("pc,plk->clk", belief, kinds) + 0.01 * counts.sum() / len(LABELLERS) ** 2
-        rates /= rates.sum(axis=2, keepdims=True)
-        prior = (belief.sum(axis=0) + 1) / (counts.sum() + 2)
-        odds = np.log(prior) + np.einsum("plk,clk->pc", kinds, np.log(rates))
+        belief = np.stack([1 - good, good]) * counts
+        total = belief.sum(axis=1, keepdims=True)
+        rates = (belief @ speaks + 0.5) / (total + 1)
+        odds = np.log(total[:, 0] + 1) + speaks @ np.log(rates).T + ~speaks @ np.log(1 - rates).T
         good = 1 / (1 + np.exp(np.clip(odds[:, 0] - odds[:, 1], -50, 50)))
     return good
 
@@ -100,16 +107,18 @@ def classify_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     by the labellers' votes), ``score`` (by the trained scorer) and ``kept``
     (a score of 0.5 or more). Vote patterns are counted over all documents;
     the scorer learns from TRAINING_ROWS of them, drawn by a hash of their id
-    and content. Null and empty texts have no words, which the labellers call
-    bad. Repeated rows score alike. An empty table gives an empty result.
+    and content. The labellers are silent on null and empty texts. Repeated rows score alike. An empty table gives an empty result.
     """
-    columns = [F.expr(measure).alias(name) for name, (measure, _) in MEASURES.items()]
+
+    def measured(rows: DataFrame) -> DataFrame:
+        counts = quality_rules.text_counts(rows, keep=("doc_id", "text")).select("*", "row.*")
+        counts = counts.withColumn("n_capitals", F.coalesce(F.regexp_count("text", F.lit("[A-Z]")), F.lit(0)))
+        return counts.select("doc_id", "text", _votes().alias("votes"), F.array(*map(F.expr, MEASURES)).alias("measures"))
+
     rows = docs.select("doc_id", F.col(f"`{text}`").alias("text"))
-    counted = text_counts(rows, keep=("doc_id", "text")).select(
-        "row.doc_id", "row.text", _votes().alias("votes"), F.array(*columns).alias("measures")
-    )
+    counted = measured(rows)
     patterns = settled(counted.groupBy("votes").agg(F.count(F.lit(1)).alias("n"))).collect()
-    votes = np.array([p.votes for p in patterns], int).reshape(-1, len(LABELLERS))
+    votes = np.array([p.votes for p in patterns], int).reshape(-1, len(FAULTS) + len(MERITS))
     good = posterior_labels(votes, np.array([p.n for p in patterns], float))
     labels = {tuple(v): float(g) for v, g in zip(votes.tolist(), good)}
 
@@ -127,8 +136,7 @@ def classify_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
     part = min(1.0, TRAINING_ROWS / max(1, sum(p.n for p in patterns)))
     drawn = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(part * 1_000_000))
-    drawn = text_counts(drawn, keep=("doc_id", "text")).select("row.text", _votes().alias("votes"), F.array(*columns).alias("measures"))
-    sample = drawn.mapInArrow(bags, "votes array<int>, measures array<double>, grams binary, shares binary")
+    sample = measured(drawn).mapInArrow(bags, "votes array<int>, measures array<double>, grams binary, shares binary")
     sample = sample.limit(2 * TRAINING_ROWS).collect()
     scorer = docs.sparkSession.sparkContext.broadcast(
         fit(
