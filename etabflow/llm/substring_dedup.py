@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow.llm import words as W
-from etabflow.llm.rows import row_hash
 
 #: Words in the runs among which a window's anchor is chosen.
 ANCHOR_WORDS = 4
@@ -121,7 +120,7 @@ def _parse(width: int):
             shared[:-1] |= same
             shared[[0, -1]] = True
             rows = batch.filter(pa.array(shared))
-            spans: list[tuple[int, int, int]] = []
+            spans: list[tuple[int, int, int, int]] = []
             for key, doc, row, start, passage in zip(*(rows[c].to_pylist() for c in ("anchor", "doc_id", "row", "start", "windows"))):
                 if key != anchor:
                     anchor, doc_id, block, waiting = key, doc, ReferenceBlock(), [passage]
@@ -130,11 +129,12 @@ def _parse(width: int):
                     for earlier in waiting:
                         block.add(earlier)
                     doc_id, waiting = doc, []
-                spans += [(row, start + at, length + width - 1) for at, length in block.factors(passage)]
+                spans += [(row, start + at, length + width - 1, doc) for at, length in block.factors(passage)]
                 waiting.append(passage)
             yield pa.record_batch(
                 {
-                    "row": pa.array([s[0] for s in spans], pa.int64()),
+                    "doc_id": pa.array([s[3] for s in spans], pa.int64()),
+                    "row": pa.array([s[0] for s in spans], pa.int32()),
                     "start": pa.array([s[1] for s in spans], pa.int32()),
                     "length": pa.array([s[2] for s in spans], pa.int32()),
                 }
@@ -144,15 +144,15 @@ def _parse(width: int):
 
 
 def duplicate_spans(docs: DataFrame, width: int) -> DataFrame:
-    """Stretches of words (``row``, ``start``, ``length``) that a document with
+    """Stretches of words (``doc_id``, ``row``, ``start``, ``length``) that a document with
     a smaller ``doc_id`` holds; ``docs`` has ``row``, ``doc_id`` and ``text``."""
     passages = docs.where("doc_id is not null").mapInArrow(
-        _passages(width), "anchor long, doc_id long, row long, start int, windows binary"
+        _passages(width), "anchor long, doc_id long, row int, start int, windows binary"
     )
     return (
         passages.repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_parse(width), "row long, start int, length int")
+        .mapInArrow(_parse(width), "doc_id long, row int, start int, length int")
     )
 
 
@@ -186,10 +186,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, text: str = "text
     result.
     """
     rows = docs.select("doc_id", F.col(f"`{text}`").alias("text"))
-    rows = rows.withColumn("row", row_hash(rows))
-    spans = duplicate_spans(rows, width).groupBy("row").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    # The short hash tells apart the few rows that may share a doc_id.
+    rows = rows.withColumn("row", F.hash("text"))
+    spans = duplicate_spans(rows, width).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     return (
-        rows.join(spans, "row", "left")
+        rows.join(spans, ["doc_id", "row"], "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
     )
