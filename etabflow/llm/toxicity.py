@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow.llm.ngrams import bag, ngrams
+from etabflow.llm.rows import settled
 from etabflow.llm.words import blocks
 
 #: Lengths of n-grams in bytes, edges included.
@@ -46,26 +47,31 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
+def telling_ngrams(texts_with: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which n-grams are clearly more frequent in one class than in the other.
+
+    ``texts_with`` counts the texts of each class that hold an n-gram, ``texts``
+    all texts of each class. Other n-grams would only help to learn single
+    texts by heart."""
+    texts = np.maximum(texts, 1)[:, None]
+    mean = texts_with.sum(axis=0) / texts.sum()
+    spread = np.sqrt(np.maximum(mean * (1 - mean), 0) * (1 / texts).sum()) + 1e-9
+    return np.abs(texts_with[1] / texts[1] - texts_with[0] / texts[0]) > LEAST_DEVIATIONS * spread
+
+
 def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 1) -> SubwordModel:
-    """Train embeddings and softmax together (Adagrad on mini-batches)."""
+    """Train embeddings and softmax together, in mini-batches. n-grams that no
+    bag holds get no weight."""
     draw = np.random.default_rng(seed)
     vectors = draw.normal(0, 0.1, (1 << BITS, DIMENSIONS)).astype(np.float32)
     softmax = draw.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.log(np.maximum(np.bincount(labels, minlength=2), 1) / max(1, len(labels))).astype(np.float32)
+    held = np.zeros(1 << BITS, bool)
+    for grams, _ in bags:
+        held[grams] = True
+    vectors[~held] = 0
     largest, seen_softmax, seen_bias = 0.0, np.full((DIMENSIONS, 2), 1e-8), np.full(2, 1e-8)
 
-    # n-grams about as frequent in both classes would only help to learn single
-    # texts by heart: their embeddings stay zero.
-    texts_with = np.zeros((2, 1 << BITS))
-    for (grams, _), label in zip(bags, labels):
-        texts_with[label, grams] += 1
-    texts = np.maximum(np.bincount(labels, minlength=2), 1)[:, None]
-    mean = texts_with.sum(axis=0) / texts.sum()
-    spread = np.sqrt(mean * (1 - mean) * (1 / texts).sum()) + 1e-9
-    telling = np.abs(texts_with[1] / texts[1] - texts_with[0] / texts[0]) > LEAST_DEVIATIONS * spread
-    bags = [(grams[telling[grams]], shares[telling[grams]]) for grams, shares in bags]
-    vectors[~telling] = 0
-
     batches = []
     order = draw.permutation(len(bags))
     for at in range(0, len(bags), BATCH):
@@ -107,9 +113,9 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> SubwordMode
     (1 or 0; other values are left out).
 
     Of each class the model sees TRAINING_ROWS documents at most, drawn by a
-    hash of their id, which bounds what the driver holds. Their whole texts
-    are turned into n-gram counts by the tasks. Without labelled documents the
-    model gives every text the same score.
+    hash of their id. Tasks count the n-grams of their whole texts; the driver
+    gets those counts summed up, and then each text's telling n-grams only.
+    Without labelled documents the model gives every text the same score.
     """
     drawn = [
         labels.where(F.col("toxic") == label)
@@ -119,22 +125,40 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> SubwordMode
         .limit(rows)
         for label, rows in TRAINING_ROWS.items()
     ]
-    drawn = drawn[0].unionByName(drawn[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = drawn[0].unionByName(drawn[1]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", F.col(f"`{text}`").alias("text"))
+    sample = settled(texts.join(F.broadcast(drawn), "doc_id").select("toxic", "text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts_with = np.zeros((2, 1 << BITS), np.int64)
+        for block in blocks(batches):
+            for label, part in zip(block["toxic"].to_pylist(), block["text"].to_pylist()):
+                texts_with[label, bag(part, LENGTHS, BITS)[0]] += 1
+        toxic, grams = np.nonzero(texts_with)
+        yield pa.record_batch({"toxic": toxic.astype(np.int32), "gram": grams.astype(np.int32), "texts": texts_with[toxic, grams]})
+
+    counts = sample.mapInArrow(count, "toxic int, gram int, texts long").groupBy("toxic", "gram").agg(F.sum("texts").alias("texts"))
+    counts = counts.toArrow()
+    texts_with = np.zeros((2, 1 << BITS))
+    texts_with[counts["toxic"].to_numpy(), counts["gram"].to_numpy()] = counts["texts"].to_numpy()
+    per_class = np.zeros(2)
+    for row in sample.groupBy("toxic").count().collect():
+        per_class[row.toxic] = row["count"]
+    telling = telling_ngrams(texts_with, per_class)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            bags = [bag(t, LENGTHS, BITS) for t in block["text"].to_pylist()]
+            found = [bag(t, LENGTHS, BITS) for t in block["text"].to_pylist()]
             yield pa.record_batch(
                 {
-                    "toxic": block["toxic"].cast(pa.int32()),
-                    "grams": pa.array([b[0].tobytes() for b in bags], pa.binary()),
-                    "shares": pa.array([b[1].tobytes() for b in bags], pa.binary()),
+                    "toxic": block["toxic"],
+                    "grams": pa.array([g[telling[g]].tobytes() for g, _ in found], pa.binary()),
+                    "shares": pa.array([s[telling[g]].tobytes() for g, s in found], pa.binary()),
                 }
             )
 
-    sample = docs.select("doc_id", F.col(f"`{text}`").alias("text")).join(F.broadcast(drawn), "doc_id").select("toxic", "text")
     # A repeated doc_id must not widen the sample beyond its bound.
-    rows = sample.mapInArrow(run, "toxic int, grams binary, shares binary").limit(sum(TRAINING_ROWS.values())).collect()
+    rows = sample.mapInArrow(pick, "toxic int, grams binary, shares binary").limit(sum(TRAINING_ROWS.values())).collect()
     bags = [(np.frombuffer(r.grams, np.int32), np.frombuffer(r.shares, np.float32)) for r in rows]
     return fit(bags, np.array([r.toxic for r in rows], int))
 
