@@ -40,7 +40,7 @@ MERITS = {
 MEASURES = [measure for measure, _ in quality_rules.MEASURES.values()] + ["n_capitals / greatest(word_chars, 1)"]
 LENGTHS, BITS = (1, 2, 3), 14
 #: Documents that the scorer learns from, at most.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 3_000
 EPOCHS, RATE = 300, 3.0
 
 
@@ -85,7 +85,7 @@ class HashedScorer:
 
 def fit(bags: list[tuple[np.ndarray, np.ndarray]], measures: np.ndarray, good: np.ndarray) -> HashedScorer:
     """Logistic regression on soft labels (Adagrad on all rows at once)."""
-    owner = np.repeat(np.arange(len(bags)), [len(b[0]) for b in bags])
+    owner = np.repeat(np.arange(len(bags), dtype=np.int32), [len(b[0]) for b in bags])
     grams = np.concatenate([b[0] for b in bags]) if bags else np.zeros(0, int)
     shares = np.concatenate([b[1] for b in bags]) if bags else np.zeros(0)
     measures = np.minimum(measures, 20)
