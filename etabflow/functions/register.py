@@ -164,7 +164,7 @@ def is_active(state: Column | str) -> Column:
 
 def ascii_digits(c: Column | str, length: int) -> Column:
     """True when the text is exactly ``length`` ASCII digits; null gives false."""
-    return F.coalesce(_col(c).rlike(f"^[0-9]{{{length}}}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(rf"\A[0-9]{{{length}}}\z"), F.lit(False))
 
 
 def luhn_valid(digits: Column | str, length: int = 14) -> Column:

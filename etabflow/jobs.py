@@ -19,7 +19,7 @@ from etabflow import tables
 from etabflow.functions.text import normalized_legal_name
 from etabflow.operators.columns import project, require_columns
 from etabflow.operators.graph import connected_components
-from etabflow.operators.relational import filter_equals, filter_prefix, label_or_code, smallest_per_key
+from etabflow.operators.relational import aggregate_for_join, filter_equals, filter_prefix, label_or_code, smallest_per_key
 from etabflow.plans import changes as chg
 from etabflow.plans import export as ex
 from etabflow.plans import models as ml
@@ -632,7 +632,7 @@ def name_collision_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     names = _names(spark, base_dir).select(
         "siren", normalized_legal_name("raison_sociale").alias("normalized_name")
     ).where(F.col("normalized_name").isNotNull())
-    sizes = names.groupBy("normalized_name").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = aggregate_for_join(names, ["normalized_name"], F.count(F.lit(1)).alias("group_size"))
     return names.join(sizes.where(F.col("group_size") >= 2), "normalized_name").select(
         "siren", "normalized_name", "group_size"
     )
@@ -642,7 +642,7 @@ def shared_address_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legal units connected through active sites at the same address."""
     edges = rep.active_address_keys(_etab(spark, base_dir))
     comp = connected_components(edges, "siren", "address_key")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = aggregate_for_join(comp, ["component"], F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes.where(F.col("component_size") >= 2), "component").select(
         "siren", F.col("component").alias("component_id"), "component_size"
     )

@@ -40,30 +40,6 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str = "input") -
         raise MissingColumnError(f"{table} lacks required column(s): {', '.join(missing)}")
 
 
-def pick(columns: Iterable[str], *candidates: str) -> str | None:
-    """First candidate present with exactly that spelling, else None."""
-    present = set(columns)
-    for c in candidates:
-        if c in present:
-            return c
-    return None
-
-
-def pick_ignoring_case(columns: Iterable[str], *candidates: str) -> str | None:
-    """First candidate present ignoring case, returned as spelled in the input.
-
-    When several input names differ only in case, the last one wins.
-    """
-    lowered: dict[str, str] = {}
-    for c in columns:
-        lowered[c.lower()] = c
-    for cand in candidates:
-        hit = lowered.get(cand.lower())
-        if hit is not None:
-            return hit
-    return None
-
-
 def conform(
     df: DataFrame,
     spec: Mapping[str, tuple[str, ...]],
@@ -75,7 +51,7 @@ def conform(
     Returns the conformed frame (canonical columns with no source are null
     text) and the resolution used. Required canonical columns must resolve.
     """
-    resolved = {canon: pick(df.columns, *cands) for canon, cands in spec.items()}
+    resolved = {canon: next(filter(df.columns.__contains__, spellings), None) for canon, spellings in spec.items()}
     missing = [c for c in required if resolved.get(c) is None]
     if missing:
         wanted = "; ".join(f"{c} (one of {', '.join(spec[c])})" for c in missing)
@@ -104,24 +80,6 @@ def pad_missing(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
     return df.withColumns(extra) if extra else df
 
 
-def rename_if_present(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns whose exact name is present; others are left alone."""
-    check_no_case_clash(df)
-    if not any(old in df.columns for old in mapping):
-        return df
-    return df.select(*[quoted(c).alias(mapping.get(c, c)) for c in df.columns])
-
-
-def drop_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Drop the listed names that are present, matching case exactly."""
-    check_no_case_clash(df)
-    drop = set(names)
-    keep = [c for c in df.columns if c not in drop]
-    if len(keep) == len(df.columns):
-        return df
-    return df.select(*[quoted(c) for c in keep])
-
-
 def tidy(
     df: DataFrame,
     renames: Mapping[str, str],
@@ -140,11 +98,3 @@ def tidy(
     head = [(by_dst[n], n) for n in wanted]
     tail = [(src, dst) for src, dst in kept if dst not in set(wanted)]
     return df.select(*[quoted(src).alias(dst) for src, dst in head + tail])
-
-
-def reorder_safely(df: DataFrame, desired: Iterable[str]) -> DataFrame:
-    """Listed columns first (absent ones skipped), the rest after in order."""
-    check_no_case_clash(df)
-    head = [c for c in desired if c in df.columns]
-    tail = [c for c in df.columns if c not in set(head)]
-    return df.select(*[quoted(c) for c in head + tail])

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
+from etabflow.operators.relational import aggregate_for_join
 
 
 def orphan_establishments(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
-    # Distinct keys first: repeated legal units collapse before the shuffle,
-    # and the anti join reuses that partitioning.
-    return establishments.select("siret", "siren").join(
-        legal_units.select("siren").distinct(), "siren", "left_anti"
-    ).select("siret", "siren")
+    # Repeated legal units collapse before the shuffle, and a legal unit with
+    # very many sites can still be split.
+    known = aggregate_for_join(legal_units, ["siren"], F.count(F.lit(1)).alias("copies")).select("siren")
+    return establishments.select("siret", "siren").join(known, "siren", "left_anti").select("siret", "siren")
 
 
 def orphan_geolocations(geolocations: DataFrame, establishments: DataFrame) -> DataFrame:

@@ -5,31 +5,23 @@ import pytest
 from etabflow.operators import columns as cols
 
 
-def test_pick_exact_and_ignoring_case():
-    assert cols.pick(["SIRET", "epsg"], "siret", "SIRET") == "SIRET"
-    assert cols.pick(["Epsg"], "EPSG", "epsg") is None
-    assert cols.pick_ignoring_case(["Code_QP", "CODE_QP"], "code_qp") == "CODE_QP"
-    assert cols.pick_ignoring_case(["x"], "code_qp") is None
+def test_conform_takes_the_first_spelling_present(spark):
+    df = spark.createDataFrame([(1, 2)], "SIRET int, Epsg int")
+    out, found = cols.conform(df, {"siret": ("siret", "SIRET"), "epsg": ("EPSG", "epsg")})
+    assert found == {"siret": "SIRET", "epsg": None}
+    assert out.collect() == [("1", None)]
 
 
-def test_tidy_operators(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4)], "date_fermeture int, extra int, x int, siren int")
-    out = cols.reorder_safely(
-        cols.drop_if_present(cols.rename_if_present(df, {"date_fermeture": "dateFermetureEtablissement"}), ["x", "y"]),
-        ["siren", "dateFermetureEtablissement", "absent"],
-    )
-    assert out.columns == ["siren", "dateFermetureEtablissement", "extra"]
-
-
-def test_drop_matches_case_exactly(spark):
-    df = spark.createDataFrame([(1, 2)], "X int, keep int")
-    assert cols.drop_if_present(df, ["x"]).columns == ["X", "keep"]
+def test_tidy_renames_drops_and_reorders(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4, 5)], "date_fermeture int, extra int, x int, siren int, Y int")
+    out = cols.tidy(df, {"date_fermeture": "dateFermeture"}, ["x", "y"], ["siren", "dateFermeture", "absent"])
+    assert out.columns == ["siren", "dateFermeture", "extra", "Y"]
 
 
 def test_case_clash_rejected(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int").toDF("x", "X")
     with pytest.raises(ValueError, match="differ only in case"):
-        cols.drop_if_present(df, ["x"])
+        cols.tidy(df, {}, ["x"], [])
 
 
 def test_pad_missing(spark):

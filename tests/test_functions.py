@@ -126,3 +126,8 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(fx.utc_day("t")).first()[0] == dt.date(2026, 12, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_digits_end_with_the_text(spark):
+    rows = spark.createDataFrame([("78000",), ("78000\n",), ("7800",), (None,)], "code string")
+    assert [r[0] for r in rows.select(fx.register.ascii_digits("code", 5)).collect()] == [True, False, False, False]
