@@ -246,13 +246,14 @@ def late_message_router(sink: str) -> Callable[[DataFrame, int], None]:
 def run_late_quarantine(
     feed: DataFrame, checkpoint: str, sink: str, every: str | None = None
 ) -> StreamingQuery:
-    dedup = feed.withWatermark("received_at", "1 day").dropDuplicates(["change_id", "received_at"])
-    return run_to_end(dedup, checkpoint, late_message_router(sink), output_mode="append", every=every)
+    """Route every message, however late its file arrives. Messages sent twice
+    are written twice and read once."""
+    return run_to_end(feed, checkpoint, late_message_router(sink), output_mode="append", every=every)
 
 
 def read_on_time(spark: SparkSession, sink: str) -> DataFrame:
     """Messages that continued to the main output."""
-    return _read_batches(spark, sink, FEED_SCHEMA, part="/main")
+    return _read_batches(spark, sink, FEED_SCHEMA, part="/main").dropDuplicates(["change_id"])
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
@@ -273,14 +274,10 @@ def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
 def closure_alerts(feed: DataFrame, zone_sites: DataFrame) -> DataFrame:
     """Streaming: closures (state exactly 'F') of sites in a zone.
 
-    ``zone_sites`` is a static ``(siret, qpv_code, nom_qpv)`` table.
+    ``zone_sites`` is a static ``(siret, qpv_code, nom_qpv)`` table. No message
+    is too late to alert; one sent twice is written twice and read once.
     """
-    closures = (
-        feed.where(F.col("etatAdministratifEtablissement") == "F")
-        .withWatermark("received_at", "1 day")
-        .dropDuplicates(["change_id", "received_at"])
-        .select("change_id", "siret", "changed_at")
-    )
+    closures = feed.where(F.col("etatAdministratifEtablissement") == "F").select("change_id", "siret", "changed_at")
     return closures.join(zone_sites, "siret", "inner").select(
         "change_id", "siret", "changed_at", "qpv_code", "nom_qpv"
     )

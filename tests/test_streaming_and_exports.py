@@ -113,6 +113,26 @@ def test_late_quarantine_and_alerts_once_across_restart(spark, feed_parts, tmp_p
     assert on_time.select("change_id").distinct().count() + late.count() == chg.dedupe_feed(feed).count()
 
 
+def test_no_message_is_lost_when_the_oldest_file_comes_last(spark, feed_parts, tmp_path):
+    _, feed, paths = feed_parts
+    src = str(tmp_path / "src")
+    sites = feed.select("siret").distinct().selectExpr("siret", "'QN1' qpv_code", "'Zone' nom_qpv")
+    for part in (5, 3, 0):
+        os.makedirs(src, exist_ok=True)
+        os.link(paths[part], f"{src}/delivery{part}.parquet")
+        for run, name in ((st.run_late_quarantine, "late"), (st.run_closure_alerts, "alerts")):
+            stream = st.read_feed(spark, src, max_files_per_trigger=1)
+            extra = () if name == "late" else (sites,)
+            run(stream, *extra, str(tmp_path / f"{name}-checkpoint"), str(tmp_path / name))
+    sent = chg.dedupe_feed(spark.read.schema(feed.schema).parquet(*[paths[i] for i in (5, 3, 0)]))
+    routed = [st.read_quarantine(spark, str(tmp_path / "late")), st.read_on_time(spark, str(tmp_path / "late"))]
+    got = Counter(r[0] for part in routed for r in part.select("change_id").collect())
+    assert got == Counter(r.change_id for r in sent.select("change_id").collect())
+    closures = sent.where("etatAdministratifEtablissement = 'F'").select("change_id").collect()
+    alerts = st.read_alerts(spark, str(tmp_path / "alerts")).select("change_id").collect()
+    assert Counter(r[0] for r in alerts) == Counter(r[0] for r in closures)
+
+
 def test_resumable_export_after_stop(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     etab, ul, geo, labels = jobs.register_inputs(spark, base)
