@@ -681,7 +681,7 @@ def closure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activity_code_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted activity codes for establishments lacking one."""
-    return ml.activity_code_imputation(_etab(spark, base_dir))
+    return ml.activity_code_imputation(_etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS))
 
 
 # --- change feed read as a stream ---------------------------------------------
@@ -768,4 +768,4 @@ def refresh_written_register(
 
 def activity_code_imputation_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the activity-code imputation, per method."""
-    return ml.imputation_accuracy(_etab(spark, base_dir))
+    return ml.imputation_accuracy(_etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS))

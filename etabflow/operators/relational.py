@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast to every task, by the optimizer's size
-# estimate. Above it the lookup keeps a shuffled join.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Largest lookup table broadcast to every task, as counted by text_bytes. Rows
+# take a few times more in memory. Above it the lookup is a shuffled join.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
 def filter_prefix(df: DataFrame, column: str, prefix: str | None) -> DataFrame:
@@ -56,16 +56,18 @@ def aggregate_for_join(df: DataFrame, keys: Sequence[str], *values: Column) -> D
     return grouped.agg(*values).drop("_key_hash")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and column
-    statistics, never below the real size for file scans); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def text_bytes(df: DataFrame) -> int:
+    """The size of all rows written as JSON, counted by a distributed job."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(df.columns)
+    return df.select(row.cast("long").alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
 
 
 def bounded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Broadcast-hint a lookup side when its estimated size is under the
-    limit; a larger table keeps a shuffled join."""
-    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
+    """Broadcast a lookup side whose counted size is within the limit; a
+    larger one is joined by shuffling, whatever the optimizer estimates (it
+    knows neither how many rows an ``explode`` makes nor how well files are
+    compressed)."""
+    return F.broadcast(df) if text_bytes(df) <= limit_bytes else df.hint("merge")
 
 
 def label_or_code(

@@ -6,7 +6,8 @@ sites are split into folds by a hash of their siret, and each fold is scored
 by the model trained on the other folds.
 
 Activity codes are imputed by the most frequent code among the other sites of
-the same legal unit, else of the same commune, else of the whole register;
+the same legal unit, else by the legal unit's own code, else by the most
+frequent code of the same commune, else of the whole register;
 ``imputation_accuracy`` measures this on held-out sites whose code is known.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
+from etabflow.operators.relational import aggregate_for_join
 from etabflow.plans.reports import age_band, zone_memberships
 from etabflow.session import shared_dir
 
@@ -63,7 +65,9 @@ def closure_features(
         (F.datediff(F.lit(as_of), created) / F.lit(365.25)).alias("age_years"),
         F.year(created).cast("double").alias("creation_year"),
     )
-    units = legal_units.groupBy("siren").agg(
+    units = aggregate_for_join(
+        legal_units,
+        ["siren"],
         F.max(
             F.struct(
                 "dateDernierTraitementUniteLegale",
@@ -72,7 +76,7 @@ def closure_features(
                 F.substring("categorieJuridiqueUniteLegale", 1, 2).alias("legal_form"),
                 fx.lenient_date("dateCreationUniteLegale").alias("unit_created"),
             )
-        ).alias("u")
+        ).alias("u"),
     ).select(
         "siren",
         "u.unit_state",
@@ -84,8 +88,8 @@ def closure_features(
     )
     zoned = zone_memberships(geolocations).select("siret").distinct().withColumn("in_zone", F.lit(1.0))
     # Size of the legal unit's network, counted over all its sites.
-    network = establishments.groupBy("siren").agg(
-        F.log1p(F.count(F.lit(1)).cast("double")).alias("unit_sites_log")
+    network = aggregate_for_join(
+        establishments, ["siren"], F.log1p(F.count(F.lit(1)).cast("double")).alias("unit_sites_log")
     )
     out = (
         sites.join(units, "siren", "left")
@@ -152,16 +156,19 @@ def roc_auc(scores: DataFrame, label: str = "closed", score: str = "closure_scor
 def _mode(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Most frequent ``value`` per ``key``; ties go to the smallest value."""
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy(key).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col(value))).alias("_b"))
+    best = aggregate_for_join(counts, [key], F.min(F.struct((-F.col("_n")).alias("n"), F.col(value))).alias("_b"))
     return best.select(key, F.col(f"_b.{value}").alias(name))
 
 
-def impute_activity_codes(known: DataFrame, targets: DataFrame) -> DataFrame:
+def impute_activity_codes(known: DataFrame, targets: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Predict ``activitePrincipaleEtablissement`` for ``targets`` from the
-    sites of ``known`` (both with siret, siren, codeCommuneEtablissement).
+    sites of ``known`` (both with siret, siren, codeCommuneEtablissement) and
+    from ``activitePrincipaleUniteLegale`` of their legal units.
     Returns ``(siret, predicted_code, method)``."""
     code = "activitePrincipaleEtablissement"
-    by_unit = _mode(known, "siren", code, "_unit")
+    by_sites = _mode(known, "siren", code, "_sites")
+    own = "activitePrincipaleUniteLegale"
+    by_unit = _mode(legal_units.where(F.col(own).isNotNull()), "siren", own, "_unit")
     by_commune = _mode(known.where(F.col("codeCommuneEtablissement").isNotNull()),
                        "codeCommuneEtablissement", code, "_commune")
     # The register-wide most frequent code is a single value.
@@ -169,34 +176,38 @@ def impute_activity_codes(known: DataFrame, targets: DataFrame) -> DataFrame:
     overall = F.lit(top["_overall"] if top else None).cast("string")
     t = (
         targets.select("siret", "siren", "codeCommuneEtablissement")
+        .join(by_sites, "siren", "left")
         .join(by_unit, "siren", "left")
         .join(by_commune, "codeCommuneEtablissement", "left")
     )
     return t.select(
         "siret",
-        F.coalesce("_unit", "_commune", overall).alias("predicted_code"),
-        F.when(F.col("_unit").isNotNull(), "legal_unit")
+        F.coalesce("_sites", "_unit", "_commune", overall).alias("predicted_code"),
+        F.when(F.col("_sites").isNotNull(), "sibling_sites")
+        .when(F.col("_unit").isNotNull(), "legal_unit")
         .when(F.col("_commune").isNotNull(), "commune")
         .otherwise("register").alias("method"),
     )
 
 
-def activity_code_imputation(establishments: DataFrame) -> DataFrame:
+def activity_code_imputation(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Imputed codes for the establishments whose activity code is missing."""
     code = "activitePrincipaleEtablissement"
     cols = ["siret", "siren", "codeCommuneEtablissement", code]
     known = establishments.where(F.col(code).isNotNull()).select(*cols)
     targets = establishments.where(F.col(code).isNull()).select(*cols)
-    return impute_activity_codes(known, targets)
+    return impute_activity_codes(known, targets, legal_units)
 
 
-def imputation_accuracy(establishments: DataFrame, holdout_share: float = 0.1) -> DataFrame:
-    """Share of held-out known codes predicted exactly, per method and overall."""
+def imputation_accuracy(
+    establishments: DataFrame, legal_units: DataFrame, holdout_share: float = 0.1
+) -> DataFrame:
+    """Share of held-out known codes predicted exactly, per method."""
     code = "activitePrincipaleEtablissement"
     cols = ["siret", "siren", "codeCommuneEtablissement", code]
     known = establishments.where(F.col(code).isNotNull()).select(*cols)
     held = F.pmod(F.xxhash64("siret"), F.lit(1000)) < int(holdout_share * 1000)
     train, test = known.where(~held), known.where(held)
-    pred = impute_activity_codes(train, test).join(test.select("siret", code), "siret")
+    pred = impute_activity_codes(train, test, legal_units).join(test.select("siret", code), "siret")
     hit = (F.col("predicted_code") == F.col(code)).cast("double")
     return pred.groupBy("method").agg(F.count(F.lit(1)).alias("sites"), F.avg(hit).alias("accuracy"))

@@ -2,6 +2,7 @@
 tolerances or held-out accuracy."""
 
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from etabflow import functions as fx
 from etabflow import jobs, tables
 from etabflow.functions.text import normalize_legal_name
+from etabflow.operators.relational import bounded_broadcast
 from etabflow.plans import models as ml
 from etabflow.plans import sketches as sk
+from etabflow.plans import zones as zn
 
 
 @pytest.fixture(scope="module")
@@ -187,15 +190,21 @@ def test_closure_model_beats_chance(spark, mid_dir):
 
 
 def test_activity_imputation_rules(spark):
-    # Made-up sites: one unit with two known codes, one commune fallback.
+    # Made-up sites and legal units: each missing code is found at another level.
     etab = spark.createDataFrame(
         [("1", "A", "C1", "10.1"), ("2", "A", "C1", "10.1"), ("3", "A", "C2", "20.2"),
          ("4", "A", "C2", None), ("5", "B", "C2", None), ("6", "D", "C9", None),
-         ("7", "E", "C2", "20.2")],
+         ("7", "E", "C2", "20.2"), ("8", "F", "C2", None)],
         "siret string, siren string, codeCommuneEtablissement string, activitePrincipaleEtablissement string",
     )
-    got = {r["siret"]: (r["predicted_code"], r["method"]) for r in ml.activity_code_imputation(etab).collect()}
-    assert got == {"4": ("10.1", "legal_unit"), "5": ("20.2", "commune"), "6": ("10.1", "register")}
+    units = spark.createDataFrame(
+        [("A", "99.9"), ("B", None), ("F", "30.3"), ("F", "30.3"), ("F", "40.4"), (None, "50.5")],
+        "siren string, activitePrincipaleUniteLegale string",
+    )
+    predicted = ml.activity_code_imputation(etab, units).collect()
+    assert sorted((r["siret"], r["predicted_code"], r["method"]) for r in predicted) == [
+        ("4", "10.1", "sibling_sites"), ("5", "20.2", "commune"), ("6", "10.1", "register"), ("8", "30.3", "legal_unit")
+    ]
 
 
 def test_nearest_zone_matches_reference_within_tolerance(spark, small_dir):
@@ -208,3 +217,50 @@ def test_nearest_zone_matches_reference_within_tolerance(spark, small_dir):
     for k, (code, dist) in want.items():
         assert got[k][0] == code
         assert math.isclose(got[k][1], dist, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def _features(spark, outlines):
+    return spark.createDataFrame(
+        [(i, (code,), (rings,)) for i, (code, rings) in enumerate(outlines)],
+        "feature_id int, properties struct<code_qp: string>, geometry struct<coordinates: array<array<array<double>>>>",
+    )
+
+
+def test_nearest_zone_is_found_at_any_distance(spark):
+    # Made-up centres and sites: dense, far apart, near the poles and on both
+    # sides of the 180th meridian; two centres coincide, one outline is empty.
+    rng = random.Random(5)
+    centres = [(f"Q{i:03}", rng.gauss(2, 1), rng.gauss(48, 1)) for i in range(150)]
+    centres += [("A", 179.9, -17.0), ("C", 55.5, -21.1), ("B", 55.5, -21.1), ("D", 10.0, 89.5)]
+    sites = [(str(i), rng.gauss(2, 3), rng.gauss(47, 3)) for i in range(150)]
+    sites += [(f"w{i}", rng.uniform(-180, 180), rng.uniform(-90, 90)) for i in range(100)] + [("x", -179.95, -17.0)]
+    features = _features(spark, [(code, [[[lon, lat]]]) for code, lon, lat in centres] + [("empty", [])])
+    found = zn.nearest_zone(spark.createDataFrame(sites, "siret string, x_longitude double, y_latitude double"), features).collect()
+
+    def distance(lon1, lat1, lon2, lat2):
+        a, b, c, d = map(math.radians, (lon1, lat1, lon2, lat2))
+        h = math.sin((d - b) / 2) ** 2 + math.cos(b) * math.cos(d) * math.sin((c - a) / 2) ** 2
+        return 2 * zn.EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(h)))
+
+    assert len(found) == len(sites)
+    for r in found:
+        best = min((distance(r[1], r[2], lon, lat), code) for code, lon, lat in centres)
+        assert r.nearest_code == best[1] and math.isclose(r.distance_m, best[0], rel_tol=1e-9, abs_tol=1e-3)
+
+
+def test_no_zone_gives_no_nearest_one(spark):
+    site = spark.createDataFrame([("1", 2.0, 48.0)], "siret string, x_longitude double, y_latitude double")
+    assert [tuple(r) for r in zn.nearest_zone(site, _features(spark, [("empty", [])])).collect()] == [("1", 2.0, 48.0, None, None)]
+
+
+def test_very_large_zone_is_not_broadcast(spark):
+    # A made-up zone 24 degrees wide covers over a million grid cells.
+    wide = _features(spark, [("W", [[[0.0, 30.0], [24.0, 30.0], [24.0, 54.0], [0.0, 54.0]]]), ("empty", [])])
+    grid = bounded_broadcast(zn.zone_grid(wide))
+    plan = spark.range(5).withColumnRenamed("id", "gx").join(grid, "gx", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    sites = spark.createDataFrame(
+        [("in", 3.0, 45.0, "W"), ("out", -3.0, 45.0, "HZ")], "siret string, x_longitude double, y_latitude double, plg_qp24 string"
+    )
+    audit = zn.polygon_zone_audit(sites, wide).collect()
+    assert sorted((r.siret, r.polygon_code, r.agrees) for r in audit) == [("in", "W", True), ("out", None, True)]
