@@ -1,4 +1,4 @@
-"""Command line: publish the register for one department or the whole country.
+"""Command line: publish the register, or prepare its zone labels.
 
     python -m etabflow publish --input DIR --output DIR [--department 78]
         [--all-projections] [--as-of 2026-01-01] [--labels FILE.csv]
@@ -10,6 +10,10 @@ any accepted header spelling) or, when absent, from ``zone_labels.parquet``
 in the input folder if present; otherwise labels fall back to the codes.
 Writes ``sourcing_<department or FRANCE>_<yyyyMMdd_HHmm>`` as Parquet and
 spreadsheet CSV under ``--output`` and prints the two paths.
+
+    python -m etabflow labels --geojson FILE.geojson --output LABELS.csv
+
+Turns the zones' GeoJSON file into a label CSV for ``publish --labels``.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from etabflow import jobs, tables
 from etabflow.plans import export as ex
 from etabflow.plans import register as reg
 from etabflow.session import HadoopFS, build_session
-from etabflow.sources.labels import read_label_csv
+from etabflow.sources.labels import labels_from_features, read_geojson_features, read_label_csv, write_label_csv
 
 
 def _labels(spark, input_dir: str, labels_path: str | None):
@@ -46,8 +50,17 @@ def main(argv: list[str] | None = None) -> int:
     pub.add_argument("--as-of", default=None, help="reference date for ages, yyyy-mm-dd (default today)")
     pub.add_argument("--labels", default=None, help="zone-label CSV file")
     pub.add_argument("--single-csv-file", action="store_true")
+    lab = sub.add_parser("labels", help="turn a GeoJSON file of zones into a label CSV")
+    lab.add_argument("--geojson", required=True)
+    lab.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
+    if args.command == "labels":
+        spark = build_session(app_name="etabflow-labels")
+        write_label_csv(labels_from_features(read_geojson_features(spark, args.geojson)), args.output)
+        print(args.output)
+        return 0
+
     run_at = _dt.datetime.now()
     spark = build_session(app_name="etabflow-publish")
     as_of = _dt.date.fromisoformat(args.as_of) if args.as_of else _dt.date.today()

@@ -137,12 +137,12 @@ def department_partitioned_register(spark: SparkSession, base_dir: str) -> DataF
     return ex.read_by_department(spark, path, "departement string, " + reg.PUBLISHED_SCHEMA)
 
 
-def resumable_register_export(spark: SparkSession, base_dir: str) -> DataFrame:
+def resumable_register_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Department-partitioned export that resumes after a stop; returns the
-    completed data set."""
+    completed data set. Give the same ``path`` again to resume a stopped run."""
     etab, ul, geo, labels = register_inputs(spark, base_dir)
     df = reg.department_register(etab, ul, geo, labels, as_of=REFERENCE_DATE)
-    path = new_work_path(spark, "resumable")
+    path = path or new_work_path(spark, "resumable")
     ex.resumable_department_export(df, path)
     return ex.read_department_export(spark, path, "departement string, " + reg.PUBLISHED_SCHEMA)
 

@@ -5,10 +5,9 @@
   the Parquet just written, so the joins run once for both outputs.
 * ``write_by_department`` writes one Parquet partition per department in a
   single job.
-* ``resumable_department_export`` writes the same partitioned data set so that
-  a stop at any point can be followed by a restart that completes it without
-  loss or duplication: each department is published by an atomic rename of
-  its finished folder and recorded with a marker file.
+* ``resumable_department_export`` writes the same partitioned data set group by
+  group, so that a restart after a stop completes it without loss or
+  duplication and repeats one group at most.
 """
 
 from __future__ import annotations
@@ -92,65 +91,70 @@ def read_by_department(
 
 
 DONE_DIR = "_done"
-STAGING_DIR = "_staging"
+ATTEMPT = "attempt"
+# The partition value that Spark writes for null and for empty text.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _finished_attempts(fs: HadoopFS, path: str) -> list[str]:
+    names = sorted(fs.list_names(f"{path}/{DONE_DIR}"))
+    return [f"{path}/{ATTEMPT}={name}" for name in names]
+
+
+def finished_departments(spark: SparkSession, path: str, column: str = "departement") -> set[str]:
+    """Partition values of the departments that a resumable export has finished."""
+    fs, prefix = HadoopFS(spark, path), f"{column}="
+    folders = [name for attempt in _finished_attempts(fs, path) for name in fs.list_names(attempt)]
+    return {unquote(name[len(prefix):]) for name in folders if name.startswith(prefix)}
 
 
 def resumable_department_export(
     df: DataFrame,
     path: str,
     column: str = "departement",
-    on_department_done: Callable[[str], None] | None = None,
+    group_size: int = 25,
+    on_group_done: Callable[[list[str]], None] | None = None,
 ) -> list[str]:
     """Write ``df`` partitioned by department so the run can be resumed.
 
-    Steps, each safe to repeat after a stop at any point:
+    Departments are written in groups of ``group_size``, each by one job whose
+    filter reaches the scans. A group goes to a folder of its own, named for
+    this attempt; once it is complete, an empty file of the same name under
+    ``path/_done`` records it. Nothing is renamed or replaced, so this is also
+    safe on object stores. A run that follows a stop skips the recorded groups;
+    the folder of the group that was being written stays unread.
 
-    1. Departments with a marker under ``path/_done`` are complete and are
-       filtered out of the plan (the filter reaches the scans).
-    2. The remaining departments are written in one job to a staging folder
-       of this run; Spark's commit protocol makes it complete or absent.
-    3. Each staged department folder is renamed to ``path/<column>=<value>``
-       (an atomic rename), then its marker is written. If an earlier run
-       already renamed that department but stopped before its marker, the
-       earlier folder is complete and is kept.
-
-    Readers (:func:`read_department_export`) only read departments with a
-    marker, so a partly published run is never visible. Only this run's own
-    staging folder is removed. Returns the departments published by this call.
+    Readers (:func:`read_department_export`) only see recorded groups. Returns
+    the partition values written by this call.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
-    fs.mkdirs(f"{path}/{DONE_DIR}")
-    done = sorted(fs.list_names(f"{path}/{DONE_DIR}"))
-    todo_df = df.where(~F.col(column).isin(*done)) if done else df
-    staging = f"{path}/{STAGING_DIR}/{uuid.uuid4().hex}"
-    write_by_department(todo_df, staging, column)
-    prefix = f"{column}="
-    todo = sorted(
-        unquote(n[len(prefix):]) for n in fs.list_names(staging) if n.startswith(prefix)
-    )
-    published = []
-    for dep in todo:
-        src = f"{staging}/{prefix}{dep}"
-        dst = f"{path}/{prefix}{dep}"
-        if not fs.exists(dst) and not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish department {dep}")
-        fs.touch(f"{path}/{DONE_DIR}/{dep}")
-        published.append(dep)
-        if on_department_done is not None:
-            on_department_done(dep)
-    fs.delete(staging)
-    return published
+    done = finished_departments(spark, path, column)
+    present = [row[0] for row in df.select(F.col(column).cast("string")).distinct().collect()]
+    # Null and empty text share a partition and so belong to one group.
+    values: dict[str, list[str | None]] = {}
+    for value in present:
+        values.setdefault(value or NO_VALUE, []).append(value)
+    todo = sorted(set(values) - done)
+    for start in range(0, len(todo), group_size):
+        group = todo[start : start + group_size]
+        wanted = F.col(column).isin([v for name in group for v in values[name] if v is not None])
+        if any(None in values[name] for name in group):
+            wanted = wanted | F.col(column).isNull()
+        attempt = uuid.uuid4().hex
+        write_by_department(df.where(wanted), f"{path}/{ATTEMPT}={attempt}", column)
+        fs.touch(f"{path}/{DONE_DIR}/{attempt}")
+        if on_group_done is not None:
+            on_group_done(group)
+    return todo
 
 
 def read_department_export(
     spark: SparkSession, path: str, schema: str, column: str = "departement"
 ) -> DataFrame:
     """Read the completed departments of a resumable export."""
-    fs = HadoopFS(spark, path)
-    done = sorted(fs.list_names(f"{path}/{DONE_DIR}"))
-    if not done:
+    attempts = _finished_attempts(HadoopFS(spark, path), path)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    parts = [f"{path}/{column}={d}" for d in done]
-    df = spark.read.schema(schema).option("basePath", path).parquet(*parts)
-    return df.select(column, *[c for c in df.columns if c != column])
+    df = spark.read.schema(schema).option("basePath", path).parquet(*attempts)
+    return df.select(column, *[c for c in df.columns if c not in (column, ATTEMPT)])

@@ -89,7 +89,7 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
 
 
 class HadoopFS:
-    """Small wrapper over Hadoop's FileSystem so renames and markers work on
+    """Small wrapper over Hadoop's FileSystem so that markers work on
     whatever storage the cluster uses (local disk, HDFS, object stores)."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -111,12 +111,6 @@ class HadoopFS:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._p(src), self._p(dst)))
-
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._p(path), True)
-
     def touch(self, path: str, content: str = "") -> None:
         out = self._fs.create(self._p(path), True)
         try:

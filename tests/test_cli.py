@@ -1,8 +1,10 @@
 import glob
+import json
 import os
 
 from etabflow.__main__ import main
 from etabflow.plans import register as reg
+from etabflow.sources.labels import read_label_csv
 
 
 def test_publish_command(spark, small_dir, tmp_path, capsys):
@@ -41,3 +43,15 @@ def test_all_projections_counts_overseas_geolocations(spark, small_dir, tmp_path
     with_zone = lambda df: df.where("qpv_code IS NOT NULL").count()
     assert everywhere.count() >= mainland.count()
     assert with_zone(everywhere) > with_zone(mainland)
+
+
+def test_labels_command(spark, tmp_path, capsys):
+    # Made-up zones: a name with a comma, a repeated code, a missing code.
+    zones = [("QP1", "Nord, Est"), ("QP2", "B"), ("QP2", "A"), (None, "C")]
+    features = [{"type": "Feature", "properties": {"code_qp": c, "lib_qp": n}, "geometry": None} for c, n in zones]
+    source = tmp_path / "zones.geojson"
+    source.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1), encoding="utf-8")
+    target = str(tmp_path / "labels.csv")
+    assert main(["labels", "--geojson", str(source), "--output", target]) == 0
+    assert capsys.readouterr().out.split()[-1] == target
+    assert sorted(map(tuple, read_label_csv(spark, target).collect())) == [("QP1", "Nord, Est"), ("QP2", "A")]

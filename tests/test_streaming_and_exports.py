@@ -133,33 +133,41 @@ def test_no_message_is_lost_when_the_oldest_file_comes_last(spark, feed_parts, t
     assert Counter(r[0] for r in alerts) == Counter(r[0] for r in closures)
 
 
-def test_resumable_export_after_stop(spark, data_root, tmp_path):
+def test_resumable_export_after_stops(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     etab, ul, geo, labels = jobs.register_inputs(spark, base)
     df = reg.department_register(etab, ul, geo, labels, as_of=jobs.REFERENCE_DATE)
-    path = str(tmp_path / "export")
-    calls = []
+    path, schema = str(tmp_path / "export"), "departement string, " + reg.PUBLISHED_SCHEMA
+    finished = []
 
     class Stop(Exception):
         pass
 
-    def stop_after_three(dep):
-        calls.append(dep)
-        if len(calls) == 3:
-            raise Stop()
+    def stop(group):
+        finished.extend(group)
+        raise Stop()
 
     with pytest.raises(Stop):
-        ex.resumable_department_export(df, path, on_department_done=stop_after_three)
-    schema = "departement string, " + reg.PUBLISHED_SCHEMA
+        ex.resumable_department_export(df, path, group_size=40, on_group_done=stop)
     partial = ex.read_department_export(spark, path, schema)
-    assert partial.select("departement").distinct().count() == 3
-    second = ex.resumable_department_export(df, path)
-    assert set(second).isdisjoint(calls)
+    assert {r[0] for r in partial.select("departement").distinct().collect()} == set(finished)
+    # A stop while the next group was being written leaves an unrecorded folder.
+    ex.write_by_department(df.where("departement = '78'"), f"{path}/{ex.ATTEMPT}=stopped")
+    second = ex.resumable_department_export(df, path, group_size=40)
+    assert len(finished) == 40 and set(second).isdisjoint(finished)
     assert ex.resumable_department_export(df, path) == []
-    got = ex.read_department_export(spark, path, schema)
-    assert spark_rows(got) == spark_rows(df)
-    markers = [n for n in os.listdir(os.path.join(path, ex.DONE_DIR)) if not n.startswith(".")]
-    assert len(markers) == df.select("departement").distinct().count()
+    assert spark_rows(ex.read_department_export(spark, path, schema)) == spark_rows(df)
+
+
+def test_resumable_export_keeps_rows_without_department(spark, tmp_path):
+    # Made-up rows: null and empty text share a partition.
+    schema = "departement string, n int"
+    df = spark.createDataFrame([(None, 1), ("", 2), ("01", 3), ("2A", 4)], schema)
+    path = str(tmp_path / "export")
+    assert len(ex.resumable_department_export(df, path, group_size=1)) == 3
+    assert ex.resumable_department_export(df, path, group_size=1) == []
+    rows = ex.read_department_export(spark, path, schema).collect()
+    assert sorted((r.n, r.departement) for r in rows) == [(1, None), (2, None), (3, "01"), (4, "2A")]
 
 
 def test_dual_export_outputs_agree(spark, data_root, tmp_path):
@@ -228,24 +236,6 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     assert len(st.committed_attempts(spark, sink)) == 2
 
 
-def test_resumable_export_after_stop_between_rename_and_marker(spark, data_root, tmp_path):
-    base = f"{data_root}/sf0.001"
-    etab, ul, geo, labels = jobs.register_inputs(spark, base)
-    df = reg.department_register(etab, ul, geo, labels, as_of=jobs.REFERENCE_DATE)
-    path = str(tmp_path / "export")
-    ex.resumable_department_export(df, path)
-    # Remove one marker (a file of this test) as if the run had stopped
-    # right after publishing that department.
-    marker = os.path.join(path, ex.DONE_DIR, "78")
-    os.remove(marker)
-    crc = os.path.join(path, ex.DONE_DIR, ".78.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    assert ex.resumable_department_export(df, path) == ["78"]
-    schema = "departement string, " + reg.PUBLISHED_SCHEMA
-    assert spark_rows(ex.read_department_export(spark, path, schema)) == spark_rows(df)
-
-
 def test_continuous_trigger_then_stop(spark, feed_parts, tmp_path):
     base, feed, paths = feed_parts
     src, ck, sink = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "sink")
