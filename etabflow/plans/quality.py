@@ -7,6 +7,9 @@ task before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,16 +163,17 @@ REQUIRED_FOR_VALIDATION = [
 def validation_failures(establishments: DataFrame) -> DataFrame:
     """One row per establishment row and failed rule: ``(siret, reason, value)``.
 
-    All rules are evaluated in one pass: each row yields one entry per rule,
-    exploded and filtered on the failure flag (all in generated code).
+    Only rows that fail a rule are expanded into one entry per rule.
     """
+    rules = _validation_rules()
     checks = F.array(*[
         F.struct(F.lit(reason).alias("reason"), value.cast("string").alias("value"),
                  failed.alias("failed"))
-        for reason, failed, value in _validation_rules()
+        for reason, failed, value in rules
     ])
     return (
-        establishments.select("siret", F.inline(checks))
+        establishments.where(reduce(or_, (failed for _, failed, _ in rules)))
+        .select("siret", F.inline(checks))
         .where(F.col("failed"))
         .select("siret", "reason", "value")
     )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
-from etabflow.operators.relational import label_or_code, rank_with_ties
+from etabflow.operators.relational import bounded_broadcast, label_or_code, rank_with_ties
+from etabflow.session import shared_dir
 
 METROPOLITAN_EPSG = "2154"
 
@@ -224,8 +225,12 @@ def legal_unit_site_counts(
 def largest_networks(establishments: DataFrame, names: DataFrame, top: int = 100) -> DataFrame:
     active = establishments.where(fx.is_active("etatAdministratifEtablissement"))
     counts = active.groupBy("siren").agg(F.count(F.lit(1)).alias("active_sites"))
-    ranked = rank_with_ties(counts, "active_sites", "network_rank", top)
-    return ranked.join(names, "siren", "left").select(
+    shared_dir(establishments.sparkSession)
+    ranked = rank_with_ties(counts, "active_sites", "network_rank", top).checkpoint()
+    # A broadcast semi-join moves below the grouping of the names, so that only
+    # the ranked legal units are grouped.
+    named = names.join(bounded_broadcast(ranked.select("siren")), "siren", "left_semi")
+    return ranked.join(named, "siren", "left").select(
         "siren", "raison_sociale", "active_sites", "network_rank"
     )
 
