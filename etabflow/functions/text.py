@@ -51,3 +51,19 @@ def _normalize_batch(names: pd.Series) -> pd.Series:
 def normalized_legal_name(c: Column | str) -> Column:
     """Column form of :func:`normalize_legal_name`."""
     return _normalize_batch(F.col(c) if isinstance(c, str) else c)
+
+
+def bare_lower_case(text: str) -> str:
+    """Decompose, drop combining marks and lower-case; nothing else changes."""
+    decomposed = unicodedata.normalize("NFD", text)
+    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M")).lower()
+
+
+@F.pandas_udf(T.StringType())
+def _bare_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(bare_lower_case, na_action="ignore")
+
+
+def without_case_and_accents(c: Column | str) -> Column:
+    """Column form of :func:`bare_lower_case`."""
+    return _bare_batch(F.col(c) if isinstance(c, str) else c)

@@ -20,11 +20,14 @@ from etabflow.functions.text import normalized_legal_name
 from etabflow.operators.columns import project, require_columns
 from etabflow.operators.graph import connected_components
 from etabflow.operators.relational import aggregate_for_join, filter_equals, filter_prefix, label_or_code, smallest_per_key
+from etabflow.plans import addresses as adr
 from etabflow.plans import changes as chg
+from etabflow.plans import documents as doc
 from etabflow.plans import export as ex
 from etabflow.plans import models as ml
 from etabflow.plans import quality as qa
 from etabflow.plans import register as reg
+from etabflow.plans import releases as rel
 from etabflow.plans import reports as rep
 from etabflow.plans import sketches as sk
 from etabflow.plans import zones as zn
@@ -769,3 +772,82 @@ def refresh_written_register(
 def activity_code_imputation_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the activity-code imputation, per method."""
     return ml.imputation_accuracy(_etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS))
+
+
+# --- releases, replacements and erasure ---------------------------------------
+
+DEPARTMENT_SCHEMA = "departement string, " + reg.PUBLISHED_SCHEMA
+
+
+def _merged_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.upsert_establishments(_etab(spark, base_dir), _changes(spark, base_dir))
+
+
+def publish_monthly_release(spark: SparkSession, base_dir: str, previous_path: str, output_dir: str) -> DataFrame:
+    """Publish the register anew after the month's changes, as ``release`` under
+    ``output_dir``, and beside it the list of sites that differ from the release
+    at ``previous_path``, which stays as it is. Returns that list."""
+    _, ul, geo, labels = register_inputs(spark, base_dir)
+    merged = _merged_establishments(spark, base_dir)
+    release = f"{output_dir}/release"
+    ex.write_by_department(reg.department_register(merged, ul, geo, labels, as_of=REFERENCE_DATE), release)
+    changes = rel.release_changes(
+        ex.read_by_department(spark, previous_path, DEPARTMENT_SCHEMA),
+        ex.read_by_department(spark, release, DEPARTMENT_SCHEMA),
+    )
+    write_parquet(changes, f"{output_dir}/changes")
+    return spark.read.parquet(f"{output_dir}/changes")
+
+
+def publish_with_geojson_labels(spark: SparkSession, base_dir: str, geojson_path: str, labels_path: str) -> DataFrame:
+    """First run on a fresh setup: turn the zones' GeoJSON file into the label
+    CSV at ``labels_path``, then publish the national register with it."""
+    lab.write_label_csv(lab.labels_from_features(lab.read_geojson_features(spark, geojson_path)), labels_path)
+    df = reg.published_register(
+        _etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS), _geo(spark, base_dir),
+        lab.read_label_csv(spark, labels_path), as_of=REFERENCE_DATE,
+    )
+    paths = ex.export(df, new_work_path(spark, "first-run"), None, _dt.datetime.now())
+    return spark.read.parquet(paths.parquet)
+
+
+def replace_export(spark: SparkSession, base_dir: str, output_dir: str) -> DataFrame:
+    """Export department 78's register after the month's changes in place of
+    the earlier export of the same name; returns the rows of both formats."""
+    _, ul, geo, labels = register_inputs(spark, base_dir)
+    df = reg.published_register(
+        _merged_establishments(spark, base_dir), ul, geo, labels,
+        department=DEFAULT_DEPARTMENT, as_of=REFERENCE_DATE,
+    )
+    ex.replaceable_export(df, output_dir, DEFAULT_DEPARTMENT, DUAL_EXPORT_RUN_AT)
+    paths = ex.current_export(spark, output_dir, DEFAULT_DEPARTMENT, DUAL_EXPORT_RUN_AT)
+    return ex.read_both_formats(spark, paths, reg.PUBLISHED_SCHEMA)
+
+
+def erase_restricted_sites(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Erase sites that may not be published from the department register that
+    :func:`resumable_register_export` wrote to ``path``; returns what is left."""
+    restricted = rel.restricted_sites(_etab(spark, base_dir), _t(spark, base_dir, tables.LEGAL_UNITS))
+    ex.erase_sites(spark, path, restricted, DEPARTMENT_SCHEMA)
+    return ex.read_department_export(spark, path, DEPARTMENT_SCHEMA)
+
+
+# --- companies and addresses --------------------------------------------------
+
+
+def company_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One nested document per legal unit with its sites and their zones,
+    written as JSON lines; returns them read back."""
+    path = new_work_path(spark, "documents")
+    doc.company_documents(*register_inputs(spark, base_dir)).write.option("encoding", "UTF-8").json(path)
+    return spark.read.schema(doc.DOCUMENT_SCHEMA).json(path)
+
+
+def zone_status_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone status of sites without a geolocation, from sites at the same address."""
+    return adr.zone_status_recovery(_etab(spark, base_dir), _geo(spark, base_dir))
+
+
+def site_successions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed sites where another legal unit soon opened one in the same activity."""
+    return adr.site_successions(_etab(spark, base_dir))

@@ -7,7 +7,8 @@
   single job.
 * ``resumable_department_export`` writes the same partitioned data set group by
   group, so that a restart after a stop completes it without loss or
-  duplication and repeats one group at most.
+  duplication and repeats one group at most. ``erase_sites`` removes sites from it.
+* ``replaceable_export`` is an ``export`` that a later one of the same name replaces.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etabflow.plans import attempts
 from etabflow.session import HadoopFS
 from etabflow.sources.files import read_excel_csv, write_excel_csv, write_parquet
 
@@ -90,22 +91,19 @@ def read_by_department(
     return df.select(column, *[c for c in df.columns if c != column])
 
 
-DONE_DIR = "_done"
-ATTEMPT = "attempt"
 # The partition value that Spark writes for null and for empty text.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _finished_attempts(fs: HadoopFS, path: str) -> list[str]:
-    names = sorted(fs.list_names(f"{path}/{DONE_DIR}"))
-    return [f"{path}/{ATTEMPT}={name}" for name in names]
-
-
-def finished_departments(spark: SparkSession, path: str, column: str = "departement") -> set[str]:
-    """Partition values of the departments that a resumable export has finished."""
-    fs, prefix = HadoopFS(spark, path), f"{column}="
-    folders = [name for attempt in _finished_attempts(fs, path) for name in fs.list_names(attempt)]
-    return {unquote(name[len(prefix):]) for name in folders if name.startswith(prefix)}
+def current_departments(fs: HadoopFS, path: str, column: str = "departement") -> dict[str, str]:
+    """The folder that holds each department: that of the latest complete
+    attempt which wrote it. Keys are partition values."""
+    folders = {}
+    for attempt in attempts.finished(fs, path):
+        for name in fs.list_names(attempt):
+            if name.startswith(f"{column}="):
+                folders[unquote(name[len(column) + 1 :])] = f"{attempt}/{name}"
+    return folders
 
 
 def resumable_department_export(
@@ -118,18 +116,17 @@ def resumable_department_export(
     """Write ``df`` partitioned by department so the run can be resumed.
 
     Departments are written in groups of ``group_size``, each by one job whose
-    filter reaches the scans. A group goes to a folder of its own, named for
-    this attempt; once it is complete, an empty file of the same name under
-    ``path/_done`` records it. Nothing is renamed or replaced, so this is also
-    safe on object stores. A run that follows a stop skips the recorded groups;
-    the folder of the group that was being written stays unread.
-
-    Readers (:func:`read_department_export`) only see recorded groups. Returns
-    the partition values written by this call.
+    filter reaches the scans. Each group is an attempt of its own (see
+    :mod:`etabflow.plans.attempts`): a run that follows a stop skips the
+    complete ones, and the folder of the group that was being written stays
+    unread.
+
+    Readers use :func:`read_department_export`. Returns the partition values
+    written by this call.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
-    done = finished_departments(spark, path, column)
+    done = set(current_departments(fs, path, column))
     present = [row[0] for row in df.select(F.col(column).cast("string")).distinct().collect()]
     # Null and empty text share a partition and so belong to one group.
     values: dict[str, list[str | None]] = {}
@@ -141,9 +138,9 @@ def resumable_department_export(
         wanted = F.col(column).isin([v for name in group for v in values[name] if v is not None])
         if any(None in values[name] for name in group):
             wanted = wanted | F.col(column).isNull()
-        attempt = uuid.uuid4().hex
-        write_by_department(df.where(wanted), f"{path}/{ATTEMPT}={attempt}", column)
-        fs.touch(f"{path}/{DONE_DIR}/{attempt}")
+        attempt = attempts.new_attempt(fs, path)
+        write_by_department(df.where(wanted), attempt, column)
+        attempts.finish(fs, path, attempt)
         if on_group_done is not None:
             on_group_done(group)
     return todo
@@ -153,8 +150,83 @@ def read_department_export(
     spark: SparkSession, path: str, schema: str, column: str = "departement"
 ) -> DataFrame:
     """Read the completed departments of a resumable export."""
-    attempts = _finished_attempts(HadoopFS(spark, path), path)
-    if not attempts:
+    folders = current_departments(HadoopFS(spark, path), path, column)
+    if not folders:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(*attempts)
-    return df.select(column, *[c for c in df.columns if c not in (column, ATTEMPT)])
+    df = spark.read.schema(schema).option("basePath", path).parquet(*folders.values())
+    return df.select(column, *[c for c in df.columns if c not in (column, attempts.ATTEMPT)])
+
+
+def erase_sites(
+    spark: SparkSession, path: str, erased: DataFrame, schema: str, column: str = "departement"
+) -> list[str]:
+    """Erase the rows of the sirets in ``erased`` from a department export.
+
+    Only departments that hold such a row are written again, without them, as
+    one attempt that then takes their place. A stop midway loses nothing, and
+    running it again finishes the work. No other run may write to ``path``
+    meanwhile.
+
+    The replaced folders, and those that stopped runs left behind, are deleted
+    where this process made them. Returns the others: they may still hold
+    erased rows, and their owner has to delete them.
+    """
+    fs = HadoopFS(spark, path)
+    stored = read_department_export(spark, path, schema, column)
+    erased = erased.select("siret").distinct()
+    hit = [row[0] for row in stored.join(erased, "siret", "left_semi").select(column).distinct().collect()]
+    if hit:
+        wanted = F.col(column).isin([value for value in hit if value is not None])
+        if None in hit:
+            wanted = wanted | F.col(column).isNull()
+        attempt = attempts.new_attempt(fs, path)
+        write_by_department(stored.where(wanted).join(erased, "siret", "left_anti"), attempt, column)
+        folders = current_departments(fs, path, column)
+        for value in hit:
+            # A department that lost all its rows needs its folder as well.
+            fs.mkdirs(f"{attempt}/{folders[value or NO_VALUE].rsplit('/', 1)[1]}")
+        attempts.finish(fs, path, attempt)
+    current = set(current_departments(fs, path, column).values())
+    complete = attempts.finished(fs, path)
+    replaced = [f"{a}/{name}" for a in complete for name in fs.list_names(a) if f"{a}/{name}" not in current]
+    return attempts.discard(fs, replaced + attempts.unfinished(fs, path))
+
+
+def replaceable_export(
+    df: DataFrame, output_dir: str, department: str | None, run_at: _dt.datetime
+) -> ExportPaths:
+    """:func:`export` that takes the place of an earlier one with the same name.
+
+    Both formats lie in one attempt under ``output_dir/<name>`` and are
+    replaced together once both are complete; :func:`current_export` finds
+    them. What they replace is deleted where this process made it.
+    """
+    spark = df.sparkSession
+    path = f"{output_dir}/{base_name(department, run_at)}"
+    fs = HadoopFS(spark, path)
+    earlier = attempts.finished(fs, path)
+    attempt = attempts.new_attempt(fs, path)
+    paths = export(df, attempt, department, run_at)
+    attempts.finish(fs, path, attempt)
+    attempts.discard(fs, earlier)
+    return paths
+
+
+def current_export(
+    spark: SparkSession, output_dir: str, department: str | None, run_at: _dt.datetime
+) -> ExportPaths | None:
+    """The latest complete :func:`replaceable_export` of that name, if any."""
+    name = base_name(department, run_at)
+    complete = attempts.finished(HadoopFS(spark, output_dir), f"{output_dir}/{name}")
+    if not complete:
+        return None
+    return ExportPaths(name, f"{complete[-1]}/{name}.parquet", f"{complete[-1]}/{name}.csv")
+
+
+def read_both_formats(spark: SparkSession, paths: ExportPaths, schema: str) -> DataFrame:
+    """The rows of an export's Parquet and CSV, told apart by ``format``."""
+    parquet = spark.read.schema(schema).parquet(paths.parquet)
+    csv = read_excel_csv(spark, paths.csv, schema)
+    return parquet.select(F.lit("parquet").alias("format"), "*").unionByName(
+        csv.select(F.lit("csv").alias("format"), "*")
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from etabflow import functions as fx
 from etabflow.operators.relational import bounded_broadcast, label_or_code, rank_with_ties
+from etabflow.plans.addresses import site_address
 from etabflow.session import shared_dir
 
 METROPOLITAN_EPSG = "2154"
@@ -255,13 +256,7 @@ def active_address_keys(establishments: DataFrame) -> DataFrame:
         establishments.where(fx.is_active("etatAdministratifEtablissement"))
         .select(
             "siren",
-            fx.address_key(
-                "numeroVoieEtablissement",
-                "indiceRepetitionEtablissement",
-                "typeVoieEtablissement",
-                "libelleVoieEtablissement",
-                "codePostalEtablissement",
-            ).alias("address_key"),
+            site_address().alias("address_key"),
         )
         .where(F.col("address_key").isNotNull())
     )

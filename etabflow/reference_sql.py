@@ -715,3 +715,118 @@ ESTABLISHMENT_HISTORY_EXPORT = f"""
 SELECT strftime(CAST(valid_from AS DATE), '%Y-%m') AS valid_month, *
 FROM ({ESTABLISHMENT_HISTORY_INTERVALS})
 """
+
+
+# --- releases, replacements and erasure ---------------------------------------
+
+
+def _on_merged_stock(query: str) -> str:
+    return query.replace("FROM establishments\n", f"FROM ({ESTABLISHMENT_UPSERT})\n", 1)
+
+
+_PUBLISHED = [
+    "siren", "siret", "type_etablissement", "raison_sociale", "code_postal", "ville", "adresse",
+    "dateCreationEtablissement", "etatAdministratifEtablissement", "dateFermetureEtablissement",
+    "age_entreprise", "is_qpv", "qpv_code", "nom_qpv", "qpv_qualite", "geocodage_qualite",
+]
+
+
+def _release(query: str) -> str:
+    """Per department and site, the distinct values of each column and of all."""
+    values = ", ".join(f"list_sort(list(DISTINCT coalesce('=' || {c}, ''))) AS {c}_values" for c in _PUBLISHED)
+    whole = ", ".join(_PUBLISHED)
+    return f"""
+SELECT departement AS d, siret AS s, list_sort(list(DISTINCT CAST(row({whole}) AS VARCHAR))) AS all_rows, {values}
+FROM ({query}) GROUP BY departement, siret"""
+
+
+_CHANGED = ", ".join(f"CASE WHEN p.{c}_values <> n.{c}_values THEN '{c}' END" for c in sorted(_PUBLISHED))
+
+MONTHLY_RELEASE_CHANGES = f"""
+WITH p AS ({_release(DEPARTMENT_PARTITIONED_REGISTER)}),
+n AS ({_release(_on_merged_stock(DEPARTMENT_PARTITIONED_REGISTER))})
+SELECT coalesce(p.d, n.d) AS departement, coalesce(p.s, n.s) AS siret,
+       CASE WHEN p.s IS NULL THEN 'added' WHEN n.s IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN p.s IS NULL OR n.s IS NULL THEN [] ELSE
+         list_filter([{_CHANGED}], lambda c: c IS NOT NULL) END AS changed_columns
+FROM p FULL OUTER JOIN n ON p.d = n.d AND p.s = n.s
+WHERE p.all_rows IS DISTINCT FROM n.all_rows
+"""
+
+# The national register with labels taken from the zone features.
+FIRST_RUN_FROM_GEOJSON = NATIONAL_PUBLISHED_REGISTER.replace(_ZONE_LABELS, ZONE_LABELS_FROM_GEOJSON, 1)
+
+EXPORT_REPLACEMENT = f"""
+SELECT format, r.* FROM ({INCREMENTAL_REGISTER_REFRESH}) r, (VALUES ('parquet'), ('csv')) f(format)
+"""
+
+RESTRICTED_SITE_ERASURE = f"""
+SELECT * FROM ({DEPARTMENT_PARTITIONED_REGISTER}) WHERE siret NOT IN (
+  SELECT siret FROM establishments WHERE statutDiffusionEtablissement = 'P' OR siren IN (
+    SELECT siren FROM legal_units WHERE statutDiffusionUniteLegale = 'P'))
+"""
+
+# --- companies and addresses --------------------------------------------------
+
+COMPANY_DOCUMENTS = f"""
+WITH r AS ({NATIONAL_PUBLISHED_REGISTER}),
+site AS (
+  SELECT siren, siret, type_etablissement, adresse, code_postal, ville, etatAdministratifEtablissement,
+         coalesce(list_sort(list(DISTINCT {{'qpv_code': qpv_code, 'nom_qpv': nom_qpv}}) FILTER (is_qpv)), []) AS zones
+  FROM r GROUP BY ALL
+),
+company AS (
+  SELECT siren, list({{'siret': siret, 'type_etablissement': type_etablissement, 'adresse': adresse,
+                      'code_postal': code_postal, 'ville': ville,
+                      'etatAdministratifEtablissement': etatAdministratifEtablissement, 'zones': zones}}
+                    ORDER BY siret) AS sites
+  FROM site GROUP BY siren
+)
+SELECT coalesce(u.siren, c.siren) AS siren, raison_sociale, coalesce(sites, []) AS sites
+FROM ({_LEGAL_UNIT_NAMES}) u FULL OUTER JOIN company c ON c.siren = u.siren
+"""
+
+
+def _squeezed(x: str) -> str:
+    return _strip(rf"regexp_replace(upper({x}), '[\s\x0B\x85\p{{Z}}]+', ' ', 'g')")
+
+
+_ADDRESSES = f"""
+  SELECT *, CASE WHEN libelleVoieEtablissement IS NOT NULL AND codePostalEtablissement IS NOT NULL THEN
+    concat_ws(' ', {_squeezed("numeroVoieEtablissement")}, {_squeezed("indiceRepetitionEtablissement")},
+              {_squeezed("typeVoieEtablissement")}, {_squeezed("libelleVoieEtablissement")},
+              {_strip("codePostalEtablissement")}) END AS address_key
+  FROM establishments
+"""
+
+ZONE_STATUS_RECOVERY = f"""
+WITH a AS ({_ADDRESSES}),
+v AS (
+  SELECT DISTINCT a.address_key, a.siret, g.plg_qp24 AS code FROM a JOIN geolocations g ON g.siret = a.siret
+  WHERE g.epsg = '2154' AND g.plg_qp24 <> '' AND a.address_key IS NOT NULL
+),
+best AS (
+  SELECT address_key, code, count(*) AS n,
+         row_number() OVER (PARTITION BY address_key ORDER BY count(*) DESC, code) AS place
+  FROM v GROUP BY address_key, code
+),
+total AS (SELECT address_key, count(DISTINCT siret) AS n FROM v GROUP BY address_key)
+SELECT a.siret, b.code AS qpv_code, CASE WHEN b.code IS NOT NULL THEN {_IS_ZONE.format(x="b.code")} END AS is_qpv,
+       coalesce(t.n, 0) AS evidence_sites, coalesce(b.n, 0) AS agreeing_sites
+FROM a LEFT JOIN best b ON b.address_key = a.address_key AND b.place = 1
+LEFT JOIN total t ON t.address_key = a.address_key
+WHERE a.siret NOT IN (SELECT siret FROM geolocations)
+"""
+
+SITE_SUCCESSIONS = f"""
+WITH s AS (
+  SELECT siret, siren, address_key, activitePrincipaleEtablissement AS activity,
+         {_lenient_date("dateCreationEtablissement")} AS opened_on,
+         CASE WHEN etatAdministratifEtablissement = 'F' THEN {_lenient_date("dateDebut")} END AS closed_on
+  FROM ({_ADDRESSES})
+)
+SELECT c.siret, c.closed_on, o.siret AS successor_siret, o.opened_on
+FROM s c JOIN s o ON o.address_key = c.address_key AND o.activity = c.activity AND o.siren <> c.siren
+  AND o.opened_on BETWEEN c.closed_on AND c.closed_on + 90
+QUALIFY row_number() OVER (PARTITION BY c.siret ORDER BY o.opened_on, o.siret) = 1
+"""

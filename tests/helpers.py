@@ -8,6 +8,8 @@ def norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6) + 0.0
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -152,7 +152,7 @@ def test_resumable_export_after_stops(spark, data_root, tmp_path):
     partial = ex.read_department_export(spark, path, schema)
     assert {r[0] for r in partial.select("departement").distinct().collect()} == set(finished)
     # A stop while the next group was being written leaves an unrecorded folder.
-    ex.write_by_department(df.where("departement = '78'"), f"{path}/{ex.ATTEMPT}=stopped")
+    ex.write_by_department(df.where("departement = '78'"), f"{path}/attempt=00000099-stopped")
     second = ex.resumable_department_export(df, path, group_size=40)
     assert len(finished) == 40 and set(second).isdisjoint(finished)
     assert ex.resumable_department_export(df, path) == []
