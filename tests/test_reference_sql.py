@@ -70,6 +70,9 @@ CASES = {
     "establishment_history_intervals": (jobs.establishment_history_intervals, sql.ESTABLISHMENT_HISTORY_INTERVALS),
     "establishment_history_export": (jobs.establishment_history_export, sql.ESTABLISHMENT_HISTORY_EXPORT),
     "establishment_state_as_of": (jobs.establishment_state_as_of, sql.ESTABLISHMENT_STATE_AS_OF),
+    "company_documents": (jobs.company_documents, sql.COMPANY_DOCUMENTS),
+    "zone_status_recovery": (jobs.zone_status_recovery, sql.ZONE_STATUS_RECOVERY),
+    "site_successions": (jobs.site_successions, sql.SITE_SUCCESSIONS),
     "establishment_upsert": (jobs.establishment_upsert, sql.ESTABLISHMENT_UPSERT),
 }
 
