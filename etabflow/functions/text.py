@@ -64,6 +64,10 @@ def _bare_batch(texts: pd.Series) -> pd.Series:
     return texts.map(bare_lower_case, na_action="ignore")
 
 
+# Spark repeats a deterministic call in every filter that it derives from a join.
+_bare_once = _bare_batch.asNondeterministic()
+
+
 def without_case_and_accents(c: Column | str) -> Column:
     """Column form of :func:`bare_lower_case`."""
-    return _bare_batch(F.col(c) if isinstance(c, str) else c)
+    return _bare_once(F.col(c) if isinstance(c, str) else c)

@@ -31,7 +31,7 @@ from etabflow.plans import releases as rel
 from etabflow.plans import reports as rep
 from etabflow.plans import sketches as sk
 from etabflow.plans import zones as zn
-from etabflow.session import new_work_path
+from etabflow.session import new_work_path, shared_dir
 from etabflow.sources import labels as lab
 from etabflow.sources.files import read_excel_csv, write_excel_csv, write_parquet
 from etabflow.streaming import changes as st
@@ -632,9 +632,12 @@ def stratified_register_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_collision_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legal units whose normalised names coincide."""
-    names = _names(spark, base_dir).select(
+    shared_dir(spark)
+    # Kept, so that each name is normalised once though the join below reads it twice.
+    normalized = _names(spark, base_dir).select(
         "siren", normalized_legal_name("raison_sociale").alias("normalized_name")
-    ).where(F.col("normalized_name").isNotNull())
+    ).checkpoint()
+    names = normalized.where(F.col("normalized_name").isNotNull())
     sizes = aggregate_for_join(names, ["normalized_name"], F.count(F.lit(1)).alias("group_size"))
     return names.join(sizes.where(F.col("group_size") >= 2), "normalized_name").select(
         "siren", "normalized_name", "group_size"
@@ -734,9 +737,8 @@ def stream_zone_closure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_active_sites_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active sites per department, from the stock updated by the feed read as a stream."""
     work = new_work_path(spark, "stream-active")
-    stock = _etab(spark, base_dir)
-    st.run_active_counts(_feed_stream(spark, base_dir), stock, f"{work}/checkpoint", f"{work}/sink")
-    return st.read_active_counts(spark, stock, f"{work}/sink")
+    st.run_site_state(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    return st.read_active_counts(spark, _etab(spark, base_dir), f"{work}/sink")
 
 
 # --- incremental refresh ------------------------------------------------------
@@ -757,9 +759,8 @@ def refresh_written_register(
     """
     changes = _changes(spark, base_dir)
     affected = changes.select("siret").distinct()
-    merged = chg.upsert_establishments(_etab(spark, base_dir), changes).join(
-        affected, "siret", "left_semi"
-    )
+    stock = _etab(spark, base_dir).join(affected, "siret", "left_semi")
+    merged = chg.upsert_establishments(stock, changes)
     _, ul, geo, labels = register_inputs(spark, base_dir)
     fresh = reg.published_register(
         merged, ul, geo, labels, department=department, as_of=REFERENCE_DATE

@@ -18,10 +18,6 @@ EXCEL_SEPARATOR = ";"
 _UNUSED_NULL_MARKER = "\u0001"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Snappy-compressed Parquet. An existing ``path`` is an error unless the
     caller asks for another save mode."""

@@ -77,15 +77,12 @@ def _commit(spark: SparkSession, sink: str, batch_id: int, attempt_id: str) -> N
     HadoopFS(spark, sink).touch(f"{sink}/{COMMITS_DIR}/{batch_id}-{attempt_id}")
 
 
-def committed_attempts(spark: SparkSession, sink: str, before: int | None = None) -> list[str]:
-    """One committed attempt folder per batch id (``batch=<id>/attempt=<a>``),
-    optionally only for batch ids below ``before``."""
+def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
+    """One committed attempt folder per batch id (``batch=<id>/attempt=<a>``)."""
     chosen: dict[int, str] = {}
     for name in HadoopFS(spark, sink).list_names(f"{sink}/{COMMITS_DIR}"):
         batch, attempt = name.split("-", 1)
         b = int(batch)
-        if before is not None and b >= before:
-            continue
         if b not in chosen or attempt < chosen[b]:
             chosen[b] = attempt
     return [f"batch={b}/attempt={a}" for b, a in sorted(chosen.items())]
@@ -126,12 +123,10 @@ def run_to_end(
     return q
 
 
-def _read_batches(
-    spark: SparkSession, sink: str, schema: str, part: str = "", before: int | None = None
-) -> DataFrame:
+def _read_batches(spark: SparkSession, sink: str, schema: str, part: str = "") -> DataFrame:
     """Rows of the committed attempts (one per batch); ``part`` selects a
     sub-folder written by the same attempts."""
-    folders = [f"{sink}/{a}{part}" for a in committed_attempts(spark, sink, before)]
+    folders = [f"{sink}/{a}{part}" for a in committed_attempts(spark, sink)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
@@ -304,89 +299,22 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 # --- live active-site counts per department ----------------------------------
 
 
-def _contribution(state: DataFrame) -> DataFrame:
-    return state.select(
-        fx.department_of_postcode("codePostalEtablissement").alias("departement"),
-        F.when(F.col("etatAdministratifEtablissement") == "A", 1).otherwise(0).alias("active"),
+def _active_sites(sites: DataFrame, weight: int) -> DataFrame:
+    return sites.where(fx.is_active("etatAdministratifEtablissement")).select(
+        fx.department_of_postcode("codePostalEtablissement").alias("departement"), F.lit(weight).alias("sites")
     )
 
 
-def active_count_updater(stock: DataFrame, sink: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch of updated site winners, write the winners and the
-    change they make to the active count of each department.
+def read_active_counts(spark: SparkSession, stock: DataFrame, sink: str) -> DataFrame:
+    """Active sites per department, now: those of the stock, less those of the
+    stock that the feed has touched, plus the touched sites in their current
+    state. Departments without an active site are left out.
 
-    A site's previous state is its winner from earlier batches, else its
-    stock row; the batch's delta is new minus previous contributions. Only
-    the sites of the batch are read back, so each batch costs in proportion
-    to its own size plus a lookup.
+    ``sink`` is that of :func:`run_site_state`, so the stream itself never reads
+    the stock, and only touched sites are joined.
     """
-    stock_state = stock.select("siret", "etatAdministratifEtablissement", "codePostalEtablissement")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select(
-            "siret",
-            F.col("w.etatAdministratifEtablissement").alias("etatAdministratifEtablissement"),
-            F.col("w.codePostalEtablissement").alias("codePostalEtablissement"),
-            "w",
-        )
-        keys = new.select("siret")
-        earlier = None
-        if committed_attempts(spark, sink, before=batch_id):
-            earlier = (
-                _read_batches(spark, sink, _STATE_SCHEMA, part="/winners", before=batch_id)
-                .join(keys, "siret", "left_semi")
-                .groupBy("siret")
-                .agg(F.max("w").alias("w"))
-                .select(
-                    "siret",
-                    F.col("w.etatAdministratifEtablissement").alias("etatAdministratifEtablissement"),
-                    F.col("w.codePostalEtablissement").alias("codePostalEtablissement"),
-                )
-            )
-        from_stock = stock_state.join(keys, "siret", "left_semi")
-        if earlier is not None:
-            from_stock = from_stock.join(earlier.select("siret"), "siret", "left_anti")
-            previous = earlier.unionByName(from_stock)
-        else:
-            previous = from_stock
-        old = _contribution(previous).withColumn("active", -F.col("active"))
-        delta = (
-            _contribution(new)
-            .unionByName(old)
-            .groupBy("departement")
-            .agg(F.sum("active").cast("bigint").alias("delta"))
-        )
-        attempt_id, folder = _new_attempt(batch_id)
-        new.select("siret", "w").write.parquet(f"{sink}/{folder}/winners")
-        delta.write.parquet(f"{sink}/{folder}/deltas")
-        _commit(spark, sink, batch_id, attempt_id)
-
-    return update
-
-
-def run_active_counts(
-    feed: DataFrame, stock: DataFrame, checkpoint: str, sink: str, every: str | None = None
-) -> StreamingQuery:
-    return run_to_end(
-        site_state_updates(feed), checkpoint, active_count_updater(stock, sink), every=every
-    )
-
-
-def read_active_counts(spark: SparkSession, stock: DataFrame, sink: str) -> DataFrame:
-    """Stock counts plus every batch's delta; departments with at least one
-    active site."""
-    base = (
-        _contribution(stock.select("etatAdministratifEtablissement", "codePostalEtablissement"))
-        .groupBy("departement")
-        .agg(F.sum("active").cast("bigint").alias("n"))
-    )
-    deltas = _read_batches(spark, sink, "departement string, delta bigint", part="/deltas")
-    moved = deltas.groupBy("departement").agg(F.sum("delta").alias("d"))
-    out = base.join(moved, base["departement"].eqNullSafe(moved["departement"]), "full_outer").select(
-        F.coalesce(base["departement"], moved["departement"]).alias("departement"),
-        (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).cast("bigint").alias(
-            "active_sites"
-        ),
-    )
-    return out.where(F.col("active_sites") > 0)
+    touched = read_site_state(spark, sink)
+    replaced = stock.join(touched.select("siret"), "siret", "left_semi")
+    sites = _active_sites(stock, 1).unionByName(_active_sites(replaced, -1)).unionByName(_active_sites(touched, 1))
+    counts = sites.groupBy("departement").agg(F.sum("sites").cast("bigint").alias("active_sites"))
+    return counts.where(F.col("active_sites") > 0)

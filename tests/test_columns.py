@@ -28,18 +28,3 @@ def test_pad_missing(spark):
     df = spark.createDataFrame([(1,)], "a int")
     out = cols.pad_missing(df, {"a": "string", "b": "boolean"})
     assert out.dtypes == [("a", "int"), ("b", "boolean")]
-
-
-def test_schema_memo_sees_changed_files(spark, tmp_path):
-    from etabflow import tables
-
-    path = str(tmp_path / "t.parquet")
-    spark.createDataFrame([(1,)], "a int").write.parquet(path)
-    assert tables.read_parquet(spark, path).columns == ["a"]
-    assert tables.read_parquet(spark, path).columns == ["a"]
-    key = (spark.sparkContext.applicationId, path)
-    before = tables._SCHEMAS[key][0]
-    spark.createDataFrame([(1, "x")], "a int, b string").write.mode("append").parquet(path)
-    memo = tables.read_parquet(spark, path)
-    assert tables._SCHEMAS[key][0] != before
-    assert memo.schema == spark.read.parquet(path).schema

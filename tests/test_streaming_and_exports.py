@@ -63,9 +63,9 @@ def test_active_counts_survive_restart(spark, feed_parts, tmp_path):
     stock = tables.read(spark, base, tables.ESTABLISHMENTS)
     src, ck, sink = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "sink")
     _stage(paths, 2, src)
-    st.run_active_counts(st.read_feed(spark, src, max_files_per_trigger=1), stock, ck, sink)
+    st.run_site_state(st.read_feed(spark, src, max_files_per_trigger=1), ck, sink)
     _stage(paths, 6, src)
-    st.run_active_counts(st.read_feed(spark, src, max_files_per_trigger=2), stock, ck, sink)
+    st.run_site_state(st.read_feed(spark, src, max_files_per_trigger=2), ck, sink)
     got = st.read_active_counts(spark, stock, sink)
     merged = chg.upsert_establishments(stock, feed)
     from etabflow import functions as fx
