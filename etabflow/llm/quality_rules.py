@@ -23,15 +23,17 @@ from etabflow.llm.rows import settled
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 #: What each rule measures (too much of it is bad), with a margin that a text
-#: may always differ from its group's upper quartile.
+#: may always differ from its group's median.
 MEASURES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.05),
     "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.10),
     "duplicate_lines": ("n_dup_lines / greatest(n_words, 1)", 0.02),
     "word_length": ("word_chars / greatest(n_words, 1)", 3.0),
 }
-#: A cutoff lies this many quartile distances above the upper quartile.
-FENCE = 4.0
+#: A cutoff lies this many times the distance from lower quartile to median above
+#: the median. Bad texts fill the upper end of a measure, so up to half of a
+#: group can be bad before they move its cutoff to their own level.
+FENCE = 9.0
 #: Documents that a source or language needs for cutoffs of its own.
 LEAST_DOCUMENTS = 200
 
@@ -88,8 +90,8 @@ def text_counts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("d
 
 
 def _cutoff(sketch: Column, margin: float) -> Column:
-    lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return upper + F.greatest(FENCE * (upper - lower), F.lit(margin))
+    lower, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+    return median + F.greatest(FENCE * (median - lower), F.lit(margin))
 
 
 def adaptive_cutoffs(counts: DataFrame) -> DataFrame:

@@ -143,6 +143,17 @@ def test_weak_labels_find_broken_texts(spark):
     assert len(rows) == 201 and right >= 190
 
 
+def _clean_text(words: int) -> str:
+    return _text(words).replace("###", "word")
+
+
+def test_junk_does_not_lift_its_own_cutoff(spark):
+    # Made up: 40 % of the source are texts full of symbols.
+    texts = [(i, " ".join(w + "$$$" * (i % 5 < 2) for w in _clean_text(40).split()), "en", "forum") for i in range(400)]
+    rows = quality_rules.judge_quality(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in rows if r.kept} == {i for i in range(400) if i % 5 >= 2}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     none.write.parquet(str(tmp_path / "in"))
