@@ -100,6 +100,13 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], measures: np.ndarray, good: n
     return HashedScorer(weights[0].astype(np.float32), weights[1], float(weights[2][0]))
 
 
+def drawn(hashed: Column, rows: int) -> Column:
+    """Whether the scorer learns from a document with this 64-bit hash; true for
+    about TRAINING_ROWS of ``rows`` documents, however many there are."""
+    share = min(1.0, TRAINING_ROWS / max(1, rows))
+    return hashed <= F.lit(int(share * 2**64) - 2**63 - 1).cast("long")
+
+
 def classify_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """Score each document's quality from 0 to 1.
 
@@ -134,9 +141,8 @@ def classify_quality(docs: DataFrame, text: str = "text") -> DataFrame:
                 }
             )
 
-    part = min(1.0, TRAINING_ROWS / max(1, sum(p.n for p in patterns)))
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(part * 1_000_000))
-    sample = measured(drawn).mapInArrow(bags, "votes array<int>, measures array<double>, grams binary, shares binary")
+    learnt = rows.where(drawn(F.xxhash64("doc_id", "text"), sum(p.n for p in patterns)))
+    sample = measured(learnt).mapInArrow(bags, "votes array<int>, measures array<double>, grams binary, shares binary")
     sample = sample.limit(2 * TRAINING_ROWS).collect()
     scorer = docs.sparkSession.sparkContext.broadcast(
         fit(

@@ -143,6 +143,13 @@ def test_weak_labels_find_broken_texts(spark):
     assert len(rows) == 201 and right >= 190
 
 
+def test_huge_tables_give_a_training_sample(spark):
+    # A hundredth of ten billion documents holds about a hundredth of the sample.
+    part = spark.range(100_000_000).where(weak_labels.drawn(F.xxhash64("id"), 10_000_000_000))
+    assert 10 <= part.count() <= 60
+    assert spark.range(1000).where(weak_labels.drawn(F.xxhash64("id"), 1000)).count() == 1000
+
+
 def _clean_text(words: int) -> str:
     return _text(words).replace("###", "word")
 
