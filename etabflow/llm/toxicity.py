@@ -113,10 +113,12 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> SubwordMode
     (1 or 0; other values are left out).
 
     Of each class the model sees TRAINING_ROWS documents at most, drawn by a
-    hash of their id. Tasks count the n-grams of their whole texts; the driver
+    hash of their id; its base rate is that of all labels. Tasks count the n-grams of their whole texts; the driver
     gets those counts summed up, and then each text's telling n-grams only.
     Without labelled documents the model gives every text the same score.
     """
+    labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("toxic").agg(F.count_distinct("doc_id").alias("texts")).collect()
+    drawn_share = {0: 1.0, 1: 1.0} | {int(r.toxic): min(1.0, TRAINING_ROWS[int(r.toxic)] / max(1, r.texts)) for r in labelled}
     drawn = [
         labels.where(F.col("toxic") == label)
         .select("doc_id", "toxic")
@@ -160,7 +162,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> SubwordMode
     # A repeated doc_id must not widen the sample beyond its bound.
     rows = sample.mapInArrow(pick, "toxic int, grams binary, shares binary").limit(sum(TRAINING_ROWS.values())).collect()
     bags = [(np.frombuffer(r.grams, np.int32), np.frombuffer(r.shares, np.float32)) for r in rows]
-    return fit(bags, np.array([r.toxic for r in rows], int))
+    model = fit(bags, np.array([r.toxic for r in rows], int))
+    # The bounds thin out one class more than the other.
+    model.bias -= float(np.log(drawn_share[1] / drawn_share[0]))
+    return model
 
 
 def score_texts(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:

@@ -143,6 +143,15 @@ def test_weak_labels_find_broken_texts(spark):
     assert len(rows) == 201 and right >= 190
 
 
+def test_toxicity_keeps_the_base_rate_of_all_labels(spark, monkeypatch):
+    # Made up: "badword" is in four of five toxic texts and in one of five others.
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", {1: 100, 0: 100})
+    rows = [(i, "the same words" + " badword" * ((i // 10 % 5 == 0) != (i % 10 == 0)), int(i % 10 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
+    assert model.scores([text for _, text, _ in rows]).mean() == pytest.approx(0.1, abs=0.04)
+
+
 def test_huge_tables_give_a_training_sample(spark):
     # A hundredth of ten billion documents holds about a hundredth of the sample.
     part = spark.range(100_000_000).where(weak_labels.drawn(F.xxhash64("id"), 10_000_000_000))
