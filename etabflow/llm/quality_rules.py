@@ -4,7 +4,8 @@ A share of symbols that is odd in one source is normal in another. Each rule's
 cutoff therefore comes from the distribution of its measure within the
 document's language and source, held in mergeable quantile sketches: tasks
 sketch their rows, and sketches merge into those of a source, a language and
-the whole table. The cutoffs are then joined to the documents.
+the whole table. The fewer documents a group has, the more it leans on the
+wider one. The cutoffs are then joined to the documents.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ MEASURES = {
 #: the median. Bad texts fill the upper end of a measure, so up to half of a
 #: group can be bad before they move its cutoff to their own level.
 FENCE = 9.0
-#: Documents that a source or language needs for cutoffs of its own.
-LEAST_DOCUMENTS = 200
+#: With this many documents, a group's own quartiles count as much as those of the
+#: wider group that it belongs to.
+EVEN_DOCUMENTS = 50
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[[ord(c) for c in SYMBOLS]] = True
@@ -89,28 +91,40 @@ def text_counts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("d
     return rows.mapInArrow(_counts, rows.select("row", *[F.lit(0).cast("long").alias(n) for n in names]).schema)
 
 
-def _cutoff(sketch: Column, margin: float) -> Column:
-    lower, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+def _quartiles() -> Column:
+    """Lower quartile and median of each measure."""
+    both = lambda name: F.array(*[F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5)])
+    return F.struct(*[both(name).alias(name) for name in MEASURES])
+
+
+def _blended(own: Column, documents: Column, wider: Column) -> Column:
+    """Quartiles of a group of so many documents, leaning on those of a wider one."""
+    part = documents / (documents + EVEN_DOCUMENTS)
+    both = lambda name: F.array(*[part * own[name][i] + (1 - part) * wider[name][i] for i in (0, 1)])
+    return F.struct(*[both(name).alias(name) for name in MEASURES])
+
+
+def _cutoff(quartiles: Column, margin: float) -> Column:
+    lower, median = quartiles[0], quartiles[1]
     return median + F.greatest(FENCE * (median - lower), F.lit(margin))
 
 
 def adaptive_cutoffs(counts: DataFrame) -> DataFrame:
     """Cutoffs per language and source (``lang``, ``source`` and a column per
-    measure). Groups of under LEAST_DOCUMENTS documents take those of their
-    language, and small languages those of the whole table."""
+    measure). The quartiles of a source are blended with those of its language by
+    number of documents, and those of a language with the whole table's."""
     sketches = [F.kll_sketch_agg_double(F.expr(measure)).alias(name) for name, (measure, _) in MEASURES.items()]
     sketched = settled(counts.groupBy("row.lang", "row.source").agg(F.count(F.lit(1)).alias("documents"), *sketches))
     merged = [F.sum("documents").alias("documents"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
-    cutoffs = F.struct(*[_cutoff(F.col(name), margin).alias(name) for name, (_, margin) in MEASURES.items()])
-    enough = F.col("documents") >= LEAST_DOCUMENTS
 
-    overall = sketched.agg(*merged).where("documents > 0").select(cutoffs.alias("c")).first()
-    overall = F.struct(*[F.lit(overall.c[name] if overall else None).cast("double").alias(name) for name in MEASURES])
-    language = sketched.groupBy("lang").agg(*merged).select("lang", F.when(enough, cutoffs).alias("of_language")).alias("l")
-    own = sketched.select("lang", "source", F.when(enough, cutoffs).alias("own")).alias("o")
+    overall = sketched.agg(*merged).where("documents > 0").select(_quartiles().alias("q")).first()
+    known = lambda name: F.array(*[F.lit(overall.q[name][i] if overall else None).cast("double") for i in (0, 1)])
+    overall = F.struct(*[known(name).alias(name) for name in MEASURES])
+    language = sketched.groupBy("lang").agg(*merged).select("lang", _blended(_quartiles(), F.col("documents"), overall).alias("usual")).alias("l")
+    own = sketched.select("lang", "source", "documents", _quartiles().alias("own")).alias("o")
     joined = own.join(language, F.col("o.lang").eqNullSafe(F.col("l.lang")))
-    chosen = F.coalesce("own", "of_language", overall)
-    return joined.select("o.lang", "o.source", chosen.alias("cutoffs")).select("lang", "source", "cutoffs.*")
+    joined = joined.select("o.lang", "o.source", _blended(F.col("own"), F.col("documents"), F.col("usual")).alias("q"))
+    return joined.select("lang", "source", *[_cutoff(F.col("q")[name], margin).alias(name) for name, (_, margin) in MEASURES.items()])
 
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:

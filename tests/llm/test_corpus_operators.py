@@ -170,6 +170,14 @@ def test_junk_does_not_lift_its_own_cutoff(spark):
     assert {r.doc_id for r in rows if r.kept} == {i for i in range(400) if i % 5 >= 2}
 
 
+def test_small_unusual_sources_keep_their_clean_texts(spark):
+    # Made up: every tenth word of the small source is made of symbols.
+    texts = [(i, _clean_text(40), "en", "news") for i in range(400)]
+    texts += [(i, " ".join(_clean_text(9) + " $$$$" for _ in range(4)), "en", "code") for i in range(400, 500)]
+    rows = quality_rules.judge_quality(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).collect()
+    assert len(rows) == 500 and all(r.kept for r in rows)
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     none.write.parquet(str(tmp_path / "in"))
