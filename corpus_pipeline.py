@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Each document's token ids beside its columns."""
-    return tokens.encode_texts(docs, queries.tokenizer_path())
+    """Each document's token ids, and the text decoded from them, beside its columns."""
+    return tokens.encode_texts(docs, queries.tokenizer_path(), decode=True)
 
 
 STAGES = [

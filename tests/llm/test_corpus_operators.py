@@ -197,6 +197,14 @@ def test_empty_tables(spark, docs, tmp_path):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_pipeline_ends_with_decoded_texts(spark, docs):
+    import corpus_pipeline
+
+    whole = Tokenizer.from_file(queries.tokenizer_path())
+    for row in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect():
+        assert row.decoded == whole.decode(np.frombuffer(row.ids, "<u4").tolist(), skip_special_tokens=False)
+
+
 def test_pipeline_stages(spark, data_root):
     import corpus_pipeline
 
