@@ -33,6 +33,8 @@ _INSIDE, _LAST = 0xE000, 0xE100
 #: Below this character, letters and digits are the same in every version of
 #: Unicode, so the faster of two regular-expression engines may split words.
 _SETTLED = "\u0180"
+#: White space other than the ASCII characters that end a word.
+_INNER_SPACE = re.compile(r"[^\S ]")
 
 
 def _spelled_bytes() -> list[str]:
@@ -95,13 +97,20 @@ class ForcedBoundaryCodec:
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words without ASCII white space and remember their ids."""
-        normal = self._normalizer.normalize_str(b" ".join(words).decode())
-        if normal.count(" ") != len(words) - 1:  # other white space inside a word
-            if len(words) > 1:
-                for word in words:
-                    self._learn([word])
-                return
-            normal = normal.replace(" ", "\n")
+        joined = b" ".join(words).decode()
+        if len(words) == 1:
+            normal = self._normalizer.normalize_str(joined).replace(" ", "\n")
+        elif _INNER_SPACE.search(joined):
+            # Normalized to spaces, such characters would split a word or merge
+            # it with its neighbours, so each of these words is encoded alone.
+            alone = {w for w in words if _INNER_SPACE.search(w.decode())}
+            for word in alone:
+                self._learn([word])
+            if together := [w for w in words if w not in alone]:
+                self._learn(together)
+            return
+        else:
+            normal = self._normalizer.normalize_str(joined)
         symbols = np.frombuffer(self._pieces(normal).encode(), np.uint8)
         space = (symbols == 32) | (symbols == 10)
         ends = np.flatnonzero(space[1:] & ~space[:-1])  # the last byte of each piece

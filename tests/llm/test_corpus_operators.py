@@ -67,6 +67,22 @@ def test_tokens_match_the_library(docs):
         assert row.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_other_white_space_leaves_the_neighbours_ids_alone():
+    path = queries.tokenizer_path()
+    whole = Tokenizer.from_file(path)
+    draw = random.Random(11)
+    spaces = ["\xa0", "\u3000", "\x85", "\u2028", "\x1c", "\u200b"]
+    words = ["mer", "une", "gare", "Été", "l'eau", "x1", *spaces, *(a + "mot" for a in spaces), *("mot" + a for a in spaces), *("un" + a + "mot" for a in spaces)]
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    codec = tokens.ForcedBoundaryCodec(definition)
+    for _ in range(3000):
+        if draw.random() < 0.05:
+            codec._known.clear()
+        text = " ".join(draw.choices(words, k=draw.randrange(1, 12)))
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_highest_inner_products(spark):
     vectors = {i: [round(DRAW.gauss(0, 1), 2) for _ in range(40)] for i in range(120)}
     vectors |= {i: vectors[3] for i in range(120, 130)}  # ties
