@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import xxhash
 
@@ -109,3 +110,86 @@ def mix_targets(sizes: dict[str | None, int], weights: tuple[int, ...], share: f
         if not above:
             return full | targets
         full |= above
+
+
+Turn = tuple[str, str]  # role, text
+
+
+def in_order(rows: list[tuple[int, int | None, str | None, str | None]]) -> dict[int, list[Turn]]:
+    """Each conversation's turns by number (nulls first), role and text."""
+    out: dict[int, list] = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        out[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {c: [t[2:] for t in sorted(turns)] for c, turns in out.items()}
+
+
+def trie_nodes(conversations: dict[int, list[Turn]]) -> list[tuple]:
+    members: dict[tuple, list[int]] = defaultdict(list)
+    children: dict[tuple, set] = defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(conv_id)
+            if d:
+                children[tuple(turns[: d - 1])].add(tuple(turns[:d]))
+    leaves, saved, out = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        inside = members[node]
+        leaves[node] = sum(leaves[c] for c in children[node]) or 1
+        saved[node] = sum(saved[c] for c in children[node]) + ((len(inside) - 1) * len(node[-1][1]) if node else 0)
+        ends = ",".join(str(c) for c in inside if len(conversations[c]) == len(node))
+        parent = members[node[:-1]][0] if node else None
+        out.append((inside[0], len(node), parent, len(inside), len(children[node]), leaves[node], saved[node], sha(ends)))
+    return out
+
+
+#: Which role may follow in a sound conversation: before, after s, after u, after a.
+GRAMMAR = {("", "s"): "s", ("", "u"): "u", ("s", "u"): "u", ("u", "a"): "a", ("a", "u"): "u"}
+
+
+def cheapest_repair(turns: list[tuple[str, str]]) -> tuple[int, str]:
+    """Cost and audit over all ways to edit turns of (initial, fault)."""
+
+    @lru_cache(None)
+    def rest(i: int, state: str, inserted: int) -> tuple[int, str]:
+        ways = [(0, "")] if i == len(turns) and state in ("", "a") else []
+        for (before, role), after in GRAMMAR.items():
+            if before != state:
+                continue
+            if role != "s" and inserted < 3:
+                cost, audit = rest(i, after, inserted + 1)
+                ways.append((cost + 5, "I" + audit))
+            if i < len(turns) and turns[i][1] not in ("blank", "duplicate") and (role != "s" or turns[i][0] == "s"):
+                cost, audit = rest(i + 1, after, 0)
+                same = turns[i][0] == role
+                ways.append((cost + (not same) + 5 * (turns[i][1] == "truncated"), "RK"[same] + audit))
+        if i < len(turns):
+            cost, audit = rest(i + 1, state, 0)
+            ways.append((cost + 2, "D" + audit))
+        return min(ways, default=(math.inf, ""))
+
+    return rest(0, "", 0)
+
+
+def repair(numbered: list[tuple[int | None, str, str]]) -> tuple:
+    """gaps, blank, duplicate, truncated, illegal, cost, audit and the hash of
+    the repaired transcript, for one conversation's (turn, role, text) in order."""
+    numbers = {t for t, *_ in numbered if t is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    turns, seen = [], set()
+    for _, role, text in numbered:
+        bare = text.rstrip(SPACES)
+        fault = "blank" if not bare else "duplicate" if (role, text) in seen else "" if bare[-1] in ".!?" else "truncated"
+        seen.add((role, text))
+        turns.append((role[:1], fault))
+    illegal = sum(a + b not in ("su", "ua", "au") for (a, _), (b, _) in zip(turns, turns[1:]))
+    cost, audit = cheapest_repair(turns)
+    made, rows = [], iter(numbered)
+    system = next((r[0] for r, e in zip(turns, audit.replace("I", "")) if e != "D"), "") == "s" and audit.lstrip("D")[:1] == "K"
+    for edit in audit:
+        role, text = ("", "") if edit == "I" else next(rows)[1:]
+        if edit in "RI":
+            role = "assistant" if (len(made) - system) % 2 else "user"
+        if edit != "D":
+            made.append(f"{role}:{text}")
+    faults = Counter(f for _, f in turns)
+    return gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, audit, sha("\n".join(made))
