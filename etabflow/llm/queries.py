@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etabflow.llm import line_dedup, mixing, quality_rules, sharding, simhash, substring_dedup, tokens, top_k, toxicity, weak_labels
+from etabflow.llm import private_data as private
 from etabflow.session import new_work_path
 
 SHARDS = 40
@@ -121,3 +122,13 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("size") * F.size("moments")).alias("taken"),
         F.array_min("moments").alias("first_moment"),
     ).orderBy(F.col("first_moment").asc_nulls_last(), "doc_id")
+
+
+def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: how much the patterns find, a digest of
+    where, and all spans."""
+    found = private.find_private_data(documents(spark, base_dir).select("doc_id", "text"))
+    counts = [F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in private.KINDS]
+    return found.select(
+        "document.doc_id", *counts, F.sha2(private.as_text(F.col("found")), 256).alias("base_sha256"), private.as_text(F.col("spans")).alias("spans")
+    )

@@ -193,3 +193,29 @@ def repair(numbered: list[tuple[int | None, str, str]]) -> tuple:
             made.append(f"{role}:{text}")
     faults = Counter(f for _, f in turns)
     return gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, audit, sha("\n".join(made))
+
+
+PRIVATE = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def private_data(text: str | None) -> str:
+    """What the patterns find, as kind:start:end in order."""
+    out = []
+    for place, (kind, pattern) in enumerate(PRIVATE.items()):
+        for match in re.finditer(pattern, text or ""):
+            digits = [int(c) for c in match[0] if c in "0123456789"]
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            good = {
+                "email": True,
+                "ip": kind == "ip" and all(int(part) <= 255 for part in match[0].split(".")),
+                "card": 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0,
+                "phone": 9 <= len(digits) <= 15,
+            }
+            if good[kind]:
+                out.append((match.start(), place, f"{kind}:{match.start()}:{match.end()}"))
+    return ",".join(text for *_, text in sorted(out))
