@@ -21,6 +21,7 @@ from etabflow.operators.columns import project, require_columns
 from etabflow.operators.graph import connected_components
 from etabflow.operators.relational import aggregate_for_join, filter_equals, filter_prefix, label_or_code, smallest_per_key
 from etabflow.plans import addresses as adr
+from etabflow.plans import bitemporal as bt
 from etabflow.plans import changes as chg
 from etabflow.plans import documents as doc
 from etabflow.plans import export as ex
@@ -30,6 +31,7 @@ from etabflow.plans import register as reg
 from etabflow.plans import releases as rel
 from etabflow.plans import reports as rep
 from etabflow.plans import sketches as sk
+from etabflow.plans import survival as sv
 from etabflow.plans import zones as zn
 from etabflow.session import new_work_path, shared_dir
 from etabflow.sources import labels as lab
@@ -583,6 +585,14 @@ def establishment_history_export(spark: SparkSession, base_dir: str) -> DataFram
     return back.select(*[c.split()[0] for c in HISTORY_EXPORT_SCHEMA.split(", ")])
 
 
+def register_as_known_on(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of every site on two time axes, when its states held and when
+    the register said so, written as a table; returns the table read back."""
+    path = new_work_path(spark, "known-history")
+    write_parquet(bt.known_history(_etab(spark, base_dir), _changes(spark, base_dir)), path)
+    return spark.read.parquet(path)
+
+
 def establishment_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every site's state as valid at a past instant, from stock and feed."""
     return chg.state_as_of(_etab(spark, base_dir), _changes(spark, base_dir), STATE_AS_OF_INSTANT)
@@ -673,6 +683,14 @@ def nearest_zone_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return zn.nearest_zone(sites, _t(spark, base_dir, tables.ZONE_FEATURES))
 
 
+# --- survival -----------------------------------------------------------------
+
+
+def closure_survival_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per activity, the chance that a site is still open n years after its creation."""
+    return sv.survival_curves(sv.site_durations(_etab(spark, base_dir), REFERENCE_DATE))
+
+
 # --- models -------------------------------------------------------------------
 
 

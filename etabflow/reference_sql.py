@@ -830,3 +830,57 @@ FROM s c JOIN s o ON o.address_key = c.address_key AND o.activity = c.activity A
   AND o.opened_on BETWEEN c.closed_on AND c.closed_on + 90
 QUALIFY row_number() OVER (PARTITION BY c.siret ORDER BY o.opened_on, o.siret) = 1
 """
+
+# --- two time axes --------------------------------------------------------------
+
+# Every message is compared with what was known at each time its site heard
+# something; neighbouring times with the same validity are joined.
+REGISTER_AS_KNOWN_ON = """
+WITH m AS (
+  SELECT siret, NULL AS change_id, TIMESTAMP '0001-01-01' AS changed, TIMESTAMP '0001-01-01' AS received,
+         etatAdministratifEtablissement AS state, codePostalEtablissement AS postcode FROM establishments
+  UNION ALL
+  SELECT DISTINCT siret, change_id, changed_at, received_at, etatAdministratifEtablissement, codePostalEtablissement
+  FROM establishment_changes
+),
+k AS (SELECT siret, received AS known, lead(received) OVER (PARTITION BY siret ORDER BY received) AS next_known
+      FROM (SELECT DISTINCT siret, received FROM m)),
+v AS (SELECT m.*, known, next_known,
+             lead(changed) OVER (PARTITION BY m.siret, known ORDER BY changed, change_id NULLS FIRST) AS valid_to
+      FROM m JOIN k ON k.siret = m.siret AND m.received <= known),
+s AS (SELECT *, CASE WHEN valid_to IS DISTINCT FROM lag(valid_to) OVER w OR lag(known) OVER w IS NULL THEN 1 ELSE 0 END AS starts
+      FROM v WINDOW w AS (PARTITION BY siret, change_id ORDER BY known)),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY siret, change_id ORDER BY known) AS period FROM s)
+SELECT siret, change_id, nullif(changed, TIMESTAMP '0001-01-01') AS valid_from, valid_to,
+       nullif(min(known), TIMESTAMP '0001-01-01') AS known_from,
+       CASE WHEN count(next_known) = count(*) THEN max(next_known) END AS known_to, any_value(state), any_value(postcode)
+FROM g WHERE valid_to IS DISTINCT FROM changed
+GROUP BY siret, change_id, changed, valid_to, period
+"""
+
+
+# --- survival -------------------------------------------------------------------
+
+# Straight from the definition: every closing duration is one factor.
+CLOSURE_SURVIVAL_CURVES = f"""
+WITH d AS (
+  SELECT substr(activitePrincipaleEtablissement, 1, 2) AS division, etatAdministratifEtablissement AS state,
+         {_lenient_date("dateCreationEtablissement")} AS created,
+         CASE WHEN etatAdministratifEtablissement = 'F' THEN {_lenient_date("dateDebut")} END AS ended
+  FROM establishments
+),
+s AS (
+  SELECT division, coalesce(ended <= DATE '2026-01-01', false) AS closed,
+         least(coalesce(ended, DATE '2026-01-01'), DATE '2026-01-01') - created AS days
+  FROM d WHERE created <= DATE '2026-01-01' AND (state = 'A' OR (state = 'F' AND ended >= created))
+),
+t AS (
+  SELECT a.division, a.days, 1 - sum(CAST(b.closed AND b.days = a.days AS INT)) / count(*) AS factor
+  FROM (SELECT DISTINCT division, days FROM s) a JOIN s b ON b.division IS NOT DISTINCT FROM a.division AND b.days >= a.days
+  GROUP BY a.division, a.days
+),
+y AS (SELECT division, years, count(*) AS at_risk FROM s, range(1, 500) r(years) WHERE days >= 365.25 * years GROUP BY division, years)
+SELECT y.division, CAST(years AS INT) AS years, at_risk, coalesce(product(factor), 1) AS survival
+FROM y LEFT JOIN t ON t.division IS NOT DISTINCT FROM y.division AND t.days <= 365.25 * years
+GROUP BY y.division, years, at_risk
+"""

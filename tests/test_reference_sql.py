@@ -45,6 +45,7 @@ CASES = {
     "zone_closure_rate_by_month": (jobs.zone_closure_rate_by_month, sql.ZONE_CLOSURE_RATE_BY_MONTH),
     "closures_by_month": (jobs.closures_by_month, sql.CLOSURES_BY_MONTH),
     "survival_cohorts": (jobs.survival_cohorts, sql.SURVIVAL_COHORTS),
+    "closure_survival_curves": (jobs.closure_survival_curves, sql.CLOSURE_SURVIVAL_CURVES),
     "age_band_distribution": (jobs.age_band_distribution, sql.AGE_BAND_DISTRIBUTION),
     "geocoding_quality_mix": (jobs.geocoding_quality_mix, sql.GEOCODING_QUALITY_MIX),
     "register_quality_scorecard": (jobs.register_quality_scorecard, sql.REGISTER_QUALITY_SCORECARD),
@@ -69,6 +70,7 @@ CASES = {
     "zone_change_summary": (jobs.zone_change_summary, sql.ZONE_CHANGE_SUMMARY),
     "establishment_history_intervals": (jobs.establishment_history_intervals, sql.ESTABLISHMENT_HISTORY_INTERVALS),
     "establishment_history_export": (jobs.establishment_history_export, sql.ESTABLISHMENT_HISTORY_EXPORT),
+    "register_as_known_on": (jobs.register_as_known_on, sql.REGISTER_AS_KNOWN_ON),
     "establishment_state_as_of": (jobs.establishment_state_as_of, sql.ESTABLISHMENT_STATE_AS_OF),
     "company_documents": (jobs.company_documents, sql.COMPANY_DOCUMENTS),
     "zone_status_recovery": (jobs.zone_status_recovery, sql.ZONE_STATUS_RECOVERY),
