@@ -23,6 +23,7 @@ from etabflow.operators.relational import aggregate_for_join, filter_equals, fil
 from etabflow.plans import addresses as adr
 from etabflow.plans import bitemporal as bt
 from etabflow.plans import changes as chg
+from etabflow.plans import disclosure as dc
 from etabflow.plans import documents as doc
 from etabflow.plans import export as ex
 from etabflow.plans import models as ml
@@ -683,6 +684,15 @@ def nearest_zone_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return zn.nearest_zone(sites, _t(spark, base_dir, tables.ZONE_FEATURES))
 
 
+# --- publishable counts -------------------------------------------------------
+
+
+def disclosure_safe_zone_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active sites per priority zone and activity division with totals, from
+    which nobody can work out a count of one or two."""
+    return dc.safe_counts(rep.zone_sector_mix(_etab(spark, base_dir), _geo(spark, base_dir)))
+
+
 # --- survival -----------------------------------------------------------------
 
 
