@@ -719,29 +719,33 @@ def activity_code_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- change feed read as a stream ---------------------------------------------
+#
+# Each job keeps its progress, state and output under ``work``. Given the folder
+# of an earlier run, it continues where that run stopped and reads new messages
+# only; without one it starts afresh in a new folder.
 
 
 def _feed_stream(spark, base_dir):
     return st.read_feed(spark, tables.table_path(base_dir, tables.ESTABLISHMENT_CHANGES))
 
 
-def stream_establishment_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_establishment_state(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Current state of every site in the feed, maintained by a stream."""
-    work = new_work_path(spark, "stream-state")
+    work = work or new_work_path(spark, "stream-state")
     st.run_site_state(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
     return st.read_site_state(spark, f"{work}/sink")
 
 
-def stream_change_counts_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_change_counts_windowed(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Daily change counts by kind from the feed read as a stream (late messages tolerated two days)."""
-    work = new_work_path(spark, "stream-counts")
+    work = work or new_work_path(spark, "stream-counts")
     st.run_windowed_counts(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
     return st.read_windowed_counts(spark, f"{work}/sink")
 
 
-def stream_late_change_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_change_quarantine(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Messages arriving over a day after the change, diverted by a stream to quarantine."""
-    work = new_work_path(spark, "stream-late")
+    work = work or new_work_path(spark, "stream-late")
     st.run_late_quarantine(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
     return st.read_quarantine(spark, f"{work}/sink")
 
@@ -752,9 +756,9 @@ def zone_sites_with_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_or_code(members, zone_label_table(spark, base_dir))
 
 
-def stream_zone_closure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_zone_closure_alerts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Closures of sites in priority zones, alerted by a stream."""
-    work = new_work_path(spark, "stream-alerts")
+    work = work or new_work_path(spark, "stream-alerts")
     st.run_closure_alerts(
         _feed_stream(spark, base_dir), zone_sites_with_labels(spark, base_dir),
         f"{work}/checkpoint", f"{work}/sink",
@@ -762,13 +766,30 @@ def stream_zone_closure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.read_alerts(spark, f"{work}/sink")
 
 
-def stream_active_sites_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_active_sites_by_department(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Active sites per department, from the stock updated by the feed read as a stream."""
-    work = new_work_path(spark, "stream-active")
+    work = work or new_work_path(spark, "stream-active")
     st.run_site_state(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
     return st.read_active_counts(spark, _etab(spark, base_dir), f"{work}/sink")
 
 
+def stream_takeover_alerts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Likely takeovers: a site closes and another legal unit opens one at the
+    same address within a month, alerted by a stream."""
+    work = work or new_work_path(spark, "stream-takeovers")
+    st.run_takeover_alerts(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    return st.read_takeover_alerts(spark, f"{work}/sink")
+
+
+def stream_reopening_watch(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Closures in priority zones whose site did not reopen within a week,
+    alerted by a stream once the week is over."""
+    work = work or new_work_path(spark, "stream-reopenings")
+    watched = rep.zone_memberships(_geo(spark, base_dir))
+    st.run_reopening_watch(_feed_stream(spark, base_dir), watched, f"{work}/checkpoint", f"{work}/sink")
+    return st.read_reopening_watch(spark, f"{work}/sink")
+
+
 # --- incremental refresh ------------------------------------------------------
 
 

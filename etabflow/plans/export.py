@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,8 @@ class ExportPaths:
     base_name: str
     parquet: str
     csv: str
+    # Folders of replaced exports that remain, for their owner to delete.
+    left_over: tuple[str, ...] = ()
 
 
 def export(
@@ -193,23 +195,27 @@ def erase_sites(
 
 
 def replaceable_export(
-    df: DataFrame, output_dir: str, department: str | None, run_at: _dt.datetime
+    df: DataFrame,
+    output_dir: str,
+    department: str | None,
+    run_at: _dt.datetime,
+    single_csv_file: bool = False,
 ) -> ExportPaths:
     """:func:`export` that takes the place of an earlier one with the same name.
 
     Both formats lie in one attempt under ``output_dir/<name>`` and are
     replaced together once both are complete; :func:`current_export` finds
-    them. What they replace is deleted where this process made it.
+    them. What they replace, and what stopped runs left, is deleted where this
+    process made it; the other folders are named in ``left_over``.
     """
     spark = df.sparkSession
     path = f"{output_dir}/{base_name(department, run_at)}"
     fs = HadoopFS(spark, path)
-    earlier = attempts.finished(fs, path)
+    earlier = attempts.finished(fs, path) + attempts.unfinished(fs, path)
     attempt = attempts.new_attempt(fs, path)
-    paths = export(df, attempt, department, run_at)
+    paths = export(df, attempt, department, run_at, single_csv_file)
     attempts.finish(fs, path, attempt)
-    attempts.discard(fs, earlier)
-    return paths
+    return replace(paths, left_over=tuple(attempts.discard(fs, earlier)))
 
 
 def current_export(

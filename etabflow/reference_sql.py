@@ -884,3 +884,29 @@ SELECT y.division, CAST(years AS INT) AS years, at_risk, coalesce(product(factor
 FROM y LEFT JOIN t ON t.division IS NOT DISTINCT FROM y.division AND t.days <= 365.25 * years
 GROUP BY y.division, years, at_risk
 """
+
+
+# --- alerts over two messages -----------------------------------------------------
+
+_FEED_ADDRESS = f"""CASE WHEN libelleVoieEtablissement IS NOT NULL AND codePostalEtablissement IS NOT NULL THEN
+    concat_ws(' ', {_squeezed("numeroVoieEtablissement")}, {_squeezed("libelleVoieEtablissement")},
+              {_strip("codePostalEtablissement")}) END"""
+
+STREAM_TAKEOVER_ALERTS = f"""
+WITH f AS (SELECT *, {_FEED_ADDRESS} AS address_key FROM {_FEED})
+SELECT c.change_id AS closed_change_id, o.change_id AS opened_change_id, c.siret AS closed_siret, o.siret AS opened_siret,
+       c.changed_at AS closed_at, o.changed_at AS opened_at
+FROM f c JOIN f o ON c.address_key = o.address_key AND c.siren <> o.siren
+  AND o.changed_at BETWEEN c.changed_at AND c.changed_at + INTERVAL 30 DAYS
+WHERE c.change_kind = 'fermeture' AND o.change_kind = 'creation'
+"""
+
+STREAM_REOPENING_WATCH = f"""
+WITH f AS (SELECT * FROM {_FEED})
+SELECT change_id, siret, changed_at AS closed_at, changed_at + INTERVAL 7 DAYS AS deadline
+FROM f c
+WHERE change_kind = 'fermeture' AND changed_at + INTERVAL 7 DAYS <= (SELECT max(changed_at) FROM f)
+  AND siret IN (SELECT siret FROM geolocations WHERE epsg = '2154' AND {_IS_ZONE.format(x="plg_qp24")})
+  AND NOT EXISTS (SELECT 1 FROM f o WHERE o.siret = c.siret AND o.etatAdministratifEtablissement = 'A'
+                  AND o.changed_at > c.changed_at AND o.changed_at <= c.changed_at + INTERVAL 7 DAYS)
+"""

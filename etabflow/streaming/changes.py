@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -296,6 +296,104 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return rows.select(*cols).dropDuplicates(["change_id", "qpv_code"])
 
 
+# --- likely takeovers ----------------------------------------------------------
+
+# How long after a change its message may arrive and still be matched for sure.
+TOLERANCE = "2 days"
+TAKEOVER_WINDOW = "30 days"
+
+_TAKEOVERS = (
+    "closed_change_id bigint, opened_change_id bigint, closed_siret string, opened_siret string, "
+    "closed_at timestamp, opened_at timestamp"
+)
+
+
+def _of_whole_feed(condition: Column) -> Column:
+    """The condition, tied to the time of change. Otherwise Spark would apply it
+    before the watermark, which would then follow the matching messages only and
+    stand still while the feed goes on."""
+    return F.when(F.col("changed_at").isNotNull(), condition)
+
+
+def _once_each(feed: DataFrame, kind: str, prefix: str) -> DataFrame:
+    """Messages of one kind with an address, without copies sent again."""
+    unknown = F.lit(None).cast("string")
+    address = fx.address_key(
+        "numeroVoieEtablissement", unknown, unknown, "libelleVoieEtablissement", "codePostalEtablissement"
+    )
+    wanted = _of_whole_feed((F.col("change_kind") == kind) & address.isNotNull())
+    messages = feed.withWatermark("changed_at", TOLERANCE).where(wanted).select(
+        address.alias(f"{prefix}_address"), F.col("siren").alias(f"{prefix}_siren"), F.col("siret").alias(f"{prefix}_siret"),
+        F.col("change_id").alias(f"{prefix}_change_id"), F.col("changed_at").alias(f"{prefix}_at"),
+    )
+    return messages.dropDuplicates([f"{prefix}_change_id", f"{prefix}_at"])
+
+
+def takeover_alerts(feed: DataFrame, spread: int = 8) -> DataFrame:
+    """Streaming: a closure and an opening by another legal unit at the same
+    address, at most 30 days later. Either message may arrive first.
+
+    A closure is forgotten once no opening can match it any more, and an opening
+    once all closures before it must have arrived. Addresses that host very many
+    companies are split over ``spread`` tasks, each of which knows all closures.
+    """
+    closed = _once_each(feed, "fermeture", "closed").withColumn("closed_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    opened = _once_each(feed, "creation", "opened").withColumn("opened_part", F.pmod(F.hash("opened_change_id"), F.lit(spread)))
+    same_place = (F.col("closed_address") == F.col("opened_address")) & (F.col("closed_part") == F.col("opened_part"))
+    soon_after = F.expr(f"opened_at >= closed_at AND opened_at <= closed_at + INTERVAL {TAKEOVER_WINDOW}")
+    pairs = closed.join(opened, same_place & soon_after & (F.col("closed_siren") != F.col("opened_siren")))
+    return pairs.select(*[field.split()[0] for field in _TAKEOVERS.split(", ")])
+
+
+def run_takeover_alerts(feed: DataFrame, checkpoint: str, sink: str, every: str | None = None) -> StreamingQuery:
+    return run_to_end(takeover_alerts(feed), checkpoint, _batch_writer(sink), "append", every=every)
+
+
+def read_takeover_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Each takeover once: the state behind it survives restarts."""
+    return _read_batches(spark, sink, _TAKEOVERS)
+
+
+# --- closures without a reopening ------------------------------------------------
+
+REOPENING_WINDOW = "7 days"
+_UNOPENED = "change_id bigint, siret string, closed_at timestamp, deadline timestamp"
+
+
+def unreopened_closures(feed: DataFrame, watched_sites: DataFrame) -> DataFrame:
+    """Streaming: closures of ``watched_sites`` (siret) whose site was not active
+    again within a week.
+
+    A closure waits for a reopening until the feed has moved past its deadline
+    and the tolerated lateness; only then does the outer join give it up, which
+    is the alert. Nothing is kept longer.
+    """
+    feed = feed.withWatermark("changed_at", TOLERANCE)
+    closures = (
+        feed.where(_of_whole_feed(F.col("change_kind") == "fermeture"))
+        .select("change_id", "siret", F.col("changed_at").alias("closed_at"))
+        .join(watched_sites.select("siret").distinct(), "siret", "left_semi")
+        .dropDuplicates(["change_id", "closed_at"])
+    )
+    active = feed.where(_of_whole_feed(fx.is_active("etatAdministratifEtablissement"))).select(
+        F.col("siret").alias("active_siret"), F.col("changed_at").alias("active_at")
+    )
+    reopened = F.expr(f"siret = active_siret AND active_at > closed_at AND active_at <= closed_at + INTERVAL {REOPENING_WINDOW}")
+    waited = closures.join(active, reopened, "left_outer").where("active_siret IS NULL")
+    return waited.select("change_id", "siret", "closed_at", F.expr(f"closed_at + INTERVAL {REOPENING_WINDOW}").alias("deadline"))
+
+
+def run_reopening_watch(
+    feed: DataFrame, watched_sites: DataFrame, checkpoint: str, sink: str, every: str | None = None
+) -> StreamingQuery:
+    return run_to_end(unreopened_closures(feed, watched_sites), checkpoint, _batch_writer(sink), "append", every=every)
+
+
+def read_reopening_watch(spark: SparkSession, sink: str) -> DataFrame:
+    """Each closure without a reopening once."""
+    return _read_batches(spark, sink, _UNOPENED)
+
+
 # --- live active-site counts per department ----------------------------------
 
 

@@ -1,8 +1,11 @@
+import datetime as dt
 import glob
 import json
 import os
 
 from etabflow.__main__ import main
+from etabflow.plans import attempts
+from etabflow.plans import export as ex
 from etabflow.plans import register as reg
 from etabflow.sources.labels import read_label_csv
 
@@ -45,6 +48,21 @@ def test_all_projections_counts_overseas_geolocations(spark, small_dir, tmp_path
     assert with_zone(everywhere) > with_zone(mainland)
 
 
+def test_publish_in_place_of_an_earlier_export(spark, small_dir, tmp_path, capsys, monkeypatch):
+    out = str(tmp_path / "replaced")
+    command = ["publish", "--input", small_dir, "--output", out, "--as-of", "2026-01-01", "--run-at", "2026-01-01T09:30", "--replace"]
+    folders = []
+    for department in ("78", "78", "75"):
+        monkeypatch.setattr(attempts, "_made_here", set())  # as if each run were a process of its own
+        assert main([*command, "--department", department]) == 0
+        said = capsys.readouterr()
+        folders.append(said.out.split()[-2].rsplit("/", 1)[0])
+        left = [line.removeprefix("no longer read: ") for line in said.err.splitlines() if line.startswith("no longer read: ")]
+        assert left == (folders[:1] if len(folders) == 2 else [])
+    current = ex.current_export(spark, out, "78", dt.datetime(2026, 1, 1, 9, 30))
+    assert current.parquet.startswith(folders[1]) and spark.read.parquet(current.parquet).count() > 0
+
+
 def test_labels_command(spark, tmp_path, capsys):
     # Made-up zones: a name with a comma, a repeated code, a missing code.
     zones = [("QP1", "Nord, Est"), ("QP2", "B"), ("QP2", "A"), (None, "C")]
