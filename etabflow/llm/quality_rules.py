@@ -23,18 +23,26 @@ from etabflow.llm.rows import settled
 #: Words in a window that counts as repeated.
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-#: What each rule measures (too much of it is bad), with a margin that a text
-#: may always differ from its group's median.
+
+
+def _share(count: str, size: str) -> str:
+    """The logarithm of a share, without what chance may have added to the count
+    (two standard deviations). No count at all stands for half a one."""
+    return f"ln((greatest({count} - 2 * sqrt({count}), 0) + 0.5) / ({size} + 1))"
+
+
+#: What each rule measures (too much of it is bad). Its cutoff lies so many times
+#: the distance from lower quartile to median above the median; on a logarithmic
+#: scale, so that no unit matters. Bad texts fill the upper end of a measure, so up
+#: to half of a group can be bad before they move its cutoff to their own level.
 MEASURES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.05),
-    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.10),
-    "duplicate_lines": ("n_dup_lines / greatest(n_words, 1)", 0.02),
-    "word_length": ("word_chars / greatest(n_words, 1)", 3.0),
+    "symbol_share": (_share("n_symbols", "word_chars"), 6),
+    "repeat_share": (_share("n_repeat_words", "n_words"), 6),
+    "duplicate_lines": (_share("n_dup_lines", "n_words"), 6),
+    "word_length": ("ln(word_chars / greatest(n_words, 1))", 9),
 }
-#: A cutoff lies this many times the distance from lower quartile to median above
-#: the median. Bad texts fill the upper end of a measure, so up to half of a
-#: group can be bad before they move its cutoff to their own level.
-FENCE = 9.0
+#: A text with at most so many symbols, repeated words or lines never fails for them.
+CHANCE = 4
 #: With this many documents, a group's own quartiles count as much as those of the
 #: wider group that it belongs to.
 EVEN_DOCUMENTS = 50
@@ -91,22 +99,22 @@ def text_counts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("d
     return rows.mapInArrow(_counts, rows.select("row", *[F.lit(0).cast("long").alias(n) for n in names]).schema)
 
 
-def _quartiles() -> Column:
-    """Lower quartile and median of each measure."""
-    both = lambda name: F.array(*[F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5)])
-    return F.struct(*[both(name).alias(name) for name in MEASURES])
+def _usual() -> Column:
+    """Each measure's median and the distance from its lower quartile to it."""
+    at = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+    return F.struct(*[F.array(at(name, 0.5), at(name, 0.5) - at(name, 0.25)).alias(name) for name in MEASURES])
 
 
 def _blended(own: Column, documents: Column, wider: Column) -> Column:
-    """Quartiles of a group of so many documents, leaning on those of a wider one."""
+    """What is usual in a group of so many documents, leaning on a wider group.
+    Where the two differ, the distance grows by their doubt about the median."""
     part = documents / (documents + EVEN_DOCUMENTS)
-    both = lambda name: F.array(*[part * own[name][i] + (1 - part) * wider[name][i] for i in (0, 1)])
-    return F.struct(*[both(name).alias(name) for name in MEASURES])
 
+    def both(name: str) -> Column:
+        median, distance = (part * own[name][i] + (1 - part) * wider[name][i] for i in (0, 1))
+        return F.array(median, distance + part * (1 - part) * F.abs(own[name][0] - wider[name][0]))
 
-def _cutoff(quartiles: Column, margin: float) -> Column:
-    lower, median = quartiles[0], quartiles[1]
-    return median + F.greatest(FENCE * (median - lower), F.lit(margin))
+    return F.struct(*[both(name).alias(name) for name in MEASURES])
 
 
 def adaptive_cutoffs(counts: DataFrame) -> DataFrame:
@@ -117,14 +125,14 @@ def adaptive_cutoffs(counts: DataFrame) -> DataFrame:
     sketched = settled(counts.groupBy("row.lang", "row.source").agg(F.count(F.lit(1)).alias("documents"), *sketches))
     merged = [F.sum("documents").alias("documents"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
 
-    overall = sketched.agg(*merged).where("documents > 0").select(_quartiles().alias("q")).first()
+    overall = sketched.agg(*merged).where("documents > 0").select(_usual().alias("q")).first()
     known = lambda name: F.array(*[F.lit(overall.q[name][i] if overall else None).cast("double") for i in (0, 1)])
     overall = F.struct(*[known(name).alias(name) for name in MEASURES])
-    language = sketched.groupBy("lang").agg(*merged).select("lang", _blended(_quartiles(), F.col("documents"), overall).alias("usual")).alias("l")
-    own = sketched.select("lang", "source", "documents", _quartiles().alias("own")).alias("o")
+    language = sketched.groupBy("lang").agg(*merged).select("lang", _blended(_usual(), F.col("documents"), overall).alias("usual")).alias("l")
+    own = sketched.select("lang", "source", "documents", _usual().alias("own")).alias("o")
     joined = own.join(language, F.col("o.lang").eqNullSafe(F.col("l.lang")))
     joined = joined.select("o.lang", "o.source", _blended(F.col("own"), F.col("documents"), F.col("usual")).alias("q"))
-    return joined.select("lang", "source", *[_cutoff(F.col("q")[name], margin).alias(name) for name, (_, margin) in MEASURES.items()])
+    return joined.select("lang", "source", *[(F.col("q")[name][0] + fence * F.col("q")[name][1]).alias(name) for name, (_, fence) in MEASURES.items()])
 
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -143,9 +151,10 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     # Texts that fail anyway say nothing about what is usual in a source.
     cutoffs = adaptive_cutoffs(counts.where(~F.col("base_failed"))).alias("c")
     same_group = F.col("row.lang").eqNullSafe(F.col("c.lang")) & F.col("row.source").eqNullSafe(F.col("c.source"))
+    counted = {"symbol_share": "n_symbols", "repeat_share": "n_repeat_words", "duplicate_lines": "n_dup_lines"}
     above = F.lit(False)
     for name, (measure, _) in MEASURES.items():
-        above = above | (F.expr(measure) > F.col(f"c.{name}"))
+        above = above | ((F.expr(measure) > F.col(f"c.{name}")) & (F.col(counted.get(name, "n_words")) > CHANCE))
     names = [c for c in counts.columns if c != "row"]
     kept = ~F.col("base_failed") & ~F.coalesce(above, F.lit(False))
     return counts.join(cutoffs, same_group, "left").select("row.doc_id", *names, kept.alias("kept"))

@@ -194,6 +194,27 @@ def test_small_unusual_sources_keep_their_clean_texts(spark):
     assert len(rows) == 500 and all(r.kept for r in rows)
 
 
+def test_cutoffs_follow_a_source_that_is_rich_in_symbols(spark):
+    # Made up: two in five clean texts hold symbols in one word of ten, one in five texts is junk.
+    def text(i):
+        words = _clean_text(100).split()
+        return " ".join(w + "$$$$$$" * (i % 5 == 0) + "$$$$" * (i % 5 < 3 and k % 10 == 0) for k, w in enumerate(words))
+
+    rows = [(i, text(i), "en", source) for source in ("code", "news") for i in range(500)]
+    rows = [(k, t if source == "code" or i % 5 == 0 else _clean_text(100), lang, source) for k, (i, t, lang, source) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge_quality(table).collect() if r.kept} == {i for i in range(1000) if i % 5}
+    counts = quality_rules.text_counts(table).checkpoint()
+    cutoffs = {r.source: r.symbol_share for r in quality_rules.adaptive_cutoffs(counts).collect()}
+    assert cutoffs["code"] > cutoffs["news"]
+
+
+def test_verdicts_follow_from_the_counts(spark, docs):
+    got = quality_rules.judge_quality(docs).collect()
+    assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) for r in got)
+    assert not any(r.kept and r.base_failed for r in got)
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     none.write.parquet(str(tmp_path / "in"))
