@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from etabflow.llm.rows import row_hash
 from etabflow.llm.words import WHITE_SPACE
+from etabflow.operators.relational import aggregate_for_join
 from etabflow.session import new_work_path
 
 #: Runs that a level holds before they are merged into the next level.
@@ -62,7 +63,7 @@ class LineRuns:
 
     def _merged(self, runs: list[str]) -> DataFrame:
         table = self._spark.read.schema("line long, documents long").parquet(*runs)
-        return table.groupBy("line").agg(F.sum("documents").alias("documents"))
+        return aggregate_for_join(table, ["line"], F.sum("documents").alias("documents"))
 
     def _common_in(self, runs: list[str]) -> DataFrame:
         return self._merged(runs).where(F.col("documents") >= self._min_documents).select("line")

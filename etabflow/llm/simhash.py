@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from etabflow.llm.rows import row_hash, settled
 from etabflow.llm.words import blocks
 from etabflow.operators.graph import link_components
+from etabflow.operators.relational import aggregate_for_join
 
 #: Blocks into which a fingerprint is cut. With 6 blocks and 4 differing bits it
 #: belongs to 15 shards of 21 bits, which stay small up to some hundred million
@@ -164,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", width: int = 4, r
     grouped = settled(
         prints.join(linked, "fingerprint", "left").select("fingerprint", "first", F.coalesce("group", "fingerprint").alias("group"))
     )
-    ids = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    ids = aggregate_for_join(grouped, ["group"], F.min("first").alias("component_id"))
     named = settled(grouped.select("fingerprint", "group").join(ids, "group"))
     return marked.join(named, "fingerprint").select("row", "doc_id", "fingerprint", "group", "component_id")
 
