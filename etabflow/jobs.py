@@ -23,6 +23,8 @@ from etabflow.operators.relational import aggregate_for_join, filter_equals, fil
 from etabflow.plans import addresses as adr
 from etabflow.plans import bitemporal as bt
 from etabflow.plans import changes as chg
+from etabflow.plans import clusters as cl
+from etabflow.plans import combinations as cb
 from etabflow.plans import disclosure as dc
 from etabflow.plans import documents as doc
 from etabflow.plans import export as ex
@@ -684,6 +686,27 @@ def nearest_zone_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return zn.nearest_zone(sites, _t(spark, base_dir, tables.ZONE_FEATURES))
 
 
+# --- clusters and combinations ------------------------------------------------
+
+
+def business_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense groups of active mainland sites outside priority zones."""
+    return cl.dense_clusters(cl.sites_outside_zones(_etab(spark, base_dir), _geo(spark, base_dir)))
+
+
+def legal_units_in_both(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About how many legal units are active in both of any two departments:
+    writes one small summary per department and answers from those."""
+    path = new_work_path(spark, "department-summaries")
+    write_parquet(cb.department_summaries(_etab(spark, base_dir)), path)
+    return cb.shared_legal_units(spark.read.parquet(path))
+
+
+def activity_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activities that legal units often combine."""
+    return cb.activity_bundles(_etab(spark, base_dir))
+
+
 # --- publishable counts -------------------------------------------------------
 
 

@@ -910,3 +910,19 @@ WHERE change_kind = 'fermeture' AND changed_at + INTERVAL 7 DAYS <= (SELECT max(
   AND NOT EXISTS (SELECT 1 FROM f o WHERE o.siret = c.siret AND o.etatAdministratifEtablissement = 'A'
                   AND o.changed_at > c.changed_at AND o.changed_at <= c.changed_at + INTERVAL 7 DAYS)
 """
+
+
+# --- combinations -------------------------------------------------------------------
+
+_ACTIVE_DEPARTMENTS = f"""
+  SELECT DISTINCT siren, CASE WHEN p LIKE '97%' THEN substr(p, 1, 3) ELSE substr(p, 1, 2) END AS d
+  FROM (SELECT siren, {_strip("codePostalEtablissement")} AS p FROM establishments WHERE etatAdministratifEtablissement = 'A')
+  WHERE p IS NOT NULL"""
+
+# Exact numbers; those of the job are estimates.
+LEGAL_UNITS_IN_BOTH = f"""
+WITH m AS ({_ACTIVE_DEPARTMENTS}), n AS (SELECT d, count(*) AS units FROM m GROUP BY d),
+s AS (SELECT a.d AS a, b.d AS b, count(*) AS shared FROM m a JOIN m b ON a.siren = b.siren AND a.d < b.d GROUP BY 1, 2)
+SELECT x.d AS departement_a, y.d AS departement_b, coalesce(shared, 0) AS shared, x.units + y.units - coalesce(shared, 0) AS all_units
+FROM n x JOIN n y ON x.d < y.d LEFT JOIN s ON s.a = x.d AND s.b = y.d
+"""
