@@ -872,6 +872,15 @@ def publish_monthly_release(spark: SparkSession, base_dir: str, previous_path: s
     return spark.read.parquet(f"{output_dir}/changes")
 
 
+def publish_guarded_release(spark: SparkSession, base_dir: str, path: str, inspection_dir: str) -> DataFrame:
+    """Publish the register anew after the month's changes in the department
+    export at ``path``; departments whose figures drop suspiciously keep their
+    previous release. Returns the export with the release of each row."""
+    _, ul, geo, labels = register_inputs(spark, base_dir)
+    release = reg.department_register(_merged_establishments(spark, base_dir), ul, geo, labels, as_of=REFERENCE_DATE)
+    return rel.publish_guarded(release, path, inspection_dir, DEPARTMENT_SCHEMA)
+
+
 def publish_with_geojson_labels(spark: SparkSession, base_dir: str, geojson_path: str, labels_path: str) -> DataFrame:
     """First run on a fresh setup: turn the zones' GeoJSON file into the label
     CSV at ``labels_path``, then publish the national register with it."""

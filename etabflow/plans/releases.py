@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from etabflow.plans import attempts
+from etabflow.plans import export as ex
 from etabflow.plans.register import PUBLISHED_COLUMNS
+from etabflow.session import HadoopFS
+from etabflow.sources.files import write_parquet
 
 # The publication status that hides a site or a legal unit.
 RESTRICTED = "P"
@@ -52,3 +56,58 @@ def restricted_sites(establishments: DataFrame, legal_units: DataFrame) -> DataF
     own = establishments.where(F.col("statutDiffusionEtablissement") == RESTRICTED)
     owners = legal_units.where(F.col("statutDiffusionUniteLegale") == RESTRICTED).select("siren")
     return own.select("siret").unionByName(establishments.join(owners, "siren", "left_semi").select("siret"))
+
+
+# --- releases behind a safety gate ----------------------------------------------
+
+#: A department keeps its previous release if a count falls below this percentage.
+LEAST_PERCENT = 95
+_COUNTS = {"sites": "siret", "zone_sites": "CASE WHEN is_qpv THEN siret END"}
+
+
+def _same_department(a: str, b: str) -> Column:
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def department_gate(previous: DataFrame, release: DataFrame) -> DataFrame:
+    """Per department of the previous release, its distinct sites and distinct
+    sites in a priority zone in both releases, and whether it is ``held`` back:
+    one of the two counts falls by more than a twentieth."""
+
+    def counts(rows: DataFrame, prefix: str) -> DataFrame:
+        distinct = [F.count_distinct(F.expr(site)).alias(f"{prefix}_{name}") for name, site in _COUNTS.items()]
+        return rows.groupBy(F.col("departement").alias(f"{prefix}_departement")).agg(*distinct)
+
+    old, new = counts(previous, "previous"), counts(release, "new")
+    both = old.join(new, _same_department("previous_departement", "new_departement"), "left").drop("new_departement")
+    both = both.fillna(0, [f"new_{name}" for name in _COUNTS])
+    falls = [F.col(f"new_{name}") * 100 < F.col(f"previous_{name}") * LEAST_PERCENT for name in _COUNTS]
+    return both.withColumnRenamed("previous_departement", "departement").withColumn("held", falls[0] | falls[1])
+
+
+def publish_guarded(release: DataFrame, path: str, inspection_dir: str, schema: str) -> DataFrame:
+    """Publish ``release`` in the department export at ``path``, except for
+    departments whose figures drop suspiciously: they keep what they have.
+
+    All accepted departments are replaced at once, when the new attempt is
+    complete; readers never see a part of it. The whole release stays under
+    ``inspection_dir/release`` and the counts of :func:`department_gate` under
+    ``inspection_dir/gate``. Returns the export read back with ``release``, which
+    says 'new' or 'previous' for each row. Publishing the same again changes nothing.
+    """
+    spark = release.sparkSession
+    ex.write_by_department(release, f"{inspection_dir}/release")
+    release = ex.read_by_department(spark, f"{inspection_dir}/release", schema)
+    write_parquet(department_gate(ex.read_department_export(spark, path, schema), release), f"{inspection_dir}/gate")
+    held = F.broadcast(spark.read.parquet(f"{inspection_dir}/gate").where("held").select(F.col("departement").alias("held")))
+
+    fs = HadoopFS(spark, path)
+    attempt = attempts.new_attempt(fs, path)
+    ex.write_by_department(release.join(held, _same_department("departement", "held"), "left_anti"), attempt)
+    attempts.finish(fs, path, attempt)
+    marked = held.withColumn("kept", F.lit("previous"))
+    published = ex.read_department_export(spark, path, schema)
+    columns = [c for c in published.columns if c != "departement"]
+    return published.join(marked, _same_department("departement", "held"), "left").select(
+        "departement", F.coalesce("kept", F.lit("new")).alias("release"), *columns
+    )

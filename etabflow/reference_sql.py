@@ -926,3 +926,23 @@ s AS (SELECT a.d AS a, b.d AS b, count(*) AS shared FROM m a JOIN m b ON a.siren
 SELECT x.d AS departement_a, y.d AS departement_b, coalesce(shared, 0) AS shared, x.units + y.units - coalesce(shared, 0) AS all_units
 FROM n x JOIN n y ON x.d < y.d LEFT JOIN s ON s.a = x.d AND s.b = y.d
 """
+
+
+# --- releases behind a safety gate ----------------------------------------------------
+
+_GATE_COUNTS = "departement, count(DISTINCT siret) AS sites, count(DISTINCT siret) FILTER (is_qpv) AS zoned"
+
+GUARDED_MONTHLY_RELEASE = f"""
+WITH p AS ({DEPARTMENT_PARTITIONED_REGISTER}),
+n AS ({_on_merged_stock(DEPARTMENT_PARTITIONED_REGISTER)}),
+held AS (
+  SELECT a.departement FROM (SELECT {_GATE_COUNTS} FROM p GROUP BY departement) a
+  LEFT JOIN (SELECT {_GATE_COUNTS} FROM n GROUP BY departement) b ON a.departement IS NOT DISTINCT FROM b.departement
+  WHERE coalesce(b.sites, 0) < 0.95 * a.sites OR coalesce(b.zoned, 0) < 0.95 * a.zoned
+)
+SELECT departement, 'previous' AS release, p.* EXCLUDE (departement) FROM p
+WHERE EXISTS (SELECT 1 FROM held WHERE held.departement IS NOT DISTINCT FROM p.departement)
+UNION ALL
+SELECT departement, 'new' AS release, n.* EXCLUDE (departement) FROM n
+WHERE NOT EXISTS (SELECT 1 FROM held WHERE held.departement IS NOT DISTINCT FROM n.departement)
+"""

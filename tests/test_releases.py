@@ -99,3 +99,22 @@ def test_labels_pass_through_the_label_csv_unchanged(spark, tmp_path):
     lab.write_label_csv(df, str(tmp_path / "labels.csv"))
     back = lab.read_label_csv(spark, str(tmp_path / "labels.csv"))
     assert {r.qpv_code: r.nom_qpv for r in back.select(F.col("qpv_code"), "nom_qpv").collect()} == dict(labels)
+
+
+def test_departments_with_suspicious_drops_keep_their_release(spark, tmp_path):
+    def release(**sites):
+        rows = [(d.strip("_"), f"{d}{i}", i < zoned) for d, (count, zoned) in sites.items() for i in range(count)]
+        return spark.createDataFrame([(d or None, s, z) for d, s, z in rows], "departement string, siret string, is_qpv boolean")
+
+    schema, path = "departement string, siret string, is_qpv boolean", str(tmp_path / "register")
+    ex.resumable_department_export(release(_01=(20, 0), _02=(20, 0), _03=(40, 10), _04=(3, 0), _=(5, 0)), path)
+    new = release(_01=(19, 0), _02=(18, 0), _03=(60, 9), _05=(1, 1), _=(6, 0))
+    for run in "ab":
+        got = rel.publish_guarded(new, path, str(tmp_path / run), schema)
+        counts = {(r.departement, r.release): r["count"] for r in got.groupBy("departement", "release").count().collect()}
+        assert counts == {
+            ("01", "new"): 19, ("02", "previous"): 20, ("03", "previous"): 40, ("04", "previous"): 3, ("05", "new"): 1, (None, "new"): 6,
+        }
+    gate = {r.departement: tuple(r)[1:] for r in spark.read.parquet(str(tmp_path / "a" / "gate")).collect()}
+    assert gate["03"] == (40, 10, 60, 9, True) and gate["01"] == (20, 0, 19, 0, False)
+    assert ex.read_by_department(spark, str(tmp_path / "a" / "release"), schema).where("departement = '02'").count() == 18
