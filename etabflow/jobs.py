@@ -29,6 +29,7 @@ from etabflow.plans import disclosure as dc
 from etabflow.plans import documents as doc
 from etabflow.plans import export as ex
 from etabflow.plans import models as ml
+from etabflow.plans import overlaps as ov
 from etabflow.plans import quality as qa
 from etabflow.plans import register as reg
 from etabflow.plans import releases as rel
@@ -39,6 +40,7 @@ from etabflow.plans import zones as zn
 from etabflow.session import new_work_path, shared_dir
 from etabflow.sources import labels as lab
 from etabflow.sources.files import read_excel_csv, write_excel_csv, write_parquet
+from etabflow.streaming import archive as ar
 from etabflow.streaming import changes as st
 
 # Default department of the published register.
@@ -638,9 +640,8 @@ def approx_top_communes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_register_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeatable one-percent sample of the national register per department."""
-    published = build_published_register(spark, base_dir, department=None)
-    rows = published.select(fx.department_of_postcode("code_postal").alias("departement"), *published.columns)
-    return sk.stratified_sample(rows, SAMPLE_FRACTION, SAMPLE_SEED)
+    sample = sk.register_sample(*register_inputs(spark, base_dir), REFERENCE_DATE, SAMPLE_FRACTION, SAMPLE_SEED)
+    return sample.select(fx.department_of_postcode("code_postal").alias("departement"), *sample.columns)
 
 
 def name_collision_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -686,6 +687,11 @@ def nearest_zone_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return zn.nearest_zone(sites, _t(spark, base_dir, tables.ZONE_FEATURES))
 
 
+def zone_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Priority zones whose outlines overlap, and by what area."""
+    return ov.zone_overlaps(_t(spark, base_dir, tables.ZONE_FEATURES))
+
+
 # --- clusters and combinations ------------------------------------------------
 
 
@@ -756,6 +762,7 @@ def stream_establishment_state(spark: SparkSession, base_dir: str, work: str | N
     """Current state of every site in the feed, maintained by a stream."""
     work = work or new_work_path(spark, "stream-state")
     st.run_site_state(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    st.merge_site_state(spark, f"{work}/sink")
     return st.read_site_state(spark, f"{work}/sink")
 
 
@@ -793,6 +800,7 @@ def stream_active_sites_by_department(spark: SparkSession, base_dir: str, work:
     """Active sites per department, from the stock updated by the feed read as a stream."""
     work = work or new_work_path(spark, "stream-active")
     st.run_site_state(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/sink")
+    st.merge_site_state(spark, f"{work}/sink")
     return st.read_active_counts(spark, _etab(spark, base_dir), f"{work}/sink")
 
 
@@ -813,6 +821,15 @@ def stream_reopening_watch(spark: SparkSession, base_dir: str, work: str | None
     return st.read_reopening_watch(spark, f"{work}/sink")
 
 
+def change_feed_archive(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """The change feed archived by day of change: takes in what has arrived since
+    the last run on the same ``work`` folder and merges the small files of earlier runs."""
+    work = work or new_work_path(spark, "feed-archive")
+    ar.run_archive(_feed_stream(spark, base_dir), f"{work}/checkpoint", f"{work}/archive")
+    ar.merge_archive(spark, f"{work}/archive")
+    return ar.read_archive(spark, f"{work}/archive")
+
+
 # --- incremental refresh ------------------------------------------------------
 
 

@@ -717,6 +717,12 @@ FROM ({ESTABLISHMENT_HISTORY_INTERVALS})
 """
 
 
+CHANGE_FEED_ARCHIVE = """
+SELECT DISTINCT ON (change_id) CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, *
+FROM establishment_changes
+"""
+
+
 # --- releases, replacements and erasure ---------------------------------------
 
 

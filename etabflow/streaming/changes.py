@@ -4,7 +4,8 @@ Every job writes through ``foreachBatch``: each attempt at a micro-batch
 writes a fresh folder (``batch=<id>/attempt=<uuid>``) and then a commit
 marker, and the query records its progress in a checkpoint folder. Readers
 take exactly one committed attempt per batch id, so a batch replayed after a
-stop is counted once, and nothing is ever overwritten or deleted.
+stop is counted once, and nothing is ever overwritten or deleted. Folders of
+earlier batches can be merged into one, which readers then take instead.
 
 Readers of a job's output combine the batch folders. Stateful jobs emit
 monotone updates (a site's winning message only gets newer, a window's count
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,27 +74,93 @@ def _new_attempt(batch_id: int) -> tuple[str, str]:
     return attempt_id, f"batch={batch_id}/attempt={attempt_id}"
 
 
-def _commit(spark: SparkSession, sink: str, batch_id: int, attempt_id: str) -> None:
-    """Mark an attempt complete; written only after all its files."""
-    HadoopFS(spark, sink).touch(f"{sink}/{COMMITS_DIR}/{batch_id}-{attempt_id}")
+def _commit(spark: SparkSession, sink: str, batch_id: int, attempt_id: str, first: int | None = None) -> None:
+    """Mark an attempt complete; written only after all its files. It holds the
+    rows of all batches from ``first`` (by default only its own) to ``batch_id``."""
+    batches = f"{batch_id}" if first is None else f"{first}-{batch_id}"
+    HadoopFS(spark, sink).touch(f"{sink}/{COMMITS_DIR}/{batches}-{attempt_id}")
 
 
-def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
-    """One committed attempt folder per batch id (``batch=<id>/attempt=<a>``)."""
-    chosen: dict[int, str] = {}
+class Run(NamedTuple):
+    """Neighbouring batches whose rows lie in one folder."""
+
+    first: int
+    last: int
+    folder: str
+
+
+def committed_runs(spark: SparkSession, sink: str) -> list[Run]:
+    """Runs that together hold each committed batch once: merged ones where there
+    are any, and one attempt of every other batch."""
+    marked = []
     for name in HadoopFS(spark, sink).list_names(f"{sink}/{COMMITS_DIR}"):
-        batch, attempt = name.split("-", 1)
-        b = int(batch)
-        if b not in chosen or attempt < chosen[b]:
-            chosen[b] = attempt
-    return [f"batch={b}/attempt={a}" for b, a in sorted(chosen.items())]
+        *batches, attempt = name.split("-")
+        marked.append((int(batches[0]), -int(batches[-1]), attempt))
+    chosen: list[Run] = []
+    for first, last, attempt in sorted(marked):
+        if not chosen or first > chosen[-1].last:
+            chosen.append(Run(first, -last, f"batch={-last}/attempt={attempt}"))
+    return chosen
+
+
+def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
+    """The folders of :func:`committed_runs` (``batch=<id>/attempt=<a>``)."""
+    return [run.folder for run in committed_runs(spark, sink)]
+
+
+# Runs of about the same length that are merged into one.
+MERGED_AT_ONCE = 10
+
+
+def _mergeable(runs: list[Run], at_once: int) -> list[Run]:
+    """The first ``at_once`` neighbours of the same order of length, if any."""
+
+    def order(run: Run) -> int:
+        length, times = run.last - run.first + 1, 0
+        while length >= at_once:
+            length, times = length // at_once, times + 1
+        return times
+
+    for start in range(len(runs) - at_once + 1):
+        neighbours = runs[start : start + at_once]
+        if len({order(run) for run in neighbours}) == 1:
+            return neighbours
+    return []
+
+
+def merge_batches(
+    spark: SparkSession, sink: str, rewrite: Callable[[list[str], str], None], at_once: int = MERGED_AT_ONCE
+) -> list[str]:
+    """Merge the folders of earlier batches, so that readers open few of them
+    however long a stream has been running.
+
+    ``rewrite(folders, target)`` writes the rows of the folders to ``target``.
+    Runs merge with others of about their length, so a row is rewritten once for
+    every tenfold growth only. Readers switch to a merged folder by its marker,
+    written last: they see each row once at any moment, and a merge that stops
+    half-way changes nothing. Call it between runs of the stream. Returns the
+    folders that were replaced; nothing is deleted, as readers may still use them.
+    """
+    replaced = []
+    while runs := _mergeable(committed_runs(spark, sink), at_once):
+        attempt_id, folder = _new_attempt(runs[-1].last)
+        old = [f"{sink}/{run.folder}" for run in runs]
+        rewrite(old, f"{sink}/{folder}")
+        _commit(spark, sink, runs[-1].last, attempt_id, first=runs[0].first)
+        replaced += old
+    return replaced
+
+
+def commit_batch(spark: SparkSession, sink: str, batch_id: int, write: Callable[[str], None]) -> None:
+    """Let ``write(folder)`` store a batch, then mark it complete."""
+    attempt_id, folder = _new_attempt(batch_id)
+    write(f"{sink}/{folder}")
+    _commit(spark, sink, batch_id, attempt_id)
 
 
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt_id, folder = _new_attempt(batch_id)
-        batch.write.parquet(f"{sink}/{folder}")
-        _commit(batch.sparkSession, sink, batch_id, attempt_id)
+        commit_batch(batch.sparkSession, sink, batch_id, batch.write.parquet)
 
     return write
 
@@ -153,12 +221,24 @@ def run_site_state(
     return run_to_end(site_state_updates(feed), checkpoint, _batch_writer(sink), every=every)
 
 
+def _newest(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("siret").agg(F.max("w").alias("w"))
+
+
+def merge_site_state(spark: SparkSession, sink: str, at_once: int = MERGED_AT_ONCE) -> list[str]:
+    """Merge earlier batches, of which only each site's newest state is kept;
+    returns the replaced folders (see :func:`merge_batches`)."""
+
+    def rewrite(folders: list[str], target: str) -> None:
+        _newest(spark.read.schema(_STATE_SCHEMA).parquet(*folders)).write.parquet(target)
+
+    return merge_batches(spark, sink, rewrite, at_once)
+
+
 def read_site_state(spark: SparkSession, sink: str) -> DataFrame:
     """Final state: ``(siret, change_id, changed_at, change_kind, state,
     postcode, dateDebut)``."""
-    rows = _read_batches(spark, sink, _STATE_SCHEMA)
-    final = rows.groupBy("siret").agg(F.max("w").alias("w"))
-    return final.select(
+    return _newest(_read_batches(spark, sink, _STATE_SCHEMA)).select(
         "siret",
         "w.change_id",
         "w.changed_at",
