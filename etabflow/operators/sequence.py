@@ -1,23 +1,21 @@
 """Successor of each row within its key, without putting a key in one task.
 
 A window ``lead`` over ``partitionBy(key)`` sends every row of a key to one
-task. Here rows are instead range-partitioned on ``(key, order…)``: Spark
-samples the composite key, so a key holding a large share of all rows is cut
-into several partitions by its order values. The layout is checkpointed to
-the shared checkpoint folder so every later pass sees the same partitions.
-Each partition then finds successors locally (it is sorted); the successor of
-a partition's last row is the first row of the next non-empty partition,
-taken from a small table holding one row per partition.
+task. Here rows are first range-partitioned on ``(key, order…)``: Spark samples
+the composite key, so a key holding a large share of all rows is cut into
+several ranges by its order values. The ranges are checkpointed to the shared
+checkpoint folder so that every later pass sees the same ones. A window then
+finds successors within each range and key. The successor of a range's last row
+is the first row of the next range, taken from a small table holding one row per
+range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from etabflow.session import shared_dir
 
@@ -31,82 +29,21 @@ def next_in_order(
 ) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``carry``: the value of ``c`` in the
     following row of the same ``key`` when rows are sorted by ``order``
-    (which must be unique within a key); null for the last row of a key."""
+    (which must be unique within a key); null for the last row of a key and for
+    rows without a key."""
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    carried = F.struct(*carry)
+    firsts = ranged.groupBy("_range").agg(F.min(F.struct(key, *order, carried.alias("carried"))).alias("first"))
+    next_range = firsts.select("_range", F.lead("first").over(Window.orderBy("_range")).alias("_after"))
+    in_range = F.lead(carried).over(Window.partitionBy("_range", key).orderBy(*order))
+    in_next_range = F.when(F.col(f"_after.{key}") == F.col(key), F.col("_after.carried"))
+    successor = F.when(F.col(key).isNotNull(), F.coalesce("_in_range", in_next_range))
+    return (
+        ranged.withColumn("_in_range", in_range)
+        .join(F.broadcast(next_range), "_range")
+        .withColumn("_next", successor)
+        .select(*df.columns, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry])
     )
-    head_cols = list(dict.fromkeys([key, *order, *carry]))
-    is_ts = {c: isinstance(ranged.schema[c].dataType, (T.TimestampType, T.TimestampNTZType))
-             for c in head_cols}
-    is_int = {c: isinstance(ranged.schema[c].dataType, (T.LongType, T.IntegerType, T.ShortType))
-              for c in head_cols}
-    # Timestamps travel as epoch microseconds so no local time zone applies.
-    firsts = (
-        ranged.groupBy("_pid")
-        .agg(F.min(F.struct(*sort_cols, *[c for c in head_cols if c not in sort_cols])).alias("h"))
-        .select(
-            "_pid",
-            *[(F.unix_micros(F.col(f"h.{c}")) if is_ts[c] else F.col(f"h.{c}")).alias(c)
-              for c in head_cols],
-        )
-        .collect()
-    )
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-
-    def as_pandas_value(c, v):
-        if v is None or not is_ts[c]:
-            return v
-        return pd.Timestamp(v, unit="us", tz="UTC").tz_convert(session_tz).tz_localize(None)
-
-    # One row per non-empty partition, in partition order.
-    heads = sorted(((r["_pid"], r.asDict()) for r in firsts), key=lambda x: x[0])
-    following = {}
-    for i, (pid, _) in enumerate(heads):
-        following[pid] = heads[i + 1][1] if i + 1 < len(heads) else None
-
-    in_fields = ranged.schema.fields
-    out_schema = T.StructType(
-        [f for f in in_fields if f.name != "_pid"]
-        + [T.StructField(f"next_{c}", ranged.schema[c].dataType, True) for c in carry]
-    )
-    out_cols = [f.name for f in out_schema.fields]
-    carry_list = list(carry)
-
-    def successors(batches):
-        pending = None
-        pid = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            same = pdf[key].shift(-1) == pdf[key]
-            for c in carry_list:
-                col = pdf[c].astype("Int64") if is_int[c] else pdf[c]
-                pdf[f"next_{c}"] = col.shift(-1).where(same, None)
-            pending = pdf.iloc[[-1]].drop(columns=[f"next_{c}" for c in carry_list])
-            yield pdf.iloc[:-1].drop(columns=["_pid"])[out_cols]
-        if pending is not None:
-            nxt = following.get(pid)
-            last = pending.copy()
-            for c in carry_list:
-                value = None
-                if nxt is not None and nxt[key] == last[key].iloc[0]:
-                    value = as_pandas_value(c, nxt[c])
-                series = pd.Series([value], index=last.index)
-                if is_int[c]:
-                    series = series.astype("Int64")
-                elif is_ts[c]:
-                    series = pd.to_datetime(series)
-                last[f"next_{c}"] = series
-            yield last.drop(columns=["_pid"])[out_cols]
-
-    return ranged.mapInPandas(successors, out_schema)
