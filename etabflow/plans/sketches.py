@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etabflow import functions as fx
+from etabflow.plans import register as reg
 from etabflow.plans.reports import establishment_ages
 
 
@@ -57,6 +58,12 @@ _COPY_CHUNK = 10_000
 _HASH_SCALE = 1_000_000
 
 
+def _drawn(fraction: float, seed: int, *content: Column | str) -> Column:
+    """True for this share of all contents, always the same ones for a seed."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(_HASH_SCALE))
+    return draw < F.lit(int(round(fraction * _HASH_SCALE)))
+
+
 def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
@@ -84,5 +91,33 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     copies = ranges.withColumn(
         "_i", F.explode(F.sequence(F.col("_lo"), F.col("_c") - 1))
     )
-    draw = F.pmod(F.xxhash64(F.lit(seed), *cols, F.col("_i")), F.lit(_HASH_SCALE))
-    return copies.where(draw < F.lit(int(round(fraction * _HASH_SCALE)))).select(*cols)
+    return copies.where(_drawn(fraction, seed, *cols, F.col("_i"))).select(*cols)
+
+
+def register_sample(
+    establishments: DataFrame,
+    legal_units: DataFrame,
+    geolocations: DataFrame,
+    labels: DataFrame | None,
+    as_of: _dt.date,
+    fraction: float,
+    seed: int,
+) -> DataFrame:
+    """A sample of the national published register, each row kept independently
+    with probability ``fraction``.
+
+    The register has a row for each geolocation of a site, and one for each site
+    without any. These are drawn first, so that names and labels are looked up
+    for the drawn rows only.
+    """
+    counted, resolved = reg.counted_geolocations(geolocations, None)
+    published = ["siret", "EPSG", "PLG_QP24", "QUALITE_QP24", "QUALITE_XY"]
+    counted = counted.select(*[c for c in published if resolved.get(c)])
+    drawn = stratified_sample(counted, fraction, seed)
+    located = establishments.join(drawn.select("siret").distinct(), "siret", "left_semi")
+    elsewhere = establishments.where(_drawn(fraction, seed, "siret")).join(counted.select("siret"), "siret", "left_anti")
+    parts = [
+        reg.published_register(sites, legal_units, geo, labels, as_of=as_of)
+        for sites, geo in ((located, drawn), (elsewhere, counted.where(F.lit(False))))
+    ]
+    return parts[0].unionByName(parts[1])
