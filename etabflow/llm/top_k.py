@@ -4,7 +4,8 @@ Vectors lie in vertical layout, one row per dimension. A query adds up its
 products one block of dimensions at a time; what the remaining dimensions can
 still add is bounded by the lengths of the remaining parts. Candidates that can
 no longer reach the k best are dropped after each block, and the survivors are
-moved together before the next one.
+moved together before the next one. The k best found so far also count when a
+task goes on to its next vectors.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from etabflow.llm.rows import settled
 
 #: Dimensions added up between two rounds of dropping candidates.
 DIMENSION_BLOCK = 16
-#: Vectors searched, and queries answered, in one step of a task.
-CANDIDATE_BLOCK, QUERY_BLOCK = 4096, 1024
+#: Vectors, and queries, that travel together. Every block of vectors gets a copy
+#: of every query, so larger blocks mean fewer copies.
+CANDIDATE_BLOCK, QUERY_BLOCK = 32_768, 1024
+#: Vectors searched in one step of a task.
+STEP = 4096
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -45,23 +49,28 @@ class VerticalBlock:
         self._cuts = [*range(0, dimensions, DIMENSION_BLOCK), dimensions]
         self._left = [np.linalg.norm(self._columns[cut:].astype(float), axis=0) for cut in self._cuts[1:]]
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best candidates other than ``query_id``;
-        the smaller id wins a tie."""
+    def best(self, query_id: int, query: np.ndarray, k: int, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best among ``known`` ones and the candidates
+        other than ``query_id``; the smaller id wins a tie."""
+        to_beat = known[1].min() if len(known[1]) >= k else -np.inf
         alive = np.flatnonzero(self._ids != query_id)
         query = query.astype(self._columns.dtype)
         scores = np.zeros(len(alive), self._columns.dtype)
         for start, stop, left in zip(self._cuts, self._cuts[1:], self._left):
             scores += query[start:stop] @ self._columns[start:stop, alive]
-            if len(alive) <= k:
-                continue
             # Rounding must never drop a candidate that could tie.
             reach = left[alive] * np.linalg.norm(query[stop:].astype(float)) * (1 + 1e-9)
-            surely = np.partition(scores - reach, len(alive) - k)[len(alive) - k]
+            surely = to_beat
+            if len(alive) > k:
+                surely = max(surely, np.partition(scores - reach, len(alive) - k)[len(alive) - k])
+            if surely == -np.inf:
+                continue
             stays = scores + reach >= surely - 1e-9 * abs(surely)
             alive, scores = alive[stays], scores[stays]
-        top = np.argsort(-scores, kind="stable")[:k]
-        return self._ids[alive[top]], scores[top].astype(np.int64)
+        ids = np.concatenate([known[0], self._ids[alive]])
+        scores = np.concatenate([known[1], scores.astype(np.int64)])
+        top = np.lexsort((ids, -scores))[:k]
+        return ids[top], scores[top]
 
 
 def _search(k: int):
@@ -73,9 +82,13 @@ def _search(k: int):
                 vectors = {side: _matrix(rows.field("vector")) for side, rows in pack.items()}
                 dimensions = max(v.shape[1] for v in vectors.values())
                 largest = [float(np.abs(v).max(initial=0)) for v in vectors.values()]
-                block = VerticalBlock(ids["candidates"], vectors["candidates"], dimensions, largest[0] * largest[1] * dimensions < 2**53)
+                exact_floats = largest[0] * largest[1] * dimensions < 2**53
                 queries = np.pad(vectors["queries"], ((0, 0), (0, dimensions - vectors["queries"].shape[1])))
-                found = [block.best(i, q, k) for i, q in zip(ids["queries"], queries)]
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
+                for start in range(0, len(ids["candidates"]), STEP):
+                    step = slice(start, start + STEP)
+                    block = VerticalBlock(ids["candidates"][step], vectors["candidates"][step], dimensions, exact_floats)
+                    found = [block.best(i, q, k, known) for i, q, known in zip(ids["queries"], queries, found)]
                 yield pa.record_batch(
                     {
                         "query_id": np.repeat(ids["queries"], [len(f[0]) for f in found]),
