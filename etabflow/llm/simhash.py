@@ -64,49 +64,68 @@ def with_fingerprints(docs: DataFrame, text: str, width: int) -> DataFrame:
 
 
 class BKTree:
-    """Fingerprints arranged for search by Hamming distance."""
+    """Fingerprints arranged for search by Hamming distance, and the groups that
+    links within ``radius`` bits join them into.
 
-    def __init__(self) -> None:
+    A branch that lies in one group as a whole is skipped once the searched
+    fingerprint has joined that group. So very many fingerprints a few bits
+    apart don't each have to be compared with all others.
+    """
+
+    def __init__(self, radius: int) -> None:
+        self._radius = radius
         self._values: list[int] = []
         self._children: list[dict[int, int]] = []
-
-    def near(self, value: int, radius: int) -> list[int]:
-        """Positions of the fingerprints within ``radius`` of ``value``."""
-        found, todo = [], [0] if self._values else []
+        self._parent: list[int] = []
+        #: Whether a node's branch may hold more than one group.
+        self._mixed: list[bool] = []
+
+    def _group(self, at: int) -> int:
+        parent = self._parent
+        while parent[at] != at:
+            parent[at] = at = parent[parent[at]]
+        return at
+
+    def add(self, value: int) -> list[int]:
+        """Add a fingerprint that the tree doesn't hold yet. Returns one
+        fingerprint within the radius from each group that it joins."""
+        values, children, mixed, group, radius = self._values, self._children, self._mixed, self._group, self._radius
+        new = own = len(values)
+        values.append(value)
+        children.append({})
+        mixed.append(False)
+        self._parent.append(new)
+        links, todo = [], [0] if new else []
         while todo:
             at = todo.pop()
-            distance = (self._values[at] ^ value).bit_count()
-            if distance <= radius:
-                found.append(at)
-            todo += [child for edge, child in self._children[at].items() if abs(edge - distance) <= radius]
-        return found
-
-    def add(self, value: int) -> None:
-        """Add a fingerprint that the tree doesn't hold yet."""
-        at, new = 0, len(self._values)
-        self._values.append(value)
-        self._children.append({})
+            its = group(at)
+            if its == own and not mixed[at]:
+                continue
+            distance = (values[at] ^ value).bit_count()
+            if its != own and distance <= radius:
+                self._parent[own] = own = its
+                links.append(values[at])
+            below = children[at]
+            if mixed[at]:
+                mixed[at] = any(mixed[child] or group(child) != its for child in below.values())
+            todo += [child for edge, child in below.items() if edge != distance and abs(edge - distance) <= radius]
+            # The likeliest place for a near fingerprint comes first.
+            if distance in below:
+                todo.append(below[distance])
+        at = 0
         while at != new:
-            at = self._children[at].setdefault((self._values[at] ^ value).bit_count(), new)
+            mixed[at] = mixed[at] or group(at) != own
+            at = children[at].setdefault((values[at] ^ value).bit_count(), new)
+        return links
 
 
 def _links(shard: list[int], radius: int) -> Iterator[tuple[int, int]]:
     """Links that join all fingerprints of a shard that are within the radius,
     at most one for each fingerprint and group it joins."""
-    tree, group = BKTree(), list(range(len(shard)))
-
-    def root(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    for i, value in enumerate(shard):
-        for j in tree.near(value, radius):
-            if (a := root(i)) != (b := root(j)):
-                group[a] = b
-                yield value, shard[j]
-        tree.add(value)
+    tree = BKTree(radius)
+    for value in shard:
+        for other in tree.add(value):
+            yield value, other
 
 
 def _shard_keys(value: Column, cut_into: int, radius: int) -> Column:
