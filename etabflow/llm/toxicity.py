@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etabflow.llm.ngrams import bag, ngrams
+from etabflow.llm.ngrams import bag, mean_weights
 from etabflow.llm.rows import settled
 from etabflow.llm.words import blocks
 
@@ -40,10 +40,7 @@ class SubwordModel:
     bias: float
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        grams, owner = ngrams(texts, LENGTHS, BITS)
-        sums = np.bincount(owner, self.weights[grams], minlength=len(texts))
-        counts = np.bincount(owner, minlength=len(texts))
-        logits = self.bias + sums / np.maximum(counts, 1)
+        logits = self.bias + mean_weights(texts, self.weights, LENGTHS, BITS)
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
@@ -172,7 +169,8 @@ def score_texts(docs: DataFrame, model: SubwordModel, text: str = "text") -> Dat
     """Score the whole text of each row from 0 to 1 (higher: likelier toxic).
 
     One row per input row: ``document`` (all its columns, so that no name can
-    clash) and ``score``. Null and empty texts get the model's base rate. An
+    clash) and ``score``. Null and empty texts get the model's base rate. A very
+    long text takes a few times its size in memory. Repeated rows score alike. An
     empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

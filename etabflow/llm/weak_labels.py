@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etabflow.llm import quality_rules
-from etabflow.llm.ngrams import bag, ngrams
+from etabflow.llm.ngrams import bag, mean_weights
 from etabflow.llm.rows import settled
 from etabflow.llm.words import blocks
 
@@ -37,7 +37,13 @@ MERITS = {
     "fresh_lines": "n_repeat_words <= 0.2 * n_words and n_dup_lines < 3",
 }
 #: What the scorer sees beside the n-grams.
-MEASURES = [measure for measure, _ in quality_rules.MEASURES.values()] + ["n_capitals / greatest(word_chars, 1)"]
+MEASURES = [
+    "n_symbols / greatest(word_chars, 1)",
+    "n_repeat_words / greatest(n_words, 1)",
+    "n_dup_lines / greatest(n_words, 1)",
+    "word_chars / greatest(n_words, 1)",
+    "n_capitals / greatest(word_chars, 1)",
+]
 LENGTHS, BITS = (1, 2, 3), 14
 #: Documents that the scorer learns from, at most.
 TRAINING_ROWS = 3_000
@@ -77,9 +83,7 @@ class HashedScorer:
     bias: float
 
     def scores(self, texts: list[str | None], measures: np.ndarray) -> np.ndarray:
-        grams, owner = ngrams(texts, LENGTHS, BITS)
-        sums = np.bincount(owner, self.grams[grams], minlength=len(texts))
-        logits = self.bias + sums / np.maximum(np.bincount(owner, minlength=len(texts)), 1) + np.minimum(measures, 20) @ self.measures
+        logits = self.bias + mean_weights(texts, self.grams, LENGTHS, BITS) + np.minimum(measures, 20) @ self.measures
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
@@ -114,7 +118,9 @@ def classify_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     by the labellers' votes), ``score`` (by the trained scorer) and ``kept``
     (a score of 0.5 or more). Vote patterns are counted over all documents;
     the scorer learns from TRAINING_ROWS of them, drawn by a hash of their id
-    and content. The labellers are silent on null and empty texts. Repeated rows score alike. An empty table gives an empty result.
+    and content. The labellers are silent on null and empty texts. A very long text
+    takes a few times its size in memory. Repeated rows score alike. An empty table
+    gives an empty result.
     """
 
     def measured(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from etabflow.llm import ngrams as ng
 from etabflow.llm import line_dedup, mixing, quality_rules, queries, sharding, simhash, substring_dedup, tokens, top_k, toxicity, weak_labels
 from tests.llm import brute_force as plain
 
@@ -121,6 +122,33 @@ def test_links_within_the_radius_are_found(spark):
     assert len(set(found.values())) == len({groups[v] for v in found})
 
 
+def test_many_fingerprints_a_few_bits_apart():
+    centre = DRAW.getrandbits(64)
+    for flips, size in ((4, 1500), (9, 400)):
+        values = sorted({centre ^ sum(1 << b for b in DRAW.sample(range(64), flips)) for _ in range(size)})
+        groups = {v: v for v in values}
+        for a, b in simhash._links(values, 4):
+            assert (a ^ b).bit_count() <= 4 and groups[a] != groups[b]
+            groups = {v: groups[b] if g == groups[a] else g for v, g in groups.items()}
+        wanted = plain.components(values, list(range(len(values))), 4)
+        assert len(set(zip(groups.values(), wanted))) == len(set(wanted)) == len(set(groups.values()))
+
+
+def test_ngrams_of_long_texts_in_pieces(monkeypatch):
+    texts = [None, "", "Aé b", _text(300), "x" * 500, " \t", "a  b\n"]
+    weights = np.random.default_rng(1).random(1 << 18)
+    whole = ng.mean_weights(texts, weights, (1, 2, 3, 6), 18), [ng.bag(t, (2, 3), 14) for t in texts]
+    monkeypatch.setattr(ng, "PIECE", 37)
+    pieces = ng.mean_weights(texts, weights, (1, 2, 3, 6), 18), [ng.bag(t, (2, 3), 14) for t in texts]
+    np.testing.assert_allclose(whole[0], pieces[0])
+    for a, b in zip(whole[1], pieces[1]):
+        np.testing.assert_array_equal(a, b)
+    words = _text(300).encode().lower()
+    padded = b" " + words + b" "
+    spelled = {padded[i : i + 3] for i in range(len(padded) - 2) if padded[i + 1] != 32}
+    assert len(ng.bag(words.decode(), (3,), 30)[0]) == len(spelled)
+
+
 def test_common_lines(docs):
     got = line_dedup.drop_common_lines(docs, min_documents=10).select("document.doc_id", "n_lines", "n_dropped", "kept").collect()
     pairs = _pairs(docs)
