@@ -3,7 +3,9 @@
 Two names that differ by one missing, extra or wrong character have a variant
 in common: the name itself or the name without one of its characters. Names
 are joined on hashes of these variants and the postcode, so only names that
-nearly agree ever meet, however many share a postcode or a first word.
+nearly agree ever meet, however many share a postcode or a first word. A name
+has about as many variants as characters, so only numbers stand for it there;
+the names themselves are compared once two have met.
 """
 
 from __future__ import annotations
@@ -16,13 +18,16 @@ from etabflow.functions.text import without_case_and_accents
 from etabflow.plans.register import legal_unit_names
 
 
-def _variants(name: Column) -> Column:
-    """Distinct hashes of ``name`` and of ``name`` without each character."""
+def _variants(name: Column, postcode: Column) -> Column:
+    """Distinct hashes of ``postcode`` with ``name`` and with ``name`` without
+    each character."""
     shorter = F.transform(
         F.sequence(F.lit(1), F.greatest(F.char_length(name), F.lit(1))),
-        lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))),
+        lambda i: F.xxhash64(
+            postcode, F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))
+        ),
     )
-    return F.array_distinct(F.array_append(shorter, F.xxhash64(name)))
+    return F.array_distinct(F.array_append(shorter, F.xxhash64(postcode, name)))
 
 
 def active_names(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
@@ -50,11 +55,22 @@ def match_prospects(prospects: DataFrame, establishments: DataFrame, legal_units
         .groupBy("code_postal", "name")
         .agg(F.min("siren").alias("siren"))
     )
-    typed = prospects.select("typed_name", "code_postal").distinct()
-    wanted = typed.withColumn("typed", without_case_and_accents("typed_name"))
+    # With the siren in its number, a register row is the same wherever it is
+    # used, and the register is put together once.
+    register = register.withColumn("name_id", F.xxhash64("code_postal", "name", "siren"))
+    typed = prospects.where("typed_name IS NOT NULL AND code_postal IS NOT NULL").select("typed_name", "code_postal").distinct()
+    wanted = typed.withColumn("typed", without_case_and_accents("typed_name")).withColumn(
+        "typed_id", F.xxhash64("code_postal", "typed_name")
+    )
+    postcode = F.col("code_postal")
+    typed_variants = wanted.select("typed_id", F.explode(_variants(F.col("typed"), postcode)).alias("variant"))
+    name_variants = register.select("name_id", F.explode(_variants(F.col("name"), postcode)).alias("variant"))
+    # Spark sizes the variants as if they were the names, and would send them
+    # all to every executor by way of the driver.
+    met = typed_variants.join(name_variants.hint("merge"), "variant").select("typed_id", "name_id").distinct()
     near = (
-        wanted.withColumn("variant", F.explode(_variants(F.col("typed"))))
-        .join(register.withColumn("variant", F.explode(_variants(F.col("name")))), ["code_postal", "variant"])
+        met.join(wanted, "typed_id")
+        .join(register, ["name_id", "code_postal"])
         .withColumn("distance", F.levenshtein("typed", "name", 1))
         .where("distance >= 0")
     )

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from etabflow.plans import addresses as adr
 from etabflow.plans.matching import match_prospects
 from tests.helpers import rows, spark_rows
@@ -82,3 +84,23 @@ def test_prospects_are_found_with_one_wrong_character(spark):
         *[(name, "78000", unit) for name, unit in prospects.items()] * 2,
         ("cafe muller", "75001", None), ("cafe muller", None, None),
     )
+
+
+def test_variants_of_names_are_not_broadcast(spark):
+    units = spark.range(300).select(
+        F.format_string("u%d", "id").alias("siren"),
+        F.concat(F.lit("A RATHER LONG NAME "), F.md5(F.col("id").cast("string"))).alias("denominationUniteLegale"),
+        F.lit(None).cast("string").alias("nomUniteLegale"),
+        F.lit(None).cast("string").alias("prenomUsuelUniteLegale"),
+    )
+    sites = spark.createDataFrame([_site(f"s{i}", f"u{i}") for i in range(300)], SITES)
+    entries = units.select(
+        F.expr("substring(denominationUniteLegale, 2)").alias("typed_name"), F.lit("78000").alias("code_postal"), "siren"
+    )
+    found = match_prospects(entries, sites, units)
+    assert all(row.siren == row.matched_siren for row in found.collect())
+    joins = [
+        line for line in found._jdf.queryExecution().executedPlan().toString().splitlines()
+        if "Join" in line and "variant" in line
+    ]
+    assert joins and not any("Broadcast" in line for line in joins), joins
