@@ -305,6 +305,25 @@ def published_register(
     )
 
 
+#: Each department has one slice for so many shuffle partitions, so that a large
+#: department is shared out and a task still writes few departments.
+PARTITIONS_PER_SLICE = 64
+
+
+def _by_area(df: DataFrame, code: str, siret: str, part: str) -> DataFrame:
+    """``df`` shuffled by the new column ``part``: a number for the first two
+    characters of ``code`` and a slice of the sirets."""
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_SLICE + 1
+    number = F.hash(F.substring(code, 1, 2), F.pmod(F.xxhash64(siret), F.lit(slices)))
+    return df.withColumn(part, number).repartition(part)
+
+
+def departments(establishments: DataFrame) -> DataFrame:
+    """The ``departement`` of each site in :func:`department_register`."""
+    code = fx.raw_department_of_postcode(fx.as_text("codePostalEtablissement"))
+    return establishments.select(code.alias("departement")).where("departement IS NOT NULL")
+
+
 def department_register(
     establishments: DataFrame,
     legal_units: DataFrame,
@@ -322,6 +341,10 @@ def department_register(
     left out. A geolocation row counts when its commune code starts with the
     site's own department, so the per-department commune filter becomes one
     extra join condition instead of one run per department.
+
+    The rows can be written as ``clustered`` (see
+    :func:`etabflow.plans.export.write_by_department`): one shuffle then serves
+    both the geolocation join and the write.
     """
     as_of = as_of or _dt.date.today()
     etab = establishment_fields(establishments, None)
@@ -332,9 +355,15 @@ def department_register(
     geo, resolved = counted_geolocations(geolocations, None, metropolitan_only)
     geo = geo.withColumnRenamed("siret", "_geo_siret")
     cond = F.col("siret") == F.col("_geo_siret")
+    sites = attach_legal_units(etab, names)
     if resolved["PLG_CODE_COMMUNE"]:
-        cond = cond & F.col("PLG_CODE_COMMUNE").startswith(F.col("departement"))
-    joined = attach_legal_units(etab, names).join(geo, cond, "left").drop("_geo_siret")
+        sites = _by_area(sites, "departement", "siret", "_site_part")
+        geo = _by_area(geo, "PLG_CODE_COMMUNE", "_geo_siret", "_geo_part")
+        same_part = F.col("_site_part") == F.col("_geo_part")
+        cond = same_part & cond & F.col("PLG_CODE_COMMUNE").startswith(F.col("departement"))
+        joined = sites.join(geo, cond, "left")
+    else:
+        joined = _by_area(sites.join(geo, cond, "left"), "departement", "siret", "_site_part")
     zoned = add_zone_columns(joined, labels, resolved["PLG_QP24"] is not None)
     aged = zoned.withColumn(
         "age_entreprise",

@@ -85,7 +85,9 @@ def department_gate(previous: DataFrame, release: DataFrame) -> DataFrame:
     return both.withColumnRenamed("previous_departement", "departement").withColumn("held", falls[0] | falls[1])
 
 
-def publish_guarded(release: DataFrame, path: str, inspection_dir: str, schema: str) -> DataFrame:
+def publish_guarded(
+    release: DataFrame, path: str, inspection_dir: str, schema: str, clustered: bool = False
+) -> DataFrame:
     """Publish ``release`` in the department export at ``path``, except for
     departments whose figures drop suspiciously: they keep what they have.
 
@@ -94,16 +96,19 @@ def publish_guarded(release: DataFrame, path: str, inspection_dir: str, schema:
     ``inspection_dir/release`` and the counts of :func:`department_gate` under
     ``inspection_dir/gate``. Returns the export read back with ``release``, which
     says 'new' or 'previous' for each row. Publishing the same again changes nothing.
+    ``clustered`` says that ``release`` comes clustered by department.
     """
     spark = release.sparkSession
-    ex.write_by_department(release, f"{inspection_dir}/release")
+    ex.write_by_department(release, f"{inspection_dir}/release", clustered=clustered)
     release = ex.read_by_department(spark, f"{inspection_dir}/release", schema)
     write_parquet(department_gate(ex.read_department_export(spark, path, schema), release), f"{inspection_dir}/gate")
     held = F.broadcast(spark.read.parquet(f"{inspection_dir}/gate").where("held").select(F.col("departement").alias("held")))
 
     fs = HadoopFS(spark, path)
     attempt = attempts.new_attempt(fs, path)
-    ex.write_by_department(release.join(held, _same_department("departement", "held"), "left_anti"), attempt)
+    # The files just written hold one department each.
+    accepted = release.join(held, _same_department("departement", "held"), "left_anti")
+    ex.write_by_department(accepted, attempt, clustered=True)
     attempts.finish(fs, path, attempt)
     marked = held.withColumn("kept", F.lit("previous"))
     published = ex.read_department_export(spark, path, schema)

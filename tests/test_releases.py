@@ -118,3 +118,35 @@ def test_departments_with_suspicious_drops_keep_their_release(spark, tmp_path):
     gate = {r.departement: tuple(r)[1:] for r in spark.read.parquet(str(tmp_path / "a" / "gate")).collect()}
     assert gate["03"] == (40, 10, 60, 9, True) and gate["01"] == (20, 0, 19, 0, False)
     assert ex.read_by_department(spark, str(tmp_path / "a" / "release"), schema).where("departement = '02'").count() == 18
+
+
+def test_register_comes_clustered_by_department(spark, tmp_path):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    sites = spark.range(300).select(
+        F.format_string("%05d", "id").alias("siret"),
+        F.lit("u").alias("siren"),
+        F.concat(F.element_at(F.array(F.lit("01"), F.lit("78"), F.lit("97")), (F.col("id") % 3 + 1).cast("int")), F.lit("100")).alias("codePostalEtablissement"),
+        F.lit(False).alias("etablissementSiege"),
+        *[F.lit(None).cast("string").alias(c) for c in reg.ESTABLISHMENT_COLUMNS[4:]],
+    )
+    units = spark.createDataFrame([("u", "NAME", None, None)], ", ".join(f"{c} string" for c in reg.LEGAL_UNIT_COLUMNS))
+    geo = sites.select(
+        "siret", F.lit("2154").alias("epsg"), F.lit("Q").alias("plg_qp24"), F.lit("1").alias("qualite_qp24"),
+        F.lit("11").alias("qualite_xy"), F.col("codePostalEtablissement").alias("plg_code_commune"),
+    )
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        register = reg.department_register(sites, units, geo, None, as_of=RUN_AT.date())
+        ex.write_by_department(register, str(tmp_path / "out"), clustered=True)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    found = ex.read_by_department(spark, str(tmp_path / "out"), "departement string, " + reg.PUBLISHED_SCHEMA)
+    assert found.where("is_qpv").groupBy("departement").count().sort("departement").collect() == [("01", 100), ("78", 100), ("971", 100)]
+    assert len(glob.glob(f"{tmp_path}/out/*/*.parquet")) == 3
