@@ -29,15 +29,22 @@ def release_changes(previous: DataFrame, new: DataFrame) -> DataFrame:
     """
     # Adding zero makes a negative zero equal to zero.
     age = (F.col("age_entreprise") + F.lit(0.0)).alias("age_entreprise")
-    row = F.struct(*[age if c == "age_entreprise" else F.col(c) for c in PUBLISHED_COLUMNS])
+    compared = [c for c in PUBLISHED_COLUMNS if c != "siret"]
+    row = F.struct(*[age if c == "age_entreprise" else F.col(c) for c in compared])
     both = previous.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     sites = both.groupBy("departement", "siret").agg(
-        F.sort_array(F.collect_set(F.when(~F.col("is_new"), row))).alias("before"),
-        F.sort_array(F.collect_set(F.when(F.col("is_new"), row))).alias("after"),
+        F.collect_set(F.struct("is_new", row.alias("row"))).alias("rows")
+    )
+
+    def rows_of(release: Column) -> Column:
+        return F.sort_array(F.transform(F.filter("rows", lambda r: r["is_new"] == release), lambda r: r["row"]))
+
+    sites = sites.select(
+        "departement", "siret", rows_of(F.lit(False)).alias("before"), rows_of(F.lit(True)).alias("after")
     )
     before, after = F.col("before"), F.col("after")
     differing = [
-        F.when(_value_set(before, c) != _value_set(after, c), F.lit(c)) for c in sorted(PUBLISHED_COLUMNS)
+        F.when(_value_set(before, c) != _value_set(after, c), F.lit(c)) for c in sorted(compared)
     ]
     change = F.when(F.size("before") == 0, "added").when(F.size("after") == 0, "removed").otherwise("changed")
     return sites.where(before != after).select(

@@ -150,3 +150,9 @@ def test_register_comes_clustered_by_department(spark, tmp_path):
     found = ex.read_by_department(spark, str(tmp_path / "out"), "departement string, " + reg.PUBLISHED_SCHEMA)
     assert found.where("is_qpv").groupBy("departement").count().sort("departement").collect() == [("01", 100), ("78", 100), ("971", 100)]
     assert len(glob.glob(f"{tmp_path}/out/*/*.parquet")) == 3
+
+
+def test_release_changes_gather_rows_once(spark):
+    register = _register(spark, ("78", "1", "PARIS", 1.0))
+    plan = rel.release_changes(register, register)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_collect_set") == 1
